@@ -96,7 +96,10 @@ def traffic_report(events: DataFrame, start_date=DEFAULT_START, end_date=None) -
     )
 
 
-def session_facts(events: DataFrame) -> DataFrame:
+STEP_EVENTS = ("view_item", "add_to_cart", "begin_checkout", "purchase")
+
+
+def session_facts(events: DataFrame, landing: bool = False, steps: bool = False) -> DataFrame:
     """One row per ``(user_pseudo_id, session_id)``: span, source, channel, events, purchases.
 
     ``property_id`` comes from the session's earliest event and the labels
@@ -105,11 +108,22 @@ def session_facts(events: DataFrame) -> DataFrame:
     copies are dropped and the session aggregated inside that partitioning,
     so the whole job shuffles the (projected) events exactly once.
     """
-    ev = events.where(F.col("session_id").isNotNull()).select(
-        "user_pseudo_id", "session_id", "event_id", "event_ts", "property_id",
-        "source_medium", "campaign", "event_name", "transaction_id", "revenue",
-    )
+    cols = ["user_pseudo_id", "session_id", "event_id", "event_ts", "property_id",
+            "source_medium", "campaign", "event_name", "transaction_id", "revenue"]
+    if landing:
+        cols.append("page_location")
+    ev = events.where(F.col("session_id").isNotNull()).select(*cols)
     key = ["user_pseudo_id", "session_id"]
+    extra_aggs = []
+    extra_cols = []
+    if landing:
+        extra_aggs.append(F.min(F.when(F.col("page_location").isNotNull(),
+                                       F.struct("event_ts", "event_id", "page_location"))).alias("fp"))
+        extra_cols.append(F.col("fp.page_location").alias("landing_location"))
+    if steps:
+        for name in STEP_EVENTS:
+            extra_aggs.append(F.max((F.col("event_name") == name).cast("int")).alias(f"has_{name}"))
+            extra_cols.append((F.col(f"has_{name}") == 1).alias(f"has_{name}"))
     first_event = F.min(F.struct("event_ts", "event_id", "property_id"))
     first_labelled = F.min(F.when(F.col("source_medium").isNotNull(),
                                   F.struct("event_ts", "event_id", "source_medium", "campaign")))
@@ -122,7 +136,8 @@ def session_facts(events: DataFrame) -> DataFrame:
              F.count(F.lit(1)).alias("events"),
              F.count(F.when(F.col("event_name") == "page_view", 1)).alias("page_views"),
              F.size(F.collect_set(F.when(F.col("event_name") == "purchase", F.col("transaction_id")))).cast("long").alias("purchases"),
-             F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("revenue"))
+             F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("revenue"),
+             *extra_aggs)
     )
     return facts.select(
         *key,
@@ -131,6 +146,7 @@ def session_facts(events: DataFrame) -> DataFrame:
         F.col("fl.campaign").alias("campaign"),
         classify_channel(F.col("fl.source_medium")).alias("channel_group"),
         "start_ts", "end_ts", "events", "page_views", "purchases", "revenue",
+        *extra_cols,
     )
 
 

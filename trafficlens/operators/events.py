@@ -99,7 +99,12 @@ def traffic_report(events: DataFrame, start_date=DEFAULT_START, end_date=None) -
 STEP_EVENTS = ("view_item", "add_to_cart", "begin_checkout", "purchase")
 
 
-def session_facts(events: DataFrame, landing: bool = False, steps: bool = False) -> DataFrame:
+EVENT_NAMES = ("session_start", "page_view", "view_item", "scroll", "user_engagement", "add_to_cart",
+               "begin_checkout", "view_search_results", "purchase", "refund")
+
+
+def session_facts(events: DataFrame, landing: bool = False, steps: bool = False,
+                  event_counts: bool = False) -> DataFrame:
     """One row per ``(user_pseudo_id, session_id)``: span, source, channel, events, purchases.
 
     ``property_id`` comes from the session's earliest event and the labels
@@ -120,6 +125,10 @@ def session_facts(events: DataFrame, landing: bool = False, steps: bool = False)
         extra_aggs.append(F.min(F.when(F.col("page_location").isNotNull(),
                                        F.struct("event_ts", "event_id", "page_location"))).alias("fp"))
         extra_cols.append(F.col("fp.page_location").alias("landing_location"))
+    if event_counts:
+        for name in EVENT_NAMES:
+            extra_aggs.append(F.count(F.when(F.col("event_name") == name, 1)).alias(f"n_{name}"))
+            extra_cols.append(f"n_{name}")
     if steps:
         for name in STEP_EVENTS:
             extra_aggs.append(F.max((F.col("event_name") == name).cast("int")).alias(f"has_{name}"))

@@ -12,8 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions.channels import classify_channel
+from trafficlens.operators import attribution as at
 from trafficlens.operators import dashboard as dash
 from trafficlens.operators import events as ev
+from trafficlens.operators import graph as gr
+from trafficlens.operators import modeling as mo
+from trafficlens.operators import quality as qa
+from trafficlens.operators import rollups as ru
+from trafficlens.operators import sessions as se
+from trafficlens.operators import sketches as sk
 from trafficlens.sources import pages as pg
 from trafficlens.sources.tables import read_events, read_pages, read_properties
 
@@ -116,3 +123,247 @@ def rejected_report_rows(spark: SparkSession, tables: str) -> DataFrame:
 def page_completeness_check(spark: SparkSession, tables: str) -> DataFrame:
     """Per run and property, whether the saved pages delivered the whole report."""
     return pg.page_completeness(pg.page_table(read_pages(spark, tables)))
+
+
+# ---------------------------------------------------------------- dashboard rollups
+
+
+def _event_dashboard(spark: SparkSession, tables: str, end_date=None) -> DataFrame:
+    return dashboard_export_from_events(spark, tables, ev.DEFAULT_START, end_date)
+
+
+def _channel_daily(spark: SparkSession, tables: str) -> DataFrame:
+    return ru.channel_daily_totals(_event_dashboard(spark, tables))
+
+
+def channel_daily_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily sessions, transactions and revenue per point of sale and channel."""
+    return _channel_daily(spark, tables)
+
+
+def channel_monthly_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly sums and conversion rate per point of sale and channel."""
+    return ru.channel_monthly_totals(_event_dashboard(spark, tables))
+
+
+def campaign_performance(spark: SparkSession, tables: str) -> DataFrame:
+    """Totals, conversion rate and revenue per session per campaign."""
+    return ru.campaign_performance(_event_dashboard(spark, tables))
+
+
+def source_medium_performance(spark: SparkSession, tables: str) -> DataFrame:
+    """Totals per exported source / medium with its channel and session share."""
+    return ru.source_medium_performance(_event_dashboard(spark, tables))
+
+
+def top_campaigns_by_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten campaigns with most revenue per point of sale and month."""
+    return ru.top_campaigns_by_revenue(_event_dashboard(spark, tables))
+
+
+def channel_share_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Each channel's share of the day's sessions and revenue."""
+    return ru.channel_share_daily(_channel_daily(spark, tables))
+
+
+def rolling_7day_channel_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Seven-day rolling sessions and revenue per point of sale and channel."""
+    return ru.rolling_7day_channel_sessions(_channel_daily(spark, tables))
+
+
+def week_over_week_channel_change(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly sums against the previous week."""
+    return ru.week_over_week_channel_change(_channel_daily(spark, tables))
+
+
+def cumulative_revenue_by_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue and transactions to date per point of sale and channel."""
+    return ru.cumulative_revenue_by_channel(_channel_daily(spark, tables))
+
+
+def traffic_anomaly_flags(spark: SparkSession, tables: str) -> DataFrame:
+    """Days whose sessions stray far from the preceding four weeks."""
+    return ru.traffic_anomaly_flags(_channel_daily(spark, tables))
+
+
+def not_set_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of sessions with a missing source / medium or campaign per point of sale and day."""
+    return ru.not_set_share(_event_dashboard(spark, tables))
+
+
+def channel_rule_hits(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows, sessions and revenue decided by each channel rule."""
+    return ru.channel_rule_hits(_event_dashboard(spark, tables))
+
+
+def unclassified_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """Source / medium values that no channel rule recognizes, with their totals."""
+    return ru.unclassified_sources(traffic_report(spark, tables))
+
+
+def duplicate_dashboard_keys(spark: SparkSession, tables: str, fetch_id: int | None = None) -> DataFrame:
+    """Dashboard keys of one run that occur more than once."""
+    return ru.duplicate_dashboard_keys(dashboard_export_from_pages(spark, tables, fetch_id))
+
+
+def bad_report_dates(spark: SparkSession, tables: str) -> DataFrame:
+    """Exported rows with a date that is not a calendar date, per run and point of sale."""
+    return ru.bad_report_dates(dashboard_fetch_history(spark, tables))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def late_event_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Arrival delay profile per property and event date."""
+    return qa.late_event_profile(read_events(spark, tables))
+
+
+def purchase_integrity(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchase and refund events per transaction id, flagging double firing."""
+    return qa.purchase_integrity(read_events(spark, tables))
+
+
+def unregistered_property_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Traffic of property ids that are not configured."""
+    return qa.unregistered_property_events(read_events(spark, tables), read_properties(spark, tables))
+
+
+def bot_client_detection(spark: SparkSession, tables: str, max_share: float = 0.05) -> DataFrame:
+    """Client ids with more than ``max_share`` of all events."""
+    return qa.bot_clients(read_events(spark, tables), max_share)
+
+
+def dashboard_without_bots(spark: SparkSession, tables: str) -> DataFrame:
+    """The event-based dashboard without the traffic of detected bot clients."""
+    events = read_events(spark, tables)
+    clean = qa.without_clients(events, qa.bot_clients(events))
+    return dash.dashboard_from_events(clean, read_properties(spark, tables))
+
+
+def campaign_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Campaign names that differ only in case or surrounding white space."""
+    return qa.campaign_spelling_variants(read_events(spark, tables))
+
+
+def events_report_reconciliation(spark: SparkSession, tables: str, fetch_id: int | None = None) -> DataFrame:
+    """One report run next to the same report recomputed from events."""
+    return qa.events_report_reconciliation(dashboard_export_from_pages(spark, tables, fetch_id),
+                                           _event_dashboard(spark, tables))
+
+
+def fetch_restatements(spark: SparkSession, tables: str) -> DataFrame:
+    """How each run restates the days of the previous run, per point of sale."""
+    pages = read_pages(spark, tables)
+    props = read_properties(spark, tables)
+    run_times = dash.tag_property(pages.groupBy("fetch_id", "property_id").agg(
+        F.max("fetched_at").alias("fetched_at")), props).select("fetch_id", "point_of_sale", "fetched_at")
+    run_times = run_times.groupBy("fetch_id", "point_of_sale").agg(F.max("fetched_at").alias("fetched_at"))
+    return qa.fetch_restatements(dashboard_fetch_history(spark, tables), run_times)
+
+
+# ---------------------------------------------------------------- sessions
+
+
+def engagement_by_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """Bounce rate, events per session and session length per property, month and channel."""
+    return se.engagement_by_channel(session_facts(spark, tables))
+
+
+def daily_active_users_by_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact distinct users per property, day and channel."""
+    return se.daily_active_users_by_channel(session_facts(spark, tables))
+
+
+def new_vs_returning_by_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions of new and returning users per property, month and channel."""
+    return se.new_vs_returning_by_channel(session_facts(spark, tables))
+
+
+def first_channel_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly retention by the month and channel of users' first session."""
+    return se.first_channel_cohort_retention(session_facts(spark, tables))
+
+
+def checkout_funnel_by_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions reaching each checkout step per property, month and channel."""
+    return se.checkout_funnel_by_channel(ev.session_facts(read_events(spark, tables), steps=True))
+
+
+def landing_page_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions, purchases and revenue by landing page per property and channel."""
+    return se.landing_page_report(ev.session_facts(read_events(spark, tables), landing=True))
+
+
+def utm_source_mismatch(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions whose landing URL tracking parameters disagree with the recorded source."""
+    return se.utm_source_mismatch(ev.session_facts(read_events(spark, tables), landing=True))
+
+
+# ---------------------------------------------------------------- attribution
+
+
+def _transactions(spark: SparkSession, tables: str):
+    events = read_events(spark, tables)
+    sessions = ev.session_facts(events)
+    return at.transactions_with_sessions(ev.first_purchases(events), sessions), sessions
+
+
+def last_non_direct_attribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Transactions and revenue credited to the last non-direct session within 90 days."""
+    tx, sessions = _transactions(spark, tables)
+    return at.credit_totals(at.last_non_direct_credit(tx, sessions))
+
+
+def first_touch_attribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Transactions and revenue credited to the buyer's first session."""
+    tx, sessions = _transactions(spark, tables)
+    return at.credit_totals(at.first_touch_credit(tx, sessions))
+
+
+def markov_channel_attribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Channel removal effects of a first-order Markov chain over user journeys."""
+    return at.markov_removal_effects(spark, at.journey_transitions(session_facts(spark, tables)))
+
+
+# ---------------------------------------------------------------- approximate reports
+
+
+def approx_daily_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct sessions per property, day and channel from mergeable sketches."""
+    return sk.approx_daily_sessions(read_events(spark, tables))
+
+
+def approx_users_by_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct users per property, month and channel."""
+    return sk.approx_users_by_channel(session_facts(spark, tables))
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Orders and approximate order value quantiles per property and channel."""
+    return sk.approx_order_value_quantiles(ev.first_purchases(read_events(spark, tables)))
+
+
+def heavy_hitter_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """Source / medium values above 1 % of their property's events."""
+    return sk.heavy_hitter_sources(read_events(spark, tables))
+
+
+# ---------------------------------------------------------------- graph and models
+
+
+def cross_device_user_stitching(spark: SparkSession, tables: str) -> DataFrame:
+    """Client ids linked into persons through shared customer ids."""
+    return gr.stitch_users(read_events(spark, tables))
+
+
+def purchase_propensity(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchase probability of sessions from May 2025 on, from a model trained on earlier sessions."""
+    events = read_events(spark, tables)
+    clean = qa.without_clients(events, qa.bot_clients(events))
+    return mo.purchase_propensity(ev.session_facts(clean, event_counts=True))
+
+
+def sessions_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Next 28 days of sessions and revenue per point of sale and channel."""
+    return mo.sessions_forecast(_channel_daily(spark, tables))

@@ -69,12 +69,34 @@ def normalize(value):
             return "nan"
         if math.isinf(value):
             return "inf" if value > 0 else "-inf"
-        return round(value, 6)
+        return float(f"{value:.12g}")
     if hasattr(value, "isoformat"):
         return value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()
     return value
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def unmatched(expected_rows, got_rows):
+    """Rows of each side without a partner on the other; floats match within a relative 1e-9."""
+    e, g = as_multiset(expected_rows), as_multiset(got_rows)
+    missing = [k for k, v in e.items() for _ in range(max(0, v - g.get(k, 0)))]
+    extra = [k for k, v in g.items() for _ in range(max(0, v - e.get(k, 0)))]
+    still_missing = []
+    for m in missing:
+        for i, x in enumerate(extra):
+            if len(x) == len(m) and all(_close(a, b) for a, b in zip(m, x)):
+                del extra[i]
+                break
+        else:
+            still_missing.append(m)
+    return still_missing, extra
+
+
 def as_multiset(rows) -> dict:
     out: dict = {}
     for r in rows:

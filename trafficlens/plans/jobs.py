@@ -367,3 +367,61 @@ def purchase_propensity(spark: SparkSession, tables: str) -> DataFrame:
 def sessions_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Next 28 days of sessions and revenue per point of sale and channel."""
     return mo.sessions_forecast(_channel_daily(spark, tables))
+
+
+# ---------------------------------------------------------------- streaming and incremental refreshes
+
+def _work_dir(spark: SparkSession, job: str) -> str:
+    from trafficlens.session import scratch_folder
+
+    return scratch_folder(spark, job)
+
+
+def _table_file(tables: str, name: str) -> str:
+    from trafficlens.sources.tables import table_path
+
+    return table_path(tables, name)
+
+
+def dashboard_streaming_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """The event-based dashboard maintained from the event stream (late events dropped)."""
+    from trafficlens.streaming import refresh as sr
+
+    return sr.dashboard_streaming_refresh(spark, _table_file(tables, "traffic_events"), read_properties(spark, tables),
+                                          _work_dir(spark, "dashboard-stream"))
+
+
+def streaming_hourly_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly orders and revenue per property and channel from the event stream."""
+    from trafficlens.streaming import refresh as sr
+
+    return sr.streaming_hourly_revenue(spark, _table_file(tables, "traffic_events"), _work_dir(spark, "hourly-stream"))
+
+
+def streaming_session_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Inactivity-gap windows per property and client from the event stream."""
+    from trafficlens.streaming import sessions as ss
+
+    return ss.streaming_session_windows(spark, _table_file(tables, "traffic_events"), _work_dir(spark, "window-stream"))
+
+
+def streaming_page_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Dashboard rows of each run and property, appended once its saved pages are decided."""
+    from trafficlens.streaming import pages as sp
+
+    return sp.streaming_page_ingest(spark, _table_file(tables, "report_pages"), read_properties(spark, tables),
+                                    _work_dir(spark, "page-stream"))
+
+
+def dashboard_incremental_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """The event-based dashboard built run by run over monthly ``received_at`` cutoffs."""
+    import os
+
+    from trafficlens.plans import refresh as rf
+
+    events = read_events(spark, tables)
+    work = _work_dir(spark, "incremental")
+    target, state = os.path.join(work, "dashboard"), os.path.join(work, "state")
+    rf.incremental_refresh(spark, events, read_properties(spark, tables), target, state,
+                           rf.monthly_cutoffs(spark, events))
+    return rf.read_incremental_dashboard(spark, target)

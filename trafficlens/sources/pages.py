@@ -236,3 +236,27 @@ def page_completeness(pages_meta: DataFrame) -> DataFrame:
         F.coalesce((F.col("failed_pages") == 0) & (F.col("_gap") == 0) & (F.col("rows_kept") == F.col("expected_rows")),
                    F.lit(False)).alias("complete"),
     )
+
+
+def decided_runs(pages_meta: DataFrame) -> DataFrame:
+    """(fetch_id, property_id) whose consumed pages can no longer change as more pages arrive.
+
+    A run is decided once its walk has stopped for a reason later pages
+    cannot undo: a kept short page, a reached failed page, or a missing
+    offset with a saved page beyond it.
+    """
+    walked = walk_pages(pages_meta)
+    first = pages_meta.where(F.col("page_offset") == 0).select(*RUN_KEY, F.col("page_limit").alias("_L"))
+    per_run = walked.join(first, RUN_KEY, "left").groupBy(*RUN_KEY).agg(
+        F.max((F.col("reached") & F.col("failed")).cast("int")).alias("_failed_stop"),
+        F.max((F.col("kept") & (F.col("n_rows") < F.col("_L"))).cast("int")).alias("_short_stop"),
+        F.count(F.when(F.col("kept"), 1)).alias("_n_kept"),
+        F.max("page_offset").alias("_max_offset"),
+        F.max("_L").alias("_L"),
+    )
+    next_offset = F.col("_n_kept") * F.coalesce(F.col("_L"), F.lit(0))
+    gap_then_page = F.col("_max_offset") > next_offset
+    return per_run.where(
+        (F.coalesce(F.col("_failed_stop"), F.lit(0)) == 1) | (F.coalesce(F.col("_short_stop"), F.lit(0)) == 1)
+        | gap_then_page
+    ).select(*RUN_KEY)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from trafficlens.functions.channels import classify_channel
 from trafficlens.functions.cleaning import fill_not_set, format_report_date, is_positive
 from trafficlens.operators.events import DEFAULT_START, traffic_report
-from trafficlens.operators.joins import checked_broadcast
 from trafficlens.sources import pages as pg
 
 DASHBOARD_COLUMNS = ["point_of_sale", "report_date", "source_medium", "campaign",
@@ -35,7 +34,7 @@ LOCALIZED_HEADERS = {
 
 def tag_property(df: DataFrame, properties: DataFrame) -> DataFrame:
     """Keep rows of configured properties and add ``point_of_sale`` and ``property_order``."""
-    props = checked_broadcast(properties.select("property_id", "point_of_sale", "property_order"))
+    props = properties.select("property_id", "point_of_sale", "property_order")
     return df.join(props, "property_id", "inner")
 
 
@@ -72,9 +71,7 @@ def dashboard_page_rows(pages: DataFrame, properties: DataFrame) -> DataFrame:
     configured properties only. Keeps fetch_id, page_offset, position and
     property_order for ordering; metrics stay text.
     """
-    meta = pg.page_table(pages)
-    rows = pg.isolate_failures(pg.kept_rows(pages, meta))
-    rows = pg.filter_valid_rows(rows).withColumnRenamed("raw_date", "report_date")
+    rows = pg.filter_valid_rows(pg.isolated_rows(pages)).withColumnRenamed("raw_date", "report_date")
     return tag_property(rows, properties)
 
 
@@ -105,7 +102,7 @@ def ordered_dashboard(pages: DataFrame, properties: DataFrame, fetch_id: int) ->
     bases = counts.withColumn("_base", F.coalesce(F.sum("_n").over(w_pages), F.lit(0))).drop("_n")
     in_page = Window.partitionBy(*page_key).orderBy("position")
     numbered = (
-        rows.join(checked_broadcast(bases), page_key, "inner")
+        rows.join(bases, page_key, "inner")
         .withColumn("line_number", (F.col("_base") + F.row_number().over(in_page)).cast("long"))
     )
     return project_dashboard(numbered, ("line_number",))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.channels import classify_channel
 from trafficlens.functions.cleaning import fill_not_set, parse_float, parse_int64
-from trafficlens.operators.joins import checked_broadcast, null_safe_join
+from trafficlens.operators.joins import null_safe_join
 
 HOUR_US = 3_600_000_000
 
@@ -61,7 +61,7 @@ def purchase_integrity(events: DataFrame) -> DataFrame:
 
 def unregistered_property_events(events: DataFrame, properties: DataFrame) -> DataFrame:
     """Traffic of property ids that are not configured, per property and event date."""
-    known = checked_broadcast(properties.select("property_id").distinct())
+    known = properties.select("property_id").distinct()
     ev = (
         events.select("event_id", "property_id", "event_ts", "user_pseudo_id", "session_id")
         .join(known, "property_id", "left_anti")
@@ -119,7 +119,7 @@ def campaign_spelling_variants(events: DataFrame) -> DataFrame:
           .dropDuplicates(["event_id"]).withColumn("norm", norm))
     variants = (ev.select("norm", "campaign").distinct().groupBy("norm")
                 .agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") >= 2))
-    cand = ev.join(checked_broadcast(variants), "norm", "inner")
+    cand = ev.join(variants, "norm", "inner")
     keys = ["norm", "campaign"]
     counts = cand.groupBy(*keys, "variants").agg(F.count(F.lit(1)).alias("events"))
     sessions = (cand.where(F.col("session_id").isNotNull()).select(*keys, "user_pseudo_id", "session_id").distinct()
@@ -141,7 +141,7 @@ def events_report_reconciliation(report_dash: DataFrame, event_dash: DataFrame)
     """Service report (dashboard rows of one run) next to the same report recomputed from events."""
     keys = ["point_of_sale", "report_date", "channel_group"]
     a = _numeric_side(report_dash, "report")
-    dates = checked_broadcast(report_dash.select("report_date").distinct())
+    dates = report_dash.select("report_date").distinct()
     b = event_dash.join(dates, "report_date", "left_semi").groupBy(*keys).agg(
         F.sum("sessions").alias("event_sessions"), F.sum("transactions").alias("event_transactions"),
         F.sum(F.col("revenue").cast("double")).alias("event_revenue"))

@@ -106,8 +106,7 @@ def report_page_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def isolate_failures(spark: SparkSession, tables: str) -> DataFrame:
     """Rows of consumed pages before each run's property's first decoding failure."""
-    pages = read_pages(spark, tables)
-    return pg.isolate_failures(pg.kept_rows(pages)).select(*pg.ROW_COLUMNS)
+    return pg.isolated_rows(read_pages(spark, tables)).select(*pg.ROW_COLUMNS)
 
 
 def filter_valid_rows(spark: SparkSession, tables: str) -> DataFrame:

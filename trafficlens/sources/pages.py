@@ -17,11 +17,10 @@ are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.cleaning import rejection_reason, valid_row_condition
-from trafficlens.operators.joins import checked_broadcast
 
 PAGE_KEY = ["fetch_id", "property_id", "page_offset"]
 RUN_KEY = ["fetch_id", "property_id"]
@@ -58,10 +57,31 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .withColumn("error", F.col("_j.error"))
         .withColumn("rows", F.when(~failed, F.col("_j.rows")))
         .withColumn("n_rows", F.coalesce(F.size(F.col("rows")), F.lit(0)).cast("long"))
+        .withColumn("first_defect", first_defect_position(F.col("rows")))
         .drop("_j")
     )
 
 
+def _row_is_valid(r) -> Column:
+    mets = r["metric_values"]
+    return valid_row_condition(F.get(mets, 0)["value"], F.get(mets, 2)["value"], F.coalesce(F.size(mets), F.lit(0)))
+
+
+def _row_is_defective(r) -> Column:
+    dims = r["dimension_values"]
+    undecodable = (F.coalesce(F.size(dims), F.lit(0)) < 3) | F.get(dims, 0)["value"].isNull()
+    return _row_is_valid(r) & undecodable
+
+
+def first_defect_position(rows: Column) -> Column:
+    """0-based position of the page's first usable row that cannot be decoded, or null.
+
+    Evaluated on the parsed array with higher-order functions, so the abort
+    rule can be resolved on page metadata without exploding the rows.
+    """
+    return F.array_min(F.transform(rows, lambda r, i: F.when(_row_is_defective(r), i)))
+
+
 def page_table(pages: DataFrame) -> DataFrame:
     """One row per distinct page with its metadata and the chosen saved copy.
 
@@ -70,13 +90,13 @@ def page_table(pages: DataFrame) -> DataFrame:
     """
     meta = parse_pages(pages).select(
         *PAGE_KEY, F.struct(*COPY_KEY, "page_limit", "fetched_at", "row_count", "error",
-                            "failed", "failure_reason", "n_rows").alias("m"))
+                            "failed", "failure_reason", "n_rows", "first_defect").alias("m"))
     return meta.groupBy(*PAGE_KEY).agg(F.min("m").alias("m")).select(*PAGE_KEY, "m.*")
 
 
 def _chosen_copies(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     """Parsed pages restricted to the chosen copies in ``chosen`` (matched on copy position)."""
-    keys = checked_broadcast(chosen.select(*COPY_KEY).distinct())
+    keys = chosen.select(*COPY_KEY).distinct()
     return parse_pages(pages).join(keys, COPY_KEY, "left_semi")
 
 
@@ -170,6 +190,39 @@ def kept_rows(pages: DataFrame, pages_meta: DataFrame | None = None) -> DataFram
     return explode_rows(_chosen_copies(pages, kept))
 
 
+def surviving_pages(pages_meta: DataFrame) -> DataFrame:
+    """Kept pages that still contribute rows after the abort rule, with ``row_limit``.
+
+    Per (fetch_id, property_id) the first defect is the smallest
+    (page_offset, first_defect) over kept pages. Pages before it keep all
+    rows (``row_limit`` null), its page keeps positions below the defect,
+    and later pages are dropped. Works on page metadata only.
+    """
+    kept = assemble_pages(pages_meta)
+    first = (kept.where(F.col("first_defect").isNotNull()).groupBy(*RUN_KEY)
+             .agg(F.min(F.struct("page_offset", "first_defect")).alias("_d")))
+    j = kept.join(first, RUN_KEY, "left")
+    limit = F.when(F.col("page_offset") == F.col("_d.page_offset"), F.col("_d.first_defect"))
+    return (j.where(F.col("_d").isNull() | (F.col("page_offset") <= F.col("_d.page_offset")))
+            .withColumn("row_limit", limit).drop("_d"))
+
+
+def isolated_rows(pages: DataFrame, pages_meta: DataFrame | None = None) -> DataFrame:
+    """Rows of consumed pages before each run's property's first decoding failure.
+
+    Same result as ``isolate_failures(kept_rows(pages))``, but the cut is
+    decided on page metadata, so the payloads are parsed once for metadata
+    and once for the surviving rows, and dropped pages are never exploded.
+    """
+    meta = page_table(pages) if pages_meta is None else pages_meta
+    keep = surviving_pages(meta)
+    limits = keep.select(*COPY_KEY, "row_limit")
+    parsed = parse_pages(pages).join(limits, COPY_KEY, "inner")
+    rows = explode_rows(parsed.withColumn("rows", F.when(
+        F.col("row_limit").isNull(), F.col("rows")).otherwise(F.slice("rows", 1, F.col("row_limit")))))
+    return rows
+
+
 def filter_valid_rows(rows: DataFrame) -> DataFrame:
     """Rows whose sessions and revenue both parse and at least one of them is positive."""
     n_metrics = "n_metrics" if "n_metrics" in rows.columns else None
@@ -202,7 +255,7 @@ def isolate_failures(rows: DataFrame) -> DataFrame:
         rows.where(defect).groupBy(*RUN_KEY)
         .agg(F.min(F.struct("page_offset", "position")).alias("_first_defect"))
     )
-    joined = rows.join(checked_broadcast(first), RUN_KEY, "left")
+    joined = rows.join(first, RUN_KEY, "left")
     return joined.where(
         F.col("_first_defect").isNull() | (F.struct("page_offset", "position") < F.col("_first_defect"))
     ).drop("_first_defect")

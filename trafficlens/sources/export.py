@@ -1,48 +1,61 @@
 """CSV export of the dashboard, in the dialect of the original spreadsheet file.
 
-UTF-8 without BOM, comma separator, CRLF line ends, minimal quoting with
-doubled quotes, header row always written (a header-only file when there
-are no rows), previous export replaced.
+UTF-8 without BOM, comma separator, CRLF line ends, minimal quoting (a
+field is quoted when it holds a comma, a quote or a line break; quotes are
+doubled), empty text for nulls, a header row always written (a header-only
+file when there are no rows), previous export replaced.
+
+Lines are encoded with built-in string functions and written with the text
+writer: Spark's CSV writer would turn a line break inside a quoted field
+into CRLF. The header is a one-row DataFrame placed in front with a union,
+so it lands in the first part file (``part-00000``) and, in single-file
+mode, on the first line.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trafficlens.operators.dashboard import DASHBOARD_COLUMNS, LOCALIZED_HEADERS
+
+LINE_SEP = "\r\n"
+
+
+def csv_field(c: Column) -> Column:
+    """One field in minimal-quoting CSV."""
+    s = c.cast("string")
+    quoted = F.concat(F.lit('"'), F.regexp_replace(s, '"', '""'), F.lit('"'))
+    return F.when(s.isNull(), F.lit("")).when(s.rlike('[,"\r\n]'), quoted).otherwise(s)
+
+
+def csv_lines(df: DataFrame, columns: list[str]) -> DataFrame:
+    """A single ``value`` column holding each row as one CSV line (without line end)."""
+    return df.select(F.concat_ws(",", *[csv_field(F.col(c)) for c in columns]).alias("value"))
 
-from trafficlens.operators.dashboard import localize
 
-CSV_OPTIONS = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "sep": ",",
-    "lineSep": "\r\n",
-    "quote": '"',
-    "escape": '"',
-    "emptyValue": "",
-    "nullValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+def _header(df: DataFrame, headers: list[str]) -> DataFrame:
+    line = ",".join(h if not any(ch in h for ch in ',"\r\n') else '"' + h.replace('"', '""') + '"' for h in headers)
+    return df.sparkSession.createDataFrame([(line,)], "value string").coalesce(1)
 
 
 def write_dashboard_csv(df: DataFrame, path: str, localized: bool = True, single_file: bool = False,
-                        order_by: str | None = None) -> None:
+                        order_by: str | None = None, columns: list[str] | None = None) -> None:
     """Write dashboard rows as CSV at ``path``, replacing the previous export.
 
-    By default ``path`` becomes a folder of part files written in parallel.
-    With ``single_file`` the rows (ordered by ``order_by`` when given) are
-    written through one final task into one file named ``path``; meant for
-    exports that a spreadsheet opens, not for bulk data.
+    By default ``path`` becomes a folder of part files written in parallel,
+    the header in the first part. With ``single_file`` the rows (ordered by
+    ``order_by`` when given) go through one final task into one file named
+    ``path``; meant for exports that a spreadsheet opens, not for bulk data.
     """
-    out = df
-    if single_file and order_by is not None:
-        out = out.orderBy(order_by)
-    if localized:
-        out = localize(out)
+    columns = columns or DASHBOARD_COLUMNS
+    headers = [LOCALIZED_HEADERS.get(c, c) if localized else c for c in columns]
+    body = df.orderBy(order_by) if (single_file and order_by) else df
+    lines = _header(df, headers).unionAll(csv_lines(body, columns))
     if not single_file:
-        out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        lines.write.mode("overwrite").option("lineSep", LINE_SEP).text(path)
         return
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
@@ -51,15 +64,13 @@ def write_dashboard_csv(df: DataFrame, path: str, localized: bool = True, single
     fs = target.getFileSystem(conf)
     staging_str = f"{path}.staging-{uuid.uuid4().hex}"
     staging = jvm.org.apache.hadoop.fs.Path(staging_str)
-    out.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(staging_str)
+    lines.coalesce(1).write.mode("overwrite").option("lineSep", LINE_SEP).text(staging_str)
     parts = [st.getPath() for st in fs.listStatus(staging) if st.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging_str}, found {len(parts)}")
     # Atomic replace: readers see the old export or the new one, never a half-written file.
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
-    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    gateway = spark.sparkContext._gateway
-    opts = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    opts[0] = overwrite
+    opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     fc.rename(parts[0], target, opts)
     fs.delete(staging, True)

@@ -22,7 +22,8 @@ from trafficlens.functions.cleaning import fill_not_set, is_calendar_date
 # Events a model may look at: everything except the outcome-revealing ones.
 BEHAVIOUR_EVENTS = ("session_start", "page_view", "view_item", "scroll", "user_engagement",
                     "add_to_cart", "view_search_results")
-CATEGORICAL = ("property_id", "source_medium", "campaign", "channel_group", "start_hour", "weekday")
+# Campaign names are kept as a column but not encoded: thousands of rare names mostly add noise.
+CATEGORICAL = ("property_id", "source_medium", "channel_group", "start_hour", "weekday")
 
 
 def propensity_features(sessions: DataFrame) -> DataFrame:
@@ -37,6 +38,7 @@ def propensity_features(sessions: DataFrame) -> DataFrame:
         F.hour("start_ts").cast("string").alias("start_hour"),
         F.dayofweek("start_ts").cast("string").alias("weekday"),
         *[F.log1p(F.col(f"n_{n}").cast("double")).alias(f"log_{n}") for n in BEHAVIOUR_EVENTS],
+        *[(F.col(f"n_{n}") > 0).cast("double").alias(f"has_{n}") for n in BEHAVIOUR_EVENTS],
         F.log1p(behaviour.cast("double")).alias("log_behaviour_events"),
         (F.col("purchases") > 0).cast("double").alias("label"),
     )
@@ -51,7 +53,8 @@ def purchase_propensity(sessions: DataFrame, split_date: str = "2025-05-01") ->
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    numeric = [f"log_{n}" for n in BEHAVIOUR_EVENTS] + ["log_behaviour_events"]
+    numeric = ([f"log_{n}" for n in BEHAVIOUR_EVENTS] + [f"has_{n}" for n in BEHAVIOUR_EVENTS]
+               + ["log_behaviour_events"])
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + numeric, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
                             elasticNetParam=0.0)

@@ -45,6 +45,11 @@ def parse_float(c: str | Column) -> Column:
     return F.when(c.rlike(FLOAT_PATTERN), F.coalesce(special, numeric))
 
 
+def parse_metrics(df, sessions: str = "sessions", revenue: str = "revenue"):
+    """Add ``sess`` (64-bit integer) and ``rev`` (double) parsed from the metric text, null when unparsable."""
+    return df.withColumn("sess", parse_int64(sessions)).withColumn("rev", parse_float(revenue))
+
+
 def is_positive(x: Column) -> Column:
     """``x > 0`` with NaN treated as not positive (Spark orders NaN above all numbers)."""
     return (x > 0) & ~F.isnan(x)

@@ -108,6 +108,20 @@ def ordered_dashboard(pages: DataFrame, properties: DataFrame, fetch_id: int) ->
     return project_dashboard(numbered, ("line_number",))
 
 
+def union_properties(*frames: DataFrame) -> DataFrame:
+    """Append several properties' rows into one table, keeping duplicates (UNION ALL by column name).
+
+    A single partitioned scan that holds every property needs no union; this
+    is for rows that come from separate sources.
+    """
+    if not frames:
+        raise ValueError("union_properties needs at least one DataFrame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def localize(df: DataFrame) -> DataFrame:
     """Rename the dashboard columns to the export headers (other columns are dropped)."""
     return df.select(*[F.col(c).alias(LOCALIZED_HEADERS[c]) for c in DASHBOARD_COLUMNS])
@@ -125,5 +139,5 @@ def valid_metric_sums(df: DataFrame) -> DataFrame:
 __all__ = [
     "DASHBOARD_COLUMNS", "LOCALIZED_HEADERS", "tag_property", "project_dashboard", "dashboard_from_report",
     "dashboard_from_events", "dashboard_page_rows", "dashboard_from_pages", "ordered_dashboard",
-    "localize", "valid_metric_sums", "is_positive",
+    "localize", "valid_metric_sums", "is_positive", "union_properties",
 ]

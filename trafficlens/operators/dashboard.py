@@ -69,9 +69,14 @@ def dashboard_page_rows(pages: DataFrame, properties: DataFrame) -> DataFrame:
     Pages consumed by the paging walk, rows before the first decoding
     failure of each run's property, rows passing the validity rule, of
     configured properties only. Keeps fetch_id, page_offset, position and
-    property_order for ordering; metrics stay text.
+    property_order for ordering; metrics stay text. The page metadata (one
+    row per page) is materialized once because the walk and the abort rule
+    read it several times.
     """
-    rows = pg.filter_valid_rows(pg.isolated_rows(pages)).withColumnRenamed("raw_date", "report_date")
+    from trafficlens.session import materialize
+
+    meta = materialize(pg.page_table(pages))
+    rows = pg.filter_valid_rows(pg.isolated_rows(pages, meta)).withColumnRenamed("raw_date", "report_date")
     return tag_property(rows, properties)
 
 

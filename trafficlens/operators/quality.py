@@ -139,7 +139,10 @@ def _numeric_side(rows: DataFrame, prefix: str) -> DataFrame:
 
 def events_report_reconciliation(report_dash: DataFrame, event_dash: DataFrame) -> DataFrame:
     """Service report (dashboard rows of one run) next to the same report recomputed from events."""
+    from trafficlens.session import materialize
+
     keys = ["point_of_sale", "report_date", "channel_group"]
+    report_dash = materialize(report_dash)
     a = _numeric_side(report_dash, "report")
     dates = report_dash.select("report_date").distinct()
     b = event_dash.join(dates, "report_date", "left_semi").groupBy(*keys).agg(
@@ -171,9 +174,11 @@ def fetch_restatements(history: DataFrame, run_times: DataFrame) -> DataFrame:
     """
     rev = parse_float("revenue")
     rev = F.when(F.isnan(rev), F.lit(0.0)).when(rev.isin(float("inf"), float("-inf")), F.lit(None)).otherwise(rev)
-    per = history.groupBy("fetch_id", "point_of_sale", "report_date").agg(
+    from trafficlens.session import materialize
+
+    per = materialize(history.groupBy("fetch_id", "point_of_sale", "report_date").agg(
         F.coalesce(F.sum(parse_int64("sessions")), F.lit(0)).cast("long").alias("sessions"),
-        F.coalesce(F.sum(rev), F.lit(0.0)).alias("revenue"))
+        F.coalesce(F.sum(rev), F.lit(0.0)).alias("revenue")))
     runs = run_times.join(per.select("fetch_id", "point_of_sale").distinct(), ["fetch_id", "point_of_sale"], "left_semi")
     w = Window.partitionBy("point_of_sale").orderBy("fetched_at", "fetch_id")
     prev_run = runs.withColumn("prev_fetch_id", F.lag("fetch_id").over(w)).where(F.col("prev_fetch_id").isNotNull())

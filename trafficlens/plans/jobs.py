@@ -89,14 +89,20 @@ def scan_report_pages(spark: SparkSession, tables: str) -> DataFrame:
     return pg.scan_report_pages(read_pages(spark, tables))
 
 
+def _page_meta(spark: SparkSession, tables: str) -> DataFrame:
+    from trafficlens.session import materialize
+
+    return materialize(pg.page_table(read_pages(spark, tables)))
+
+
 def page_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Rows brought, failure flag and consumption flag of every distinct page."""
-    return pg.page_audit(pg.page_table(read_pages(spark, tables)))
+    return pg.page_audit(_page_meta(spark, tables))
 
 
 def assemble_pages(spark: SparkSession, tables: str) -> DataFrame:
     """The pages the paging loop consumed, per run and property."""
-    return pg.assemble_pages(pg.page_table(read_pages(spark, tables))).select(*pg.PAGE_KEY, "n_rows")
+    return pg.assemble_pages(_page_meta(spark, tables)).select(*pg.PAGE_KEY, "n_rows")
 
 
 def report_page_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,7 +112,7 @@ def report_page_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def isolate_failures(spark: SparkSession, tables: str) -> DataFrame:
     """Rows of consumed pages before each run's property's first decoding failure."""
-    return pg.isolated_rows(read_pages(spark, tables)).select(*pg.ROW_COLUMNS)
+    return pg.isolated_rows(read_pages(spark, tables), _page_meta(spark, tables)).select(*pg.ROW_COLUMNS)
 
 
 def filter_valid_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -121,7 +127,7 @@ def rejected_report_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def page_completeness_check(spark: SparkSession, tables: str) -> DataFrame:
     """Per run and property, whether the saved pages delivered the whole report."""
-    return pg.page_completeness(pg.page_table(read_pages(spark, tables)))
+    return pg.page_completeness(_page_meta(spark, tables))
 
 
 # ---------------------------------------------------------------- dashboard rollups
@@ -276,12 +282,12 @@ def daily_active_users_by_channel(spark: SparkSession, tables: str) -> DataFrame
 
 def new_vs_returning_by_channel(spark: SparkSession, tables: str) -> DataFrame:
     """Sessions of new and returning users per property, month and channel."""
-    return se.new_vs_returning_by_channel(session_facts(spark, tables))
+    return se.new_vs_returning_by_channel(_shared_sessions(spark, tables))
 
 
 def first_channel_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly retention by the month and channel of users' first session."""
-    return se.first_channel_cohort_retention(session_facts(spark, tables))
+    return se.first_channel_cohort_retention(_shared_sessions(spark, tables))
 
 
 def checkout_funnel_by_channel(spark: SparkSession, tables: str) -> DataFrame:
@@ -303,9 +309,18 @@ def utm_source_mismatch(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _transactions(spark: SparkSession, tables: str):
+    from trafficlens.session import materialize
+
     events = read_events(spark, tables)
-    sessions = ev.session_facts(events)
-    return at.transactions_with_sessions(ev.first_purchases(events), sessions), sessions
+    sessions = materialize(ev.session_facts(events))
+    tx = materialize(at.transactions_with_sessions(ev.first_purchases(events), sessions))
+    return tx, sessions
+
+
+def _shared_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    from trafficlens.session import materialize
+
+    return materialize(ev.session_facts(read_events(spark, tables)))
 
 
 def last_non_direct_attribution(spark: SparkSession, tables: str) -> DataFrame:

@@ -50,3 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where a job reads the same derived table several times (session
+    facts in attribution and cohort jobs): later reads scan the checkpoint
+    files instead of recomputing the table, and a lost executor never
+    forces recomputation from the raw events.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

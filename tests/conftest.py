@@ -70,6 +70,12 @@ def normalize(value):
         if math.isinf(value):
             return "inf" if value > 0 else "-inf"
         return float(f"{value:.12g}")
+    if isinstance(value, dict):
+        return tuple(normalize(v) for v in value.values())
+    if isinstance(value, (list, tuple)):
+        return tuple(normalize(v) for v in value)
+    if hasattr(value, "asDict"):
+        return tuple(normalize(v) for v in value)
     if hasattr(value, "isoformat"):
         return value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()
     return value

@@ -38,6 +38,20 @@ def classify_channel_table(spark: SparkSession, tables: str) -> DataFrame:
     return sources.select("source_medium", classify_channel("source_medium").alias("channel_group"))
 
 
+def classify_with_custom_rules(spark: SparkSession, tables: str, rules=None, default: str = "Others") -> DataFrame:
+    """Channel of every distinct source / medium under a caller-supplied ordered rule list.
+
+    ``rules`` is a sequence of ``(test, terms, channel)`` with test one of
+    ``equals_any``, ``contains_any``, ``contains_all``; by default the
+    built-in list, so the result equals :func:`classify_channel_table`.
+    """
+    from trafficlens.functions.channels import DEFAULT_RULES, rules_from_spec
+
+    parsed = DEFAULT_RULES if rules is None else rules_from_spec(rules)
+    sources = read_events(spark, tables).select("source_medium").distinct()
+    return sources.select("source_medium", classify_channel("source_medium", parsed, default).alias("channel_group"))
+
+
 def deduplicate_events(spark: SparkSession, tables: str) -> DataFrame:
     """The event table with every re-delivered event kept once."""
     return ev.dedupe_events(read_events(spark, tables))

@@ -165,3 +165,22 @@ def test_forecast_backtest_beats_flat_mean(spark, tables_mid):
     err = (merged.sessions_forecast - merged.sessions).abs().sum()
     zero_err = merged.sessions.abs().sum()
     assert err < zero_err
+
+
+def test_journey_neighbours_match_full_history_window(spark, tables_mid):
+    from pyspark.sql import Window
+
+    from trafficlens.operators import attribution as at
+
+    sessions = jobs.session_facts(spark, tables_mid)
+    got = at.neighbour_sessions(sessions).select("user_pseudo_id", "session_id", "prev_channel", "is_last")
+    w = Window.partitionBy("user_pseudo_id").orderBy("start_ts", "session_id")
+    ref = sessions.select("user_pseudo_id", "session_id", F.lag("channel_group").over(w).alias("prev_channel"),
+                          F.lead("session_id").over(w).isNull().alias("is_last"))
+    assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
+
+
+def test_markov_credit_shares(spark, tables_mid):
+    rows = jobs.markov_channel_attribution(spark, tables_mid).collect()
+    assert rows and abs(sum(r.credit_share for r in rows) - 1.0) < 1e-9
+    assert all(0.0 <= r.removal_effect <= 1.0 for r in rows)

@@ -102,22 +102,40 @@ def first_touch_credit(tx: DataFrame, sessions: DataFrame) -> DataFrame:
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
 
 
+def neighbour_sessions(sessions: DataFrame) -> DataFrame:
+    """Each session with the user's previous and next session (by start, ties by session_id).
+
+    Computed without a window over a user's whole history: inside each
+    (user, day) a window gives the neighbours within the day, and a window
+    over per-day summaries (one row per active day) gives the last session
+    of the previous active day and the existence of a later one.
+    """
+    key = F.struct("start_ts", "session_id", "channel_group", "converted")
+    s = sessions.select("user_pseudo_id", "start_ts", "session_id", "channel_group",
+                        (F.col("purchases") > 0).alias("converted")).withColumn("day", F.to_date("start_ts"))
+    in_day = Window.partitionBy("user_pseudo_id", "day").orderBy("start_ts", "session_id")
+    s = s.withColumn("_prev", F.lag(key).over(in_day)).withColumn("_next_in_day", F.lead("session_id").over(in_day))
+    days = s.groupBy("user_pseudo_id", "day").agg(F.max(key).alias("_last"))
+    over_days = Window.partitionBy("user_pseudo_id").orderBy("day")
+    days = (days.withColumn("_prev_day_last", F.lag("_last").over(over_days))
+            .withColumn("_later_day", F.lead("day").over(over_days)).drop("_last"))
+    j = s.join(days, ["user_pseudo_id", "day"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
+    return j.select("user_pseudo_id", "session_id", "start_ts", "channel_group", "converted",
+                    prev["channel_group"].alias("prev_channel"), prev["converted"].alias("prev_converted"),
+                    (F.col("_next_in_day").isNull() & F.col("_later_day").isNull()).alias("is_last"))
+
+
 def journey_transitions(sessions: DataFrame) -> DataFrame:
     """Counts of channel-to-channel steps over user journeys.
 
     A journey is a user's sessions in start order, cut after each session
     with a purchase: it starts at ``(start)``, moves through the sessions'
     channels and ends at ``(conversion)`` (purchase) or ``(null)`` (the
-    user's last session without purchase). The steps come from a
-    previous-session lookup per user; the result has at most
+    user's last session without purchase). The result has at most
     (channels + 2)^2 rows.
     """
-    w = Window.partitionBy("user_pseudo_id").orderBy("start_ts", "session_id")
-    s = sessions.select("user_pseudo_id", "start_ts", "session_id", "channel_group",
-                        (F.col("purchases") > 0).alias("converted"))
-    s = (s.withColumn("prev_channel", F.lag("channel_group").over(w))
-         .withColumn("prev_converted", F.lag("converted").over(w))
-         .withColumn("is_last", F.lead("session_id").over(w).isNull()))
+    s = neighbour_sessions(sessions)
     into = s.select(F.when(F.col("prev_channel").isNull() | F.col("prev_converted"), F.lit(START))
                     .otherwise(F.col("prev_channel")).alias("src"),
                     F.col("channel_group").alias("dst"))

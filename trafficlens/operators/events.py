@@ -109,9 +109,10 @@ def session_facts(events: DataFrame, landing: bool = False, steps: bool = False,
 
     ``property_id`` comes from the session's earliest event and the labels
     from its earliest event with a source / medium (ties: smallest
-    ``event_id``). The events are hash-partitioned once on the session key;
-    copies are dropped and the session aggregated inside that partitioning,
-    so the whole job shuffles the (projected) events exactly once.
+    ``event_id``). Copies are dropped with a shuffle on (session, event id),
+    which spreads even a single huge session evenly; the session aggregate
+    then runs as partial plus final aggregation, so the second shuffle
+    carries at most one row per session per task.
     """
     cols = ["user_pseudo_id", "session_id", "event_id", "event_ts", "property_id",
             "source_medium", "campaign", "event_name", "transaction_id", "revenue"]
@@ -137,8 +138,7 @@ def session_facts(events: DataFrame, landing: bool = False, steps: bool = False,
     first_labelled = F.min(F.when(F.col("source_medium").isNotNull(),
                                   F.struct("event_ts", "event_id", "source_medium", "campaign")))
     facts = (
-        ev.repartition(*key)
-        .dropDuplicates(key + ["event_id"])
+        ev.dropDuplicates(key + ["event_id"])
         .groupBy(*key)
         .agg(first_event.alias("fe"), first_labelled.alias("fl"),
              F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts"),

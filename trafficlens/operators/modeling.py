@@ -46,7 +46,10 @@ def propensity_features(sessions: DataFrame) -> DataFrame:
 
 def purchase_propensity(sessions: DataFrame, split_date: str = "2025-05-01") -> DataFrame:
     """Train on sessions starting before ``split_date``; score every session from it on."""
-    feats = propensity_features(sessions)
+    from trafficlens.session import materialize
+
+    # The optimizer passes over the training rows many times; they are computed once.
+    feats = materialize(propensity_features(sessions))
     split = F.to_timestamp_ntz(F.lit(f"{split_date} 00:00:00"))
     train = feats.where(F.col("start_ts") < split)
     score = feats.where(F.col("start_ts") >= split)

@@ -103,10 +103,10 @@ def scan_report_pages(spark: SparkSession, tables: str) -> DataFrame:
     return pg.scan_report_pages(read_pages(spark, tables))
 
 
-def _page_meta(spark: SparkSession, tables: str) -> DataFrame:
+def _page_meta(spark: SparkSession, tables: str, defects: bool = False) -> DataFrame:
     from trafficlens.session import materialize
 
-    return materialize(pg.page_table(read_pages(spark, tables)))
+    return materialize(pg.page_table(read_pages(spark, tables), defects))
 
 
 def page_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -126,7 +126,7 @@ def report_page_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def isolate_failures(spark: SparkSession, tables: str) -> DataFrame:
     """Rows of consumed pages before each run's property's first decoding failure."""
-    return pg.isolated_rows(read_pages(spark, tables), _page_meta(spark, tables)).select(*pg.ROW_COLUMNS)
+    return pg.isolated_rows(read_pages(spark, tables), _page_meta(spark, tables, defects=True)).select(*pg.ROW_COLUMNS)
 
 
 def filter_valid_rows(spark: SparkSession, tables: str) -> DataFrame:

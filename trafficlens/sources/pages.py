@@ -82,15 +82,17 @@ def first_defect_position(rows: Column) -> Column:
     return F.array_min(F.transform(rows, lambda r, i: F.when(_row_is_defective(r), i)))
 
 
-def page_table(pages: DataFrame) -> DataFrame:
+def page_table(pages: DataFrame, defects: bool = True) -> DataFrame:
     """One row per distinct page with its metadata and the chosen saved copy.
 
     Columns: fetch_id, property_id, page_offset, page_limit, fetched_at,
-    row_count, error, failed, failure_reason, n_rows, copy_file, copy_row.
+    row_count, error, failed, failure_reason, n_rows, copy_file, copy_row,
+    and with ``defects`` the position of the first undecodable usable row.
     """
-    meta = parse_pages(pages).select(
-        *PAGE_KEY, F.struct(*COPY_KEY, "page_limit", "fetched_at", "row_count", "error",
-                            "failed", "failure_reason", "n_rows", "first_defect").alias("m"))
+    fields = [*COPY_KEY, "page_limit", "fetched_at", "row_count", "error", "failed", "failure_reason", "n_rows"]
+    if defects:
+        fields.append("first_defect")
+    meta = parse_pages(pages).select(*PAGE_KEY, F.struct(*fields).alias("m"))
     return meta.groupBy(*PAGE_KEY).agg(F.min("m").alias("m")).select(*PAGE_KEY, "m.*")
 
 
@@ -102,7 +104,7 @@ def _chosen_copies(pages: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def scan_report_pages(pages: DataFrame) -> DataFrame:
     """One row per distinct page: parsed rows, ``row_count``, ``error`` and ``failed``."""
-    return _chosen_copies(pages, page_table(pages)).select(
+    return _chosen_copies(pages, page_table(pages, defects=False)).select(
         "fetch_id", "property_id", "page_offset", "page_limit", "row_count", "error", "failed", "rows")
 
 
@@ -174,7 +176,7 @@ def explode_rows(parsed_pages: DataFrame) -> DataFrame:
 
 def report_rows(pages: DataFrame) -> DataFrame:
     """Rows of every non-failed page (one copy each), paging rules not applied."""
-    meta = page_table(pages).where(~F.col("failed"))
+    meta = page_table(pages, defects=False).where(~F.col("failed"))
     return explode_rows(_chosen_copies(pages, meta))
 
 

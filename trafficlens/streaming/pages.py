@@ -48,7 +48,7 @@ class PageIngest:
         fresh.write.mode("append").partitionBy("fetch_id").parquet(self.store)
         pages = read_page_store(spark, self.store).where(F.col("fetch_id").isin(runs))
         touched = batch.select(*pg.RUN_KEY).distinct()
-        decided = pg.decided_runs(pg.page_table(pages)).join(touched, pg.RUN_KEY, "left_semi")
+        decided = pg.decided_runs(pg.page_table(pages, defects=False)).join(touched, pg.RUN_KEY, "left_semi")
         rows = dashboard_page_rows(pages.join(decided, pg.RUN_KEY, "left_semi"), self.properties)
         out = project_dashboard(rows, ("fetch_id", "property_id"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -13,6 +13,7 @@ from trafficlens.plans import refresh
 from trafficlens.sources.export import write_dashboard_csv
 from tests.test_pages import body, row, write_tables
 
+# Dashboard rows made up for the tests, with a comma, quotes, a line break and padding in labels.
 ROWS = [
     ("Site", "2025-01-31", "Google / CPC", "(not set)", "12", "2", "10.500000", "Paid"),
     ("App", "2025-02-01", "firebase / push", 'promoção, "verão"', "3", None, "0", "CRM"),

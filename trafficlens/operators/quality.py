@@ -111,24 +111,35 @@ def without_clients(events: DataFrame, clients: DataFrame) -> DataFrame:
     return events.join(F.broadcast(clients.select("user_pseudo_id").distinct()), "user_pseudo_id", "left_anti")
 
 
-def campaign_spelling_variants(events: DataFrame) -> DataFrame:
-    """Raw campaign names that collapse to the same trimmed, lower-cased name."""
-    norm = F.lower(F.regexp_replace("campaign", r"(?U)^\s+|\s+$", ""))
-    ev = (events.where(F.col("campaign").isNotNull() & (F.col("campaign") != ""))
-          .select("event_id", "campaign", "user_pseudo_id", "session_id")
+def label_spelling_variants(events: DataFrame, column: str = "campaign") -> DataFrame:
+    """Raw values of a label column that collapse to the same trimmed, lower-cased text.
+
+    One row per (norm, raw value) for every norm with at least two raw
+    values, with the raw value's events and sessions and the norm's
+    number of variants.
+    """
+    norm = F.lower(F.regexp_replace(column, r"(?U)^\s+|\s+$", ""))
+    ev = (events.where(F.col(column).isNotNull() & (F.col(column) != ""))
+          .select("event_id", column, "user_pseudo_id", "session_id")
           .dropDuplicates(["event_id"]).withColumn("norm", norm))
-    variants = (ev.select("norm", "campaign").distinct().groupBy("norm")
+    variants = (ev.select("norm", column).distinct().groupBy("norm")
                 .agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") >= 2))
     cand = ev.join(variants, "norm", "inner")
-    keys = ["norm", "campaign"]
+    keys = ["norm", column]
     counts = cand.groupBy(*keys, "variants").agg(F.count(F.lit(1)).alias("events"))
     sessions = (cand.where(F.col("session_id").isNotNull()).select(*keys, "user_pseudo_id", "session_id").distinct()
                 .groupBy(*keys).agg(F.count(F.lit(1)).alias("sessions")))
     return counts.join(sessions, keys, "left").select(
-        "norm", "campaign", "events", F.coalesce("sessions", F.lit(0)).alias("sessions"), "variants")
+        "norm", column, "events", F.coalesce("sessions", F.lit(0)).alias("sessions"), "variants")
+
+
+def campaign_spelling_variants(events: DataFrame) -> DataFrame:
+    """Campaign names that differ only in letter case or surrounding white space."""
+    return label_spelling_variants(events, "campaign")
 
 
-def _numeric_side(rows: DataFrame, prefix: str) -> DataFrame:
+def numeric_report_totals(rows: DataFrame, prefix: str) -> DataFrame:
+    """Sums of text metrics per point of sale, day and channel, parsed as the validity rule parses them."""
     rev = parse_float("revenue")
     rev = F.when(F.isnan(rev), F.lit(0.0)).otherwise(rev)
     return rows.groupBy("point_of_sale", "report_date", "channel_group").agg(
@@ -143,7 +154,7 @@ def events_report_reconciliation(report_dash: DataFrame, event_dash: DataFrame)
 
     keys = ["point_of_sale", "report_date", "channel_group"]
     report_dash = materialize(report_dash)
-    a = _numeric_side(report_dash, "report")
+    a = numeric_report_totals(report_dash, "report")
     dates = report_dash.select("report_date").distinct()
     b = event_dash.join(dates, "report_date", "left_semi").groupBy(*keys).agg(
         F.sum("sessions").alias("event_sessions"), F.sum("transactions").alias("event_transactions"),

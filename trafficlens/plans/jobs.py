@@ -265,6 +265,21 @@ def campaign_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
     return qa.campaign_spelling_variants(read_events(spark, tables))
 
 
+def source_medium_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Source / medium labels that differ only in letter case or surrounding white space."""
+    return qa.label_spelling_variants(read_events(spark, tables), "source_medium")
+
+
+def report_channel_daily_totals(spark: SparkSession, tables: str, fetch_id: int | None = None) -> DataFrame:
+    """Daily sessions, transactions and revenue per point of sale and channel as one report run states them."""
+    rows = dashboard_export_from_pages(spark, tables, fetch_id)
+    t = qa.numeric_report_totals(rows, "r")
+    return t.select("point_of_sale", "report_date", "channel_group",
+                    F.col("r_sessions").cast("long").alias("sessions"),
+                    F.col("r_transactions").cast("long").alias("transactions"),
+                    F.col("r_revenue").alias("revenue"))
+
+
 def events_report_reconciliation(spark: SparkSession, tables: str, fetch_id: int | None = None) -> DataFrame:
     """One report run next to the same report recomputed from events."""
     return qa.events_report_reconciliation(dashboard_export_from_pages(spark, tables, fetch_id),

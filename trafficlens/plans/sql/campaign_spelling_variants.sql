@@ -2,7 +2,7 @@ WITH e AS (
   SELECT DISTINCT event_id, campaign, user_pseudo_id, session_id FROM traffic_events
   WHERE campaign IS NOT NULL AND campaign <> ''
 ), n AS (
-  SELECT *, lower(regexp_replace(campaign, '^\s+|\s+$', '', 'g')) AS norm FROM e
+  SELECT *, lower(replace(regexp_replace(campaign, '^\s+|\s+$', '', 'g'), 'İ', 'i̇')) AS norm FROM e
 ), v AS (
   SELECT norm, count(DISTINCT campaign) AS variants FROM n GROUP BY norm HAVING count(DISTINCT campaign) >= 2
 )

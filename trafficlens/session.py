@@ -35,15 +35,23 @@ def build_session(master: str | None = None, app_name: str = "trafficlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    It must be set by the cluster configuration (a folder every executor
-    can reach, such as HDFS or object storage); jobs that cut lineage or
-    keep streaming state write below it.
+    On a cluster it must be set by the configuration (a folder every
+    executor can reach, such as HDFS or object storage); jobs that cut
+    lineage or keep streaming state write below it. In local mode, where
+    the local disk is shared by definition, a fresh folder is created when
+    the setting is unset.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="trafficlens-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 

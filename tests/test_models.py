@@ -6,7 +6,6 @@ import datetime as dt
 import math
 from collections import defaultdict
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from trafficlens.functions.channels import classify_channel

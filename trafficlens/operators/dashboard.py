@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.channels import classify_channel
-from trafficlens.functions.cleaning import fill_not_set, format_report_date, is_positive
+from trafficlens.functions.cleaning import fill_not_set, format_report_date
 from trafficlens.operators.events import DEFAULT_START, traffic_report
+from trafficlens.session import materialize
 from trafficlens.sources import pages as pg
 
 DASHBOARD_COLUMNS = ["point_of_sale", "report_date", "source_medium", "campaign",
@@ -73,8 +74,6 @@ def dashboard_page_rows(pages: DataFrame, properties: DataFrame) -> DataFrame:
     row per page) is materialized once because the walk and the abort rule
     read it several times.
     """
-    from trafficlens.session import materialize
-
     meta = materialize(pg.page_table(pages))
     rows = pg.filter_valid_rows(pg.isolated_rows(pages, meta)).withColumnRenamed("raw_date", "report_date")
     return tag_property(rows, properties)
@@ -132,17 +131,8 @@ def localize(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).alias(LOCALIZED_HEADERS[c]) for c in DASHBOARD_COLUMNS])
 
 
-def valid_metric_sums(df: DataFrame) -> DataFrame:
-    """Numeric view of text metrics as the validity rule parses them (helper for comparisons)."""
-    from trafficlens.functions.cleaning import parse_float, parse_int64
-    rev = parse_float("revenue")
-    return df.withColumn("sessions_n", parse_int64("sessions")).withColumn(
-        "transactions_n", F.coalesce(parse_int64("transactions"), F.lit(0))).withColumn(
-        "revenue_n", F.when(F.isnan(rev), F.lit(0.0)).otherwise(rev))
-
-
 __all__ = [
     "DASHBOARD_COLUMNS", "LOCALIZED_HEADERS", "tag_property", "project_dashboard", "dashboard_from_report",
     "dashboard_from_events", "dashboard_page_rows", "dashboard_from_pages", "ordered_dashboard",
-    "localize", "valid_metric_sums", "is_positive", "union_properties",
+    "localize", "union_properties",
 ]

@@ -8,10 +8,12 @@ also write files live in :mod:`trafficlens.plans.refresh`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.functions.channels import classify_channel
+from trafficlens.functions.channels import DEFAULT_RULES, classify_channel, rules_from_spec
 from trafficlens.operators import attribution as at
 from trafficlens.operators import dashboard as dash
 from trafficlens.operators import events as ev
@@ -21,8 +23,13 @@ from trafficlens.operators import quality as qa
 from trafficlens.operators import rollups as ru
 from trafficlens.operators import sessions as se
 from trafficlens.operators import sketches as sk
+from trafficlens.plans import refresh as rf
+from trafficlens.session import materialize, scratch_folder
 from trafficlens.sources import pages as pg
-from trafficlens.sources.tables import read_events, read_pages, read_properties
+from trafficlens.sources.tables import read_events, read_pages, read_properties, table_path
+from trafficlens.streaming import pages as sp
+from trafficlens.streaming import refresh as sr
+from trafficlens.streaming import sessions as ss
 
 
 # ---------------------------------------------------------------- events and channels
@@ -45,8 +52,6 @@ def classify_with_custom_rules(spark: SparkSession, tables: str, rules=None, def
     ``equals_any``, ``contains_any``, ``contains_all``; by default the
     built-in list, so the result equals :func:`classify_channel_table`.
     """
-    from trafficlens.functions.channels import DEFAULT_RULES, rules_from_spec
-
     parsed = DEFAULT_RULES if rules is None else rules_from_spec(rules)
     sources = read_events(spark, tables).select("source_medium").distinct()
     return sources.select("source_medium", classify_channel("source_medium", parsed, default).alias("channel_group"))
@@ -104,8 +109,6 @@ def scan_report_pages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _page_meta(spark: SparkSession, tables: str, defects: bool = False) -> DataFrame:
-    from trafficlens.session import materialize
-
     return materialize(pg.page_table(read_pages(spark, tables), defects))
 
 
@@ -338,8 +341,6 @@ def utm_source_mismatch(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _transactions(spark: SparkSession, tables: str):
-    from trafficlens.session import materialize
-
     events = read_events(spark, tables)
     sessions = materialize(ev.session_facts(events))
     tx = materialize(at.transactions_with_sessions(ev.first_purchases(events), sessions))
@@ -347,8 +348,6 @@ def _transactions(spark: SparkSession, tables: str):
 
 
 def _shared_sessions(spark: SparkSession, tables: str) -> DataFrame:
-    from trafficlens.session import materialize
-
     return materialize(ev.session_facts(read_events(spark, tables)))
 
 
@@ -415,53 +414,37 @@ def sessions_forecast(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming and incremental refreshes
 
 def _work_dir(spark: SparkSession, job: str) -> str:
-    from trafficlens.session import scratch_folder
-
     return scratch_folder(spark, job)
 
 
 def _table_file(tables: str, name: str) -> str:
-    from trafficlens.sources.tables import table_path
-
     return table_path(tables, name)
 
 
 def dashboard_streaming_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """The event-based dashboard maintained from the event stream (late events dropped)."""
-    from trafficlens.streaming import refresh as sr
-
     return sr.dashboard_streaming_refresh(spark, _table_file(tables, "traffic_events"), read_properties(spark, tables),
                                           _work_dir(spark, "dashboard-stream"))
 
 
 def streaming_hourly_revenue(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly orders and revenue per property and channel from the event stream."""
-    from trafficlens.streaming import refresh as sr
-
     return sr.streaming_hourly_revenue(spark, _table_file(tables, "traffic_events"), _work_dir(spark, "hourly-stream"))
 
 
 def streaming_session_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Inactivity-gap windows per property and client from the event stream."""
-    from trafficlens.streaming import sessions as ss
-
     return ss.streaming_session_windows(spark, _table_file(tables, "traffic_events"), _work_dir(spark, "window-stream"))
 
 
 def streaming_page_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Dashboard rows of each run and property, appended once its saved pages are decided."""
-    from trafficlens.streaming import pages as sp
-
     return sp.streaming_page_ingest(spark, _table_file(tables, "report_pages"), read_properties(spark, tables),
                                     _work_dir(spark, "page-stream"))
 
 
 def dashboard_incremental_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """The event-based dashboard built run by run over monthly ``received_at`` cutoffs."""
-    import os
-
-    from trafficlens.plans import refresh as rf
-
     events = read_events(spark, tables)
     work = _work_dir(spark, "incremental")
     target, state = os.path.join(work, "dashboard"), os.path.join(work, "state")

@@ -60,8 +60,14 @@ def dashboard_from_report(report: DataFrame, properties: DataFrame) -> DataFrame
 
 def dashboard_from_events(events: DataFrame, properties: DataFrame,
                           start_date=DEFAULT_START, end_date=None) -> DataFrame:
-    """The dashboard computed from raw events: daily report, cleanup, channel, label."""
-    return dashboard_from_report(traffic_report(events, start_date, end_date), properties)
+    """The dashboard computed from raw events: daily report, cleanup, channel, label.
+
+    Events of unconfigured properties are dropped by a semi-join with the
+    (broadcast) property list before the report is aggregated, so they never
+    reach a shuffle.
+    """
+    registered = events.join(properties.select("property_id"), "property_id", "left_semi")
+    return dashboard_from_report(traffic_report(registered, start_date, end_date), properties)
 
 
 def dashboard_page_rows(pages: DataFrame, properties: DataFrame) -> DataFrame:

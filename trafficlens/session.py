@@ -7,8 +7,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Target bytes per shuffle partition and per file split.
+PARTITION_BYTES = 256 * 1024 * 1024
+
 CLUSTER_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+    "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -17,9 +22,19 @@ CLUSTER_DEFAULTS = {
 }
 
 
+def shuffle_partitions_for(input_bytes: int, minimum: int = 8) -> int:
+    """Initial shuffle partitions for an input of ``input_bytes`` (adaptive execution coalesces them)."""
+    return max(minimum, -(-int(input_bytes) // PARTITION_BYTES))
+
+
 def build_session(master: str | None = None, app_name: str = "trafficlens",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """A session with adaptive execution on and a UTC session time zone."""
+    """A session with adaptive execution on and a UTC session time zone.
+
+    On a cluster pass ``shuffle_partitions=shuffle_partitions_for(bytes of
+    traffic_events)``: adaptive execution coalesces small partitions and
+    splits skewed ones, but never raises the initial count.
+    """
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)

@@ -46,19 +46,18 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def traffic_report(events: DataFrame, start_date=DEFAULT_START, end_date=None) -> DataFrame:
-    """Daily sessions, transactions and revenue per property, date, source / medium and campaign.
-
-    Labels are grouped exactly as recorded (null and empty are separate
-    groups). ``sessions`` counts distinct ``(user_pseudo_id, session_id)``
-    pairs, ``transactions`` distinct purchase ``transaction_id`` values and
-    ``revenue`` sums the revenue of distinct events (refunds subtract).
-
-    Plan: three pre-aggregated branches (session pairs, purchase ids,
-    de-duplicated revenue events) are unioned and summed per key. Every
-    shuffle is either on a high-cardinality key (session pair, event id)
-    or preceded by a partial aggregate, so a hot key (a crawler's direct
-    traffic) never concentrates raw events in one task.
+def report_parts(events: DataFrame, start_date=DEFAULT_START, end_date=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three mergeable parts of the daily report.
+
+    * session pairs: distinct (report key, user_pseudo_id, session_id); a
+      pair with null ids marks a key whose events carry no session;
+    * purchases: distinct (report key, transaction_id) of purchase events;
+    * revenue events: (report key, event_id, revenue) of events with
+      revenue, one row per event id.
+
+    Each part is a set, so parts computed on separate batches of events
+    can be unioned and de-duplicated again; the report is a count / sum
+    over them (:func:`report_from_parts`).
     """
     ev = events.where(event_date_filter("event_ts", start_date, end_date)).select(
         "property_id",
@@ -67,33 +66,47 @@ def traffic_report(events: DataFrame, start_date=DEFAULT_START, end_date=None) -
         "event_name", "transaction_id", "revenue", "event_id",
     )
     has_session = F.col("session_id").isNotNull()
-    sessions = (
-        ev.select(*REPORT_KEYS,
-                  F.when(has_session, F.col("user_pseudo_id")).alias("u"),
-                  F.col("session_id").alias("s"))
-        .distinct()
-        .select(*REPORT_KEYS, F.col("s").isNotNull().cast("long").alias("n_sessions"),
-                F.lit(0).cast("long").alias("n_transactions"), F.lit(None).cast("decimal(18,2)").alias("rev"))
-    )
-    transactions = (
-        ev.where((F.col("event_name") == "purchase") & F.col("transaction_id").isNotNull())
-        .select(*REPORT_KEYS, "transaction_id").distinct()
-        .select(*REPORT_KEYS, F.lit(0).cast("long").alias("n_sessions"),
-                F.lit(1).cast("long").alias("n_transactions"), F.lit(None).cast("decimal(18,2)").alias("rev"))
-    )
-    revenue = (
-        ev.where(F.col("revenue").isNotNull())
-        .select(*REPORT_KEYS, "event_id", "revenue").dropDuplicates(["event_id"])
-        .select(*REPORT_KEYS, F.lit(0).cast("long").alias("n_sessions"),
-                F.lit(0).cast("long").alias("n_transactions"), F.col("revenue").alias("rev"))
-    )
-    return (
-        sessions.unionByName(transactions).unionByName(revenue)
-        .groupBy(*REPORT_KEYS)
-        .agg(F.sum("n_sessions").alias("sessions"),
-             F.sum("n_transactions").alias("transactions"),
-             F.coalesce(F.sum("rev"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("revenue"))
+    pairs = ev.select(*REPORT_KEYS, F.when(has_session, F.col("user_pseudo_id")).alias("u"),
+                      F.col("session_id").alias("s")).distinct()
+    purchases = (ev.where((F.col("event_name") == "purchase") & F.col("transaction_id").isNotNull())
+                 .select(*REPORT_KEYS, "transaction_id").distinct())
+    revenue = (ev.where(F.col("revenue").isNotNull())
+               .select(*REPORT_KEYS, "event_id", "revenue").dropDuplicates(["event_id"]))
+    return pairs, purchases, revenue
+
+
+def report_from_parts(pairs: DataFrame, purchases: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Sessions, transactions and revenue per report key from the three parts."""
+    none = F.lit(None).cast("decimal(18,2)")
+    zero = F.lit(0).cast("long")
+    rows = (
+        pairs.select(*REPORT_KEYS, F.col("s").isNotNull().cast("long").alias("n_sessions"),
+                     zero.alias("n_transactions"), none.alias("rev"))
+        .unionByName(purchases.select(*REPORT_KEYS, zero.alias("n_sessions"), F.lit(1).cast("long").alias("n_transactions"),
+                                      none.alias("rev")))
+        .unionByName(revenue.select(*REPORT_KEYS, zero.alias("n_sessions"), zero.alias("n_transactions"),
+                                    F.col("revenue").alias("rev")))
     )
+    return rows.groupBy(*REPORT_KEYS).agg(
+        F.sum("n_sessions").alias("sessions"),
+        F.sum("n_transactions").alias("transactions"),
+        F.coalesce(F.sum("rev"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("revenue"))
+
+
+def traffic_report(events: DataFrame, start_date=DEFAULT_START, end_date=None) -> DataFrame:
+    """Daily sessions, transactions and revenue per property, date, source / medium and campaign.
+
+    Labels are grouped exactly as recorded (null and empty are separate
+    groups). ``sessions`` counts distinct ``(user_pseudo_id, session_id)``
+    pairs, ``transactions`` distinct purchase ``transaction_id`` values and
+    ``revenue`` sums the revenue of distinct events (refunds subtract).
+
+    Plan: the three parts of :func:`report_parts` are unioned and summed
+    per key. Every shuffle is either on a high-cardinality key (session
+    pair, event id) or preceded by a partial aggregate, so a hot key (a
+    crawler's direct traffic) never concentrates raw events in one task.
+    """
+    return report_from_parts(*report_parts(events, start_date, end_date))
 
 
 STEP_EVENTS = ("view_item", "add_to_cart", "begin_checkout", "purchase")

@@ -95,7 +95,7 @@ def dashboard_fetch_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dashboard_ordered_export(spark: SparkSession, tables: str, fetch_id: int | None = None) -> DataFrame:
-    """One run's dashboard numbered in the original file's order (Site, then App, arrival order)."""
+    """One run's dashboard numbered in export order (Site, then App, arrival order)."""
     pages = read_pages(spark, tables)
     run = _run_or_latest(pages, fetch_id)
     return dash.ordered_dashboard(pages, read_properties(spark, tables), -1 if run is None else run)

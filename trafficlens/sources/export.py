@@ -1,4 +1,4 @@
-"""CSV export of the dashboard, in the dialect of the original spreadsheet file.
+"""CSV export of the dashboard, in the dialect the dashboard spreadsheet reads.
 
 UTF-8 without BOM, comma separator, CRLF line ends, minimal quoting (a
 field is quoted when it holds a comma, a quote or a line break; quotes are

@@ -1,7 +1,7 @@
 """Saved report pages: parsing, copy selection, paging walk, row decoding.
 
 A report run ("fetch") saved one JSON page per request. The jobs here
-re-create what the original paging loop consumed: per run and property it
+re-create what the report fetcher's paging loop consumed: per run and property it
 walked offsets 0, L, 2L, ..., stopped before a missing or failed page and
 after the first short page, and aborted the property at the first usable
 row it could not decode.

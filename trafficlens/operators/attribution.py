@@ -4,15 +4,15 @@ The last-non-direct lookup is an as-of join ("latest qualifying session at
 or before the purchase session, within 90 days") done without emitting
 session pairs and without one window per user:
 
-1. within each (user, day) that has a transaction, a running maximum over
-   the day's sessions gives the latest same-day candidate;
-2. a daily summary (latest non-direct session per user and day, a partial
-   aggregate) is scanned per user, which holds at most one row per active
-   day, to find the latest candidate on an earlier day.
+1. within each (user, hour) that has a transaction, a running maximum over
+   the hour's sessions gives the latest candidate of the same hour;
+2. an hourly summary (latest non-direct session per user and hour, a
+   partial aggregate) is scanned per user, which holds at most one row per
+   active hour, to find the latest candidate in an earlier hour.
 
 A crawler-like client with millions of sessions therefore only ever puts
-one row per day into a per-user window, and its sessions drop out early
-unless it actually bought something.
+one row per active hour into a per-user window, and its sessions drop out
+early unless it actually bought something.
 """
 
 from __future__ import annotations
@@ -42,45 +42,45 @@ def last_non_direct_credit(tx: DataFrame, sessions: DataFrame, lookback_days: in
     nd = (sessions.where(F.col("channel_group") != "Direct")
           .select("user_pseudo_id", "session_id", "start_ts", "channel_group")
           .join(tx.select("user_pseudo_id").distinct(), "user_pseudo_id", "left_semi")
-          .withColumn("day", F.to_date("start_ts")))
+          .withColumn("bucket", F.date_trunc("hour", "start_ts")))
     cand = F.struct(F.col("start_ts"), F.col("session_id"), F.col("channel_group"))
-    txd = tx.withColumn("day", F.to_date("purchase_start_ts"))
+    txd = tx.withColumn("bucket", F.date_trunc("hour", "purchase_start_ts"))
 
-    # 1. Same-day candidates: per (user, day) with a transaction, sessions then transactions in time order.
-    tx_days = txd.select("user_pseudo_id", "day").distinct()
-    same_day_sessions = nd.join(tx_days, ["user_pseudo_id", "day"], "left_semi").select(
-        "user_pseudo_id", "day", F.col("start_ts").alias("t"), F.lit(0).alias("kind"),
+    # 1. Same-hour candidates: per (user, hour) with a transaction, sessions then transactions in time order.
+    tx_hours = txd.select("user_pseudo_id", "bucket").distinct()
+    same_hour_sessions = nd.join(tx_hours, ["user_pseudo_id", "bucket"], "left_semi").select(
+        "user_pseudo_id", "bucket", F.col("start_ts").alias("t"), F.lit(0).alias("kind"),
         cand.alias("c"), F.lit(None).cast("string").alias("transaction_id"))
-    tx_rows = txd.select("user_pseudo_id", "day", F.col("purchase_start_ts").alias("t"), F.lit(1).alias("kind"),
-                         F.lit(None).cast(same_day_sessions.schema["c"].dataType).alias("c"), "transaction_id")
-    w_day = (Window.partitionBy("user_pseudo_id", "day").orderBy("t", "kind", "c")
+    tx_rows = txd.select("user_pseudo_id", "bucket", F.col("purchase_start_ts").alias("t"), F.lit(1).alias("kind"),
+                         F.lit(None).cast(same_hour_sessions.schema["c"].dataType).alias("c"), "transaction_id")
+    w_hour = (Window.partitionBy("user_pseudo_id", "bucket").orderBy("t", "kind", "c")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same_day = (same_day_sessions.unionByName(tx_rows)
-                .withColumn("best", F.max("c").over(w_day))
-                .where(F.col("kind") == 1).select("transaction_id", F.col("best").alias("same_day")))
-
-    # 2. Earlier days: one summary row per (user, day), scanned per user. A transaction row sorts
-    #    before the summary row of its own day, so its running maximum covers earlier days only.
-    daily = nd.groupBy("user_pseudo_id", "day").agg(F.max(cand).alias("c"))
-    best_t = daily.schema["c"].dataType
-    daily_rows = daily.select("user_pseudo_id", "day", F.lit(1).alias("kind"), "c",
+    same_hour = (same_hour_sessions.unionByName(tx_rows)
+                .withColumn("best", F.max("c").over(w_hour))
+                .where(F.col("kind") == 1).select("transaction_id", F.col("best").alias("same_hour")))
+
+    # 2. Earlier hours: one summary row per (user, hour), scanned per user. A transaction row sorts
+    #    before the summary row of its own hour, so its running maximum covers earlier hours only.
+    hourly = nd.groupBy("user_pseudo_id", "bucket").agg(F.max(cand).alias("c"))
+    best_t = hourly.schema["c"].dataType
+    hourly_rows = hourly.select("user_pseudo_id", "bucket", F.lit(1).alias("kind"), "c",
                               F.lit(None).cast("string").alias("transaction_id"))
-    tx_day_rows = txd.select("user_pseudo_id", "day", F.lit(0).alias("kind"),
+    tx_hour_rows = txd.select("user_pseudo_id", "bucket", F.lit(0).alias("kind"),
                              F.lit(None).cast(best_t).alias("c"), "transaction_id")
-    w_user = (Window.partitionBy("user_pseudo_id").orderBy("day", "kind")
+    w_user = (Window.partitionBy("user_pseudo_id").orderBy("bucket", "kind")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    earlier = (daily_rows.unionByName(tx_day_rows)
+    earlier = (hourly_rows.unionByName(tx_hour_rows)
                .withColumn("best", F.max("c").over(w_user))
                .where(F.col("kind") == 0).select("transaction_id", F.col("best").alias("earlier")))
 
-    j = txd.join(same_day, "transaction_id", "left").join(earlier, "transaction_id", "left")
+    j = txd.join(same_hour, "transaction_id", "left").join(earlier, "transaction_id", "left")
     lower = F.col("purchase_start_ts") - F.expr(f"INTERVAL {lookback_days} DAYS")
 
     def in_window(c: str):
         return F.when(F.col(f"{c}.start_ts") >= lower, F.col(f"{c}.channel_group"))
 
     return j.select("transaction_id", "property_id", "month", "revenue",
-                    F.coalesce(in_window("same_day"), in_window("earlier"), F.col("purchase_channel")).alias("channel_group"))
+                    F.coalesce(in_window("same_hour"), in_window("earlier"), F.col("purchase_channel")).alias("channel_group"))
 
 
 def credit_totals(credited: DataFrame) -> DataFrame:
@@ -106,24 +106,24 @@ def neighbour_sessions(sessions: DataFrame) -> DataFrame:
     """Each session with the user's previous and next session (by start, ties by session_id).
 
     Computed without a window over a user's whole history: inside each
-    (user, day) a window gives the neighbours within the day, and a window
-    over per-day summaries (one row per active day) gives the last session
-    of the previous active day and the existence of a later one.
+    (user, hour) a window gives the neighbours within the hour, and a window
+    over per-hour summaries (one row per active hour) gives the last session
+    of the previous active hour and the existence of a later one.
     """
     key = F.struct("start_ts", "session_id", "channel_group", "converted")
     s = sessions.select("user_pseudo_id", "start_ts", "session_id", "channel_group",
-                        (F.col("purchases") > 0).alias("converted")).withColumn("day", F.to_date("start_ts"))
-    in_day = Window.partitionBy("user_pseudo_id", "day").orderBy("start_ts", "session_id")
-    s = s.withColumn("_prev", F.lag(key).over(in_day)).withColumn("_next_in_day", F.lead("session_id").over(in_day))
-    days = s.groupBy("user_pseudo_id", "day").agg(F.max(key).alias("_last"))
-    over_days = Window.partitionBy("user_pseudo_id").orderBy("day")
-    days = (days.withColumn("_prev_day_last", F.lag("_last").over(over_days))
-            .withColumn("_later_day", F.lead("day").over(over_days)).drop("_last"))
-    j = s.join(days, ["user_pseudo_id", "day"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
+                        (F.col("purchases") > 0).alias("converted")).withColumn("bucket", F.date_trunc("hour", "start_ts"))
+    in_hour = Window.partitionBy("user_pseudo_id", "bucket").orderBy("start_ts", "session_id")
+    s = s.withColumn("_prev", F.lag(key).over(in_hour)).withColumn("_next_in_hour", F.lead("session_id").over(in_hour))
+    hours = s.groupBy("user_pseudo_id", "bucket").agg(F.max(key).alias("_last"))
+    over_hours = Window.partitionBy("user_pseudo_id").orderBy("bucket")
+    hours = (hours.withColumn("_prev_hour_last", F.lag("_last").over(over_hours))
+            .withColumn("_later_hour", F.lead("bucket").over(over_hours)).drop("_last"))
+    j = s.join(hours, ["user_pseudo_id", "bucket"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_hour_last"))
     return j.select("user_pseudo_id", "session_id", "start_ts", "channel_group", "converted",
                     prev["channel_group"].alias("prev_channel"), prev["converted"].alias("prev_converted"),
-                    (F.col("_next_in_day").isNull() & F.col("_later_day").isNull()).alias("is_last"))
+                    (F.col("_next_in_hour").isNull() & F.col("_later_hour").isNull()).alias("is_last"))
 
 
 def journey_transitions(sessions: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens.llm.corpus import documents, stored, text_groups
@@ -98,39 +98,63 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = SIMILARITY_P
         100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
+def pairs_between_components(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents in different components whose sets may reach the similarity: a, b.
+
+    Shingles are ordered from rare to frequent. Two similar sets share a shingle so early in this order
+    that enough of both sets is left to reach the overlap they need; pairs that only have a widespread
+    passage in common do not. Frequent shingles of one large component are not paired with each other.
+    """
+    shingles = sets.join(placed.select("doc_id", "component").distinct(), "doc_id").select(
+        "doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    frequency = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("frequency"))
+    order = Window.partitionBy("doc_id").orderBy("frequency", "shingle")
+    early = stored(shingles.join(frequency, "shingle").withColumn("left", F.col("n") - F.row_number().over(order) + 1)
+                   .where(f"frequency > 1 and 100 * left >= {percent} * n").drop("frequency"), "early-shingles")
+    main = early.groupBy("shingle").agg(F.mode("component").alias("main"), F.min("component").alias("low"),
+                                        F.max("component").alias("high")).where("low < high").select("shingle", "main")
+    other = early.join(main, "shingle").where("component != main").select(
+        "shingle", F.col("doc_id").alias("b"), F.col("component").alias("component_b"), F.col("n").alias("n_b"),
+        F.col("left").alias("left_b"))
+    enough = F.expr(f"{100 + percent} * least(left, left_b) >= {percent} * (n + n_b)")
+    same = early["shingle"] == other["shingle"]
+    return early.join(other, same & enough & (F.col("component") != F.col("component_b"))).select(
+        F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
+
+
 def link_candidates(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of documents that share a band and are similar: node, component.
 
-    ``members`` holds band, doc_id, n_shingles. First each band compares all its documents with one of
-    them, another one in each round, which joins large groups of copies without listing their pairs.
-    When a round finds nothing more, the pairs that are left between different components of a band
-    are compared in full, so no link is lost.
+    ``members`` holds band, doc_id, n_shingles. First each document is compared with the one that most of
+    its bands name, another one in each round, which joins large groups of copies without listing their pairs.
+    When a round links few of its pairs, what may still link different components is
+    searched in full.
     """
-    labels = links = None
-    turn, last = 0, False
+    labels, links, turn, last = None, None, 0, False
     while True:
         placed = members.withColumn("component", F.col("doc_id")) if labels is None else members.join(
             labels, F.col("doc_id") == F.col("node"), "left").select(
             *members.columns, F.coalesce("component", "doc_id").alias("component"))
         hub = F.struct("doc_id", "n_shingles", "component")
-        bands = placed.groupBy("band").agg(F.min_by(hub, F.xxhash64("doc_id", F.lit(turn))).alias("hub"),
-                                           F.min("component").alias("low"), F.max("component").alias("high"))
-        open_bands = bands.where("low < high")
+        rank = F.xxhash64("doc_id", F.lit(turn))
+        open_bands = placed.groupBy("band").agg(F.min_by(hub, rank).alias("hub"), F.min("component").alias("low"),
+                                                F.max("component").alias("high")).where("low < high")
         if last:
-            other = placed.join(open_bands.select("band"), "band", "left_semi").select("band", hub.alias("hub"))
-            pairs = placed.join(other, "band").where("component < hub.component")
+            pairs = pairs_between_components(placed.join(open_bands, "band", "left_semi"), sets, percent)
         else:
-            pairs = placed.join(open_bands, "band").where("component != hub.component")
-        pairs = pairs.where(f"100 * least(n_shingles, hub.n_shingles) >= {percent} * greatest(n_shingles, hub.n_shingles)")
-        pairs = pairs.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
+            near = f"100 * least(n_shingles, hub.n_shingles) >= {percent} * greatest(n_shingles, hub.n_shingles)"
+            pairs = placed.join(open_bands, "band").where("component != hub.component").where(near).groupBy(
+                "doc_id").agg(F.mode("hub.doc_id").alias("hub"))
+            pairs = pairs.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
+        pairs = stored(pairs, "candidate-pairs")
         found = stored(similar_pairs(pairs, sets, percent), "similar-pairs")
-        none = found.isEmpty()
-        if not none:
+        n_found = found.count()
+        if n_found:
             links = found if links is None else links.unionAll(found)
             labels = connected_components(links)
         if last:
             return labels if labels is not None else connected_components(found)
-        turn, last = turn + 1, none
+        turn, last = turn + 1, 40 * n_found <= pairs.count()
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:

@@ -6,9 +6,9 @@ import numpy as np
 
 SHINGLE_WORDS = 5
 
-_VALUES = np.random.default_rng(20240501).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
+BYTE_VALUES = np.random.default_rng(20240501).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_PLACES = _VALUES[:SHINGLE_WORDS]
+_PLACES = BYTE_VALUES[:SHINGLE_WORDS]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -35,7 +35,7 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.uint64), counts
     place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
     powers = np.cumprod(np.full(int(place.max()) + 1, _STEP))
-    values = np.where(blank, np.uint64(0), _VALUES[data])[starts[0]:] * powers[place]
+    values = np.where(blank, np.uint64(0), BYTE_VALUES[data])[starts[0]:] * powers[place]
     return mix(np.add.reduceat(values, starts - starts[0])), counts
 
 

@@ -60,12 +60,13 @@ def test_empty_export_has_header(spark, scratch_dir):
     assert b"".join(read_parts(path)) == python_csv([])
 
 
-def test_folder_export_starts_with_header(spark, scratch_dir):
+def test_every_part_of_a_folder_export_has_a_header(spark, scratch_dir):
     path = os.path.join(scratch_dir, "parts")
     write_dashboard_csv(spark.createDataFrame(ROWS * 50, SCHEMA).repartition(4), path)
-    data = b"".join(read_parts(path))
-    assert data.startswith(python_csv([]))
-    assert sorted(data.split(b"\r\n")[1:-1]) == sorted(python_csv(ROWS * 50).split(b"\r\n")[1:-1])
+    parts = [p for p in read_parts(path) if p]
+    assert len(parts) == 5 and all(p.startswith(python_csv([])) for p in parts)
+    rows = [line for p in parts for line in p[len(python_csv([])):].split(b"\r\n")[:-1]]
+    assert sorted(rows) == sorted(python_csv(ROWS * 50).split(b"\r\n")[1:-1])
 
 
 def test_incomplete_run_is_not_published(spark, scratch_dir):
@@ -87,12 +88,13 @@ def test_incomplete_run_is_not_published(spark, scratch_dir):
 
 def test_ordered_export_file(spark, scratch_dir, tables_small):
     path = os.path.join(scratch_dir, "ordered.csv")
-    refresh.export_ordered_dashboard(spark, tables_small, path)
+    refresh.export_ordered_dashboard(spark, tables_small, path, require_complete=False)
     lines = open(path, "rb").read().split(b"\r\n")
     from trafficlens.plans import jobs
 
     expected = [r for r in jobs.dashboard_ordered_export(spark, tables_small).orderBy("line_number").collect()]
-    assert len([x for x in lines if x]) == len(expected) + 1
+    columns = [c for c in DASHBOARD_COLUMNS]
+    assert b"\r\n".join(lines) == python_csv([tuple(None if r[c] is None else str(r[c]) for c in columns) for r in expected])
     sites = [r.point_of_sale for r in expected]
     assert sites == sorted(sites, key=lambda s: 0 if s == "Site" else 1)
     assert [r.line_number for r in expected] == list(range(1, len(expected) + 1))

@@ -8,8 +8,8 @@ file when there are no rows), previous export replaced.
 Lines are encoded with built-in string functions and written with the text
 writer: Spark's CSV writer would turn a line break inside a quoted field
 into CRLF. The header is a one-row DataFrame placed in front with a union,
-so it lands in the first part file (``part-00000``) and, in single-file
-mode, on the first line.
+so it lands on the first line of a single file, and in a part of its own
+otherwise, where every other part starts with a header too.
 """
 
 from __future__ import annotations
@@ -46,15 +46,21 @@ def write_dashboard_csv(df: DataFrame, path: str, localized: bool = True, single
     """Write dashboard rows as CSV at ``path``, replacing the previous export.
 
     By default ``path`` becomes a folder of part files written in parallel,
-    the header in the first part. With ``single_file`` the rows (ordered by
+    the header in each part. With ``single_file`` the rows (ordered by
     ``order_by`` when given) go through one final task into one file named
     ``path``; meant for exports that a spreadsheet opens, not for bulk data.
     """
     columns = columns or DASHBOARD_COLUMNS
     headers = [LOCALIZED_HEADERS.get(c, c) if localized else c for c in columns]
-    body = df.orderBy(order_by) if (single_file and order_by) else df
-    lines = _header(df, headers).unionAll(csv_lines(body, columns))
+    body = csv_lines(df.orderBy(order_by) if (single_file and order_by) else df, columns)
+    header = _header(df, headers)
+    lines = header.unionAll(body)
     if not single_file:
+        # The first row of each partition brings the header along, so every part file can be read alone.
+        first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+        titled = body.withColumn("first", first).select(F.explode(F.when(
+            F.col("first"), F.array(F.lit(header.first()[0]), "value")).otherwise(F.array("value"))).alias("value"))
+        lines = header.unionAll(titled)
         lines.write.mode("overwrite").option("lineSep", LINE_SEP).text(path)
         return
     spark = df.sparkSession

@@ -31,7 +31,7 @@ REPORT_ROW_TYPE = (
     "metric_values: array<struct<value: string>>>>"
 )
 # row_count is read as text so that an unexpected type never marks the whole page corrupt.
-PAYLOAD_SCHEMA = f"row_count string, error string, rows {REPORT_ROW_TYPE}, _corrupt_payload string"
+PAYLOAD_SCHEMA = f"array<struct<row_count: string, error: string, rows: {REPORT_ROW_TYPE}>>"
 
 ROW_COLUMNS = ["fetch_id", "property_id", "page_offset", "position", "n_dims", "raw_date",
                "source_medium", "campaign", "sessions", "transactions", "revenue"]
@@ -39,13 +39,13 @@ ROW_COLUMNS = ["fetch_id", "property_id", "page_offset", "position", "n_dims", "
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``row_count``, ``error``, ``failed``, ``failure_reason``, ``rows`` and ``n_rows``."""
-    j = F.from_json("payload", PAYLOAD_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_payload"})
-    parsed = pages.withColumn("_j", j)
+    # Read as the only element of an array: text after the object then makes the payload malformed.
+    found = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), PAYLOAD_SCHEMA)
+    parsed = pages.withColumn("_j", F.when(F.size(found) == 1, F.get(found, F.lit(0))))
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null_payload"))
         .when(F.trim(F.col("payload")) == "", F.lit("empty_payload"))
-        .when(F.col("_j").isNull() | F.col("_j._corrupt_payload").isNotNull(), F.lit("malformed_payload"))
+        .when(F.col("_j").isNull(), F.lit("malformed_payload"))
         .when(F.col("_j.error").isNotNull(), F.concat(F.lit("error: "), F.col("_j.error")))
     )
     failed = reason.isNotNull()

@@ -36,29 +36,13 @@ def read_properties(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved report pages with a ``copy_id`` that tells identical saved copies apart.
+    """Saved report pages with ``copy_file`` and ``copy_row``, which tell identical saved copies apart.
 
-    ``copy_id`` is the physical position of the row (file path, row index),
-    which is stable when a task is recomputed, so one copy of each page can
+    They are the physical position of the row, which is stable when a task is recomputed, so one copy of each page can
     be chosen without shuffling the payloads.
     """
     df = read_table(spark, folder, PAGES)
-    pages = df.select(
+    return df.select(
         "fetch_id", "property_id", "page_offset", "page_limit", "fetched_at", "payload",
         df["_metadata.file_path"].alias("copy_file"), df["_metadata.row_index"].alias("copy_row"),
     )
-    return spread_small_scan(pages, ["fetch_id", "property_id", "page_offset"])
-
-
-def spread_small_scan(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-spread a scan that has fewer splits than the cluster has cores.
-
-    Saved pages are few, very large rows whose JSON parsing dominates the
-    cost; when the table arrives as fewer splits than cores (one small
-    file), the parse would run in a handful of tasks. A large table has
-    far more splits than cores and is left as it is, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)

@@ -1,73 +1,73 @@
-"""Gap-based activity windows from the event stream with Structured Streaming session windows.
+"""Gap-based activity windows from the event stream, whatever order its files arrive in.
 
-Events (late ones dropped, re-deliveries dropped within the watermark) are
-grouped per (property, client) into ``session_window``s whose gap is 30
-minutes plus one microsecond, so a new window starts only when the gap
-*exceeds* 30 minutes. The watermark trails the largest event time by the
-lateness limit plus a day of clock-skew allowance, so no event that passes
-the lateness rule is dropped by the watermark; windows are appended to the
-result once the watermark has passed them and their state is then freed.
-
-When a bounded replay ends, windows whose end the watermark has not yet
-passed are still held in state. :func:`flush_open_windows` completes such
-a replay: it recomputes, in batch, only the clients active near the end of
-the input and adds their windows that the stream has not emitted.
+Each micro-batch adds what it alone knows: the windows its new events form per client. These pieces
+are the state. Reading the result merges pieces that lie within the gap of each other, so an event that
+arrives between two windows joins them and no watermark has to give up on late files. Ids of seen events
+are kept by day to drop re-deliveries. Both tables are partitioned by batch, and a batch that runs
+again after a failure replaces its own rows.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens.operators.sessionize import activity_windows
-from trafficlens.streaming.common import (LATENESS_HOURS, as_event_time, as_wall_clock, not_late, path_exists,
-                                          read_stream, run_available)
+from trafficlens.streaming.common import not_late, path_exists, read_stream, run_available
 
-GAP = "30 minutes 1 microsecond"
-SKEW_ALLOWANCE_HOURS = 24
-KEYS = ["property_id", "user_pseudo_id", "window_start"]
+GAP_SECONDS = 1800
 COLUMNS = ["property_id", "user_pseudo_id", "window_start", "window_end", "events", "page_views"]
+PIECES = ("property_id string, user_pseudo_id string, window_start timestamp_ntz, window_end timestamp_ntz, "
+          "events bigint, page_views bigint, batch bigint")
+SEEN = "event_id bigint, batch bigint, day string"
 
 
-def window_stream(events: DataFrame, watermark_hours: int = LATENESS_HOURS + SKEW_ALLOWANCE_HOURS) -> DataFrame:
-    """The streaming aggregation: one row per closed activity window."""
-    ev = events.where(not_late()).withColumn("t", as_event_time("event_ts"))
-    ev = ev.withWatermark("t", f"{watermark_hours} hours").dropDuplicatesWithinWatermark(["event_id"])
-    agg = ev.groupBy("property_id", "user_pseudo_id", F.session_window("t", GAP).alias("w")).agg(
-        F.min("event_ts").alias("window_start"), F.max("event_ts").alias("window_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("event_name") == "page_view", 1)).alias("page_views"))
-    return agg.select(*COLUMNS)
+class WindowPieces:
+    """``foreachBatch`` sink: appends the windows of a batch's new events to the state in ``work_dir``."""
 
+    def __init__(self, work_dir: str):
+        self.seen, self.pieces = os.path.join(work_dir, "seen"), os.path.join(work_dir, "pieces")
 
-def flush_open_windows(events: DataFrame, emitted: DataFrame, horizon_hours: int) -> DataFrame:
-    """Windows of clients active within ``horizon_hours`` of the input's end that the stream has not emitted."""
-    clean = events.where(not_late()).dropDuplicates(["event_id"])
-    end = clean.agg(F.max("event_ts").alias("_end")).withColumn("_one", F.lit(1))
-    recent = (clean.withColumn("_one", F.lit(1)).join(F.broadcast(end), "_one")
-              .where(F.col("event_ts") >= F.col("_end") - F.expr(f"INTERVAL {horizon_hours} HOURS"))
-              .select("property_id", "user_pseudo_id").distinct())
-    tail = clean.join(recent, ["property_id", "user_pseudo_id"], "left_semi")
-    windows = activity_windows(tail)
-    return windows.join(emitted.select(*KEYS), KEYS, "left_anti").select(*COLUMNS)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(["event_id"]).withColumn("day", F.date_format("event_ts", "yyyy-MM-dd"))
+        if path_exists(spark, self.seen):
+            days = [r[0] for r in fresh.select("day").distinct().collect()]  # the days of one micro-batch
+            seen = spark.read.schema(SEEN).parquet(self.seen).where(F.col("day").isin(days) & (F.col("batch") != batch_id))
+            fresh = fresh.join(seen.select("event_id"), "event_id", "left_anti")
+        fresh = fresh.withColumn("batch", F.lit(batch_id).cast("long")).persist()
+        try:
+            for rows, path, parts in ((activity_windows(fresh, GAP_SECONDS).withColumn("batch", F.lit(batch_id).cast("long")),
+                                       self.pieces, ["batch"]),
+                                      (fresh.select("event_id", "batch", "day"), self.seen, ["batch", "day"])):
+                (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+        finally:
+            fresh.unpersist()
 
 
-def streaming_session_windows(spark: SparkSession, events_path: str, work_dir: str,
-                              max_files_per_trigger: int = 1, flush: bool = True) -> DataFrame:
-    """Run the window stream over everything available; with ``flush`` also close the open windows."""
-    out = os.path.join(work_dir, "result")
-    stream = window_stream(read_stream(spark, events_path, max_files_per_trigger))
-    run_available(stream.writeStream.outputMode("append").format("parquet").option("path", out),
-                  os.path.join(work_dir, "checkpoint"))
-    schema = ("property_id string, user_pseudo_id string, window_start timestamp_ntz, "
-              "window_end timestamp_ntz, events bigint, page_views bigint")
-    emitted = spark.read.schema(schema).parquet(out) if path_exists(spark, out) else spark.createDataFrame([], schema)
-    if not flush:
-        return emitted
-    horizon = LATENESS_HOURS + SKEW_ALLOWANCE_HOURS + 24
-    return emitted.unionByName(flush_open_windows(spark.read.parquet(events_path), emitted, horizon))
+def merge_windows(pieces: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Windows of all events from the windows of parts of them: pieces within the gap of each other are one."""
+    client = ["property_id", "user_pseudo_id"]
+    order = Window.partitionBy(*client).orderBy("window_start", "window_end")
+    reached = F.max("window_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.timestamp_diff("MICROSECOND", F.col("reached"), F.col("window_start"))
+    starts = F.coalesce(gap > gap_seconds * 1_000_000, F.lit(True)).cast("long")
+    numbered = pieces.withColumn("reached", reached).withColumn("starts", starts).withColumn("window_no", F.sum("starts").over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*client, "window_no").agg(
+        F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end"),
+        F.sum("events").alias("events"), F.sum("page_views").alias("page_views")).select(*COLUMNS)
 
 
-__all__ = ["window_stream", "flush_open_windows", "streaming_session_windows", "as_wall_clock"]
+def streaming_session_windows(spark: SparkSession, events_path: str, work_dir: str,
+                              max_files_per_trigger: int = 1) -> DataFrame:
+    """Process all events that are available now and return the windows of everything seen so far."""
+    stream = read_stream(spark, events_path, max_files_per_trigger).where(not_late()).select(
+        "event_id", "event_ts", "property_id", "user_pseudo_id", "event_name")
+    sink = WindowPieces(work_dir)
+    run_available(stream.writeStream.foreachBatch(sink), os.path.join(work_dir, "checkpoint"))
+    if not path_exists(spark, sink.pieces):
+        return spark.createDataFrame([], PIECES).select(*COLUMNS)
+    return merge_windows(spark.read.schema(PIECES).parquet(sink.pieces))

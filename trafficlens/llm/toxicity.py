@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trafficlens.llm.corpus import documents, text_groups
 from trafficlens.llm.hashing import word_hashes
 
-SAMPLE_DOCUMENTS = 4000  # labelled documents used for training, at most
+SAMPLE_DOCUMENTS = 3000  # labelled documents used for training, at most
 HELD_OUT_FOLDS = 5
 WINDOW_WORDS, WINDOW_STEP = 32, 16
 STATE, WORD_SIZE, PAIR_SIZE, PAIR_BUCKETS = 8, 2, 4, 2048
@@ -165,7 +165,7 @@ def train(texts: list[str | None], labels: np.ndarray, passes: int = PASSES) ->
     A word's own vector says how much more often toxic documents have it than others, and how frequent it is.
     """
     w = Windows(texts)
-    seen = np.unique(np.stack([np.tile(w.owner, WINDOW_WORDS), w.numbers.ravel()]), axis=1)
+    seen = np.stack(np.divmod(np.unique(w.owner * (len(w.words) + 1) + w.numbers), len(w.words) + 1))
     seen = seen[:, seen[1] > 0]
     often = np.bincount(seen[1], minlength=len(w.words) + 1)[1:]
     toxic = np.bincount(seen[1], weights=labels[seen[0]], minlength=len(w.words) + 1)[1:]

@@ -28,6 +28,13 @@ def channel_daily_totals(dash: DataFrame) -> DataFrame:
         F.sum("revenue").cast(MONEY).alias("revenue"))
 
 
+def campaign_daily_totals(dash: DataFrame) -> DataFrame:
+    """Sessions, transactions and revenue per point of sale, campaign and day."""
+    return dash.groupBy("point_of_sale", "campaign", "report_date").agg(
+        F.sum("sessions").alias("sessions"), F.sum("transactions").alias("transactions"),
+        F.sum("revenue").cast(MONEY).alias("revenue"))
+
+
 def channel_monthly_totals(dash: DataFrame) -> DataFrame:
     """Monthly sums per point of sale and channel, with the conversion rate."""
     m = dash.withColumn("month", F.substring("report_date", 1, 7)).groupBy(

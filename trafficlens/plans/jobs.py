@@ -163,6 +163,11 @@ def channel_daily_totals(spark: SparkSession, tables: str) -> DataFrame:
     return _channel_daily(spark, tables)
 
 
+def campaign_daily_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily sessions, transactions and revenue per point of sale and campaign."""
+    return ru.campaign_daily_totals(_event_dashboard(spark, tables))
+
+
 def channel_monthly_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly sums and conversion rate per point of sale and channel."""
     return ru.channel_monthly_totals(_event_dashboard(spark, tables))

@@ -2,12 +2,15 @@
 
 Every string of the given length belongs to an anchor: of the 32-byte windows in it, the one with
 the smallest hash. Neighbouring strings mostly share their anchor, and together they form a segment.
-Equal strings have equal anchors wherever they occur, so they can be found in two exact steps:
+Equal strings have equal anchors wherever they occur, so they can be found in exact steps:
 
 1. Segments that occur twice as a whole are repeated throughout. This settles copies and the inside
    of shared passages with one row for some two hundred strings.
-2. Where different segments have the same anchor, at the edges of shared passages, one specimen of
-   each distinct segment lists its strings, and equal ones are counted.
+2. Where different segments have the same anchor, one specimen of each is cut into blocks of strings,
+   laid out from the anchor. All strings of a block share a core. A core that occurs once rules out
+   the whole block, and a block that occurs twice is repeated throughout.
+3. Only where different blocks have the same core, at the edges of shared passages, are single strings
+   listed and counted.
 
 Keys are hashes of texts, never positions in a group, so a passage that a third of all documents
 share is counted in partial sums like any other.
@@ -28,6 +31,7 @@ from trafficlens.llm.hashing import BYTE_VALUES, mix
 PASSAGE_BYTES = 400
 ANCHOR_BYTES = 32
 PIECE_BYTES = 1 << 18
+BLOCK_STRINGS = 32
 
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.r_[np.uint64(1), np.full(PIECE_BYTES, _BASE, np.uint64)])
@@ -87,7 +91,7 @@ def _long(values) -> pa.Array:
 
 
 def document_segments(docs: DataFrame, length: int) -> DataFrame:
-    """All segments of all texts: key, first, n, segment, anchor."""
+    """All segments of all texts: place (doc_id, mark, first, n), group (anchor) and part (hash of the segment)."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, texts in text_groups(batches):
@@ -97,28 +101,77 @@ def document_segments(docs: DataFrame, length: int) -> DataFrame:
                 [pa.array([keys[i]["doc_id"] for i in owner], pa.int64()), pa.array([keys[i]["mark"] for i in owner], pa.int64()),
                  *(_long(np.concatenate([f[c] for f in found])) for c in range(4))], names)
 
-    names = ["doc_id", "mark", "first", "n", "segment", "anchor"]
-    return docs.mapInArrow(split, ", ".join(f"{n} long" for n in names)).select(
-        F.struct("doc_id", "mark").alias("key"), *names[2:])
+    names = ["doc_id", "mark", "first", "n", "part", "group"]
+    return docs.select("key", "text").mapInArrow(split, ", ".join(f"{n} long" for n in names)).select(
+        F.struct(*names[:4]).alias("place"), "group", "part")
 
 
-def list_strings(specimens: DataFrame, length: int) -> DataFrame:
-    """segment, at, string (hash): every string of the segments that ``specimens`` (text, parts) names."""
+def split_blocks(data: np.ndarray, n: int, length: int, step: int) -> tuple[np.ndarray, ...]:
+    """Blocks of at most ``step`` of the ``n`` strings in a part of a segment: at, n, hash of the core, hash.
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts, texts in text_groups(batches):
-            segments, places, hashes = [], [], []
-            for listed, text in zip(parts, texts):
+    Blocks are counted from the anchor, so the same string is in the same block wherever it occurs.
+    """
+    text = _Piece(data)
+    windows = np.arange(length - ANCHOR_BYTES + 1)
+    anchor = int(np.argmin(text.hashes(windows, windows + ANCHOR_BYTES) >> np.uint64(18)))
+    block = (anchor - np.arange(n)) // step
+    at = np.flatnonzero(np.diff(block, prepend=-1))
+    size, last = np.diff(at, append=n), anchor - block[at] * step
+    return (at, size, text.hashes(last, last - step + 1 + length).view(np.int64),
+            text.hashes(at, at + size - 1 + length).view(np.int64))
+
+
+def document_blocks(specimens: DataFrame, length: int, step: int) -> DataFrame:
+    """Blocks of the ``parts`` (first, n, part) of texts: owner (part it belongs to), at, place, group (core), part."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, texts in text_groups(batches):
+            rows = []
+            for key, text in zip(keys, texts):
                 data = _bytes(text)
-                for part in listed:
-                    at = np.arange(part["n"])
-                    segments.append(np.full(len(at), part["segment"]))
-                    places.append(at)
-                    hashes.append(_Piece(data[part["first"]:part["first"] + part["n"] + length - 1]).hashes(at, at + length))
-            yield pa.RecordBatch.from_arrays([_long(np.concatenate(c)) for c in (segments, places, hashes)],
-                                             ["segment", "at", "string"])
+                for part in key["parts"]:
+                    first, n = part["first"], part["n"]
+                    at, size, core, block = split_blocks(data[first:first + n + length - 1], n, length, step)
+                    own = (part["part"], key["mark"], key["doc_id"] or 0, key["doc_id"] is None)
+                    rows.append((*(np.full(len(at), x) for x in own), at, first + at, size, core, block))
+            columns = [np.concatenate(c) for c in zip(*rows)]
+            yield pa.RecordBatch.from_arrays(
+                [*map(_long, columns[:2]), pa.array(columns[2], pa.int64(), mask=columns[3]), *map(_long, columns[4:])], names)
 
-    return specimens.select("parts", "text").mapInArrow(strings, "segment long, at long, string long")
+    names = ["owner", "mark", "doc_id", "at", "first", "n", "group", "part"]
+    return specimens.select(F.struct("key.doc_id", "key.mark", "parts").alias("key"), "text").mapInArrow(
+        split, ", ".join(f"{n} long" for n in names)).select(
+        "owner", "at", F.struct("doc_id", "mark", "first", "n").alias("place"), "group", "part")
+
+
+def with_parts(keyed: DataFrame, parts: DataFrame, how: str) -> DataFrame:
+    """Texts with the ``parts`` listed for them."""
+    own = parts.select(F.col("key.mark").alias("mark"), F.col("key.doc_id").alias("owner"), "parts")
+    same = (keyed["key.mark"] == own["mark"]) & keyed["key.doc_id"].eqNullSafe(own["owner"])
+    return keyed.join(own, same, how).select("key", "text", "parts")
+
+
+def repeated_runs(keyed: DataFrame, parts: DataFrame, length: int, steps: tuple[int, ...]) -> DataFrame:
+    """Which strings of each distinct part occur again: part, runs (at, n).
+
+    Parts that occur once, in a group with others, are cut into blocks of ``steps[0]`` strings and
+    these are judged in the same way.
+    """
+    if not steps:
+        return parts.groupBy("part").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select(
+            "part", F.expr("array(struct(0L as at, 1L as n)) as runs"))
+    distinct = stored(parts.groupBy("group", "part").agg(
+        F.count(F.lit(1)).alias("times"), F.min("place").alias("place")), "distinct-parts")
+    unsettled = distinct.groupBy("group").agg(F.count(F.lit(1)).alias("kinds"), F.min("times").alias("least")).where(
+        "kinds > 1 and least = 1").select("group")
+    specimens = distinct.join(unsettled, "group", "left_semi").groupBy(
+        F.struct("place.doc_id", "place.mark").alias("key")).agg(
+        F.collect_list(F.struct("place.first", "place.n", "part")).alias("parts"))
+    blocks = stored(document_blocks(with_parts(keyed, specimens, "inner"), length, steps[0]), "blocks")
+    inner = blocks.join(repeated_runs(keyed, blocks, length, steps[1:]), "part").groupBy(F.col("owner").alias("part")).agg(
+        F.flatten(F.collect_list(F.expr("transform(runs, r -> struct(r.at + at as at, r.n as n))"))).alias("runs"))
+    return distinct.where("times > 1").select("part", F.expr("array(struct(0L as at, place.n as n)) as runs")).unionByName(
+        distinct.where("times = 1").select("part").join(inner, "part"))
 
 
 def cut_repeats(found: DataFrame, length: int) -> DataFrame:
@@ -129,11 +182,10 @@ def cut_repeats(found: DataFrame, length: int) -> DataFrame:
             rows = []
             for key, text in zip(keys, texts):
                 data = _bytes(text)
+                runs = np.array([(p["first"] + r["at"], r["n"]) for p in key["parts"] or [] for r in p["runs"]], np.int64).reshape(-1, 2)
                 change = np.zeros(len(data) + 1, np.int64)
-                for part in key["parts"] or []:
-                    at = np.arange(part["n"]) if part["places"] is None else np.array(part["places"])
-                    np.add.at(change, part["first"] + at, 1)
-                    np.add.at(change, part["first"] + at + length, -1)
+                np.add.at(change, runs[:, 0], 1)
+                np.add.at(change, runs.sum(1) - 1 + length, -1)
                 gone = np.cumsum(change)[:-1] > 0
                 rows.append((key["doc_id"], len(data), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()),
                              data[~gone].tobytes()))
@@ -155,28 +207,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
     """
     keyed = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark")).alias("key"), "text")
     segments = stored(document_segments(keyed, length), "segments")
-    place = F.struct("key.doc_id", "key.mark", "first", "n")
-    distinct = segments.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("place"))
-    distinct = stored(distinct, "distinct-segments")
-    unsettled = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("times").alias("least")).where(
-        "kinds > 1 and least = 1").select("anchor")
-    specimens = distinct.join(unsettled, "anchor", "left_semi").groupBy(
-        F.struct("place.doc_id", "place.mark").alias("key")).agg(
-        F.collect_list(F.struct("place.first", "place.n", "segment")).alias("parts"))
-
-    def with_text(parts: DataFrame, how: str) -> DataFrame:
-        own = parts.select(F.col("key.mark").alias("mark"), F.col("key.doc_id").alias("owner"), "parts")
-        same = (keyed["key.mark"] == own["mark"]) & keyed["key.doc_id"].eqNullSafe(own["owner"])
-        return keyed.join(own, same, how).select("key", "text", "parts")
-
-    strings = stored(list_strings(with_text(specimens, "inner"), length), "strings")
-    again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("string")
-    partly = strings.join(again, "string", "left_semi").groupBy("segment").agg(F.collect_set("at").alias("places"))
-    repeated = distinct.where("times > 1").select("segment", F.lit(None).cast("array<long>").alias("places")).unionByName(
-        distinct.where("times = 1").select("segment").join(partly, "segment"))
-    parts = segments.join(repeated, "segment").groupBy("key").agg(
-        F.collect_list(F.struct("first", "n", "places")).alias("parts"))
-    return cut_repeats(with_text(parts, "left"), length)
+    repeated = repeated_runs(keyed, segments, length, (BLOCK_STRINGS, 1))
+    parts = segments.join(repeated, "part").groupBy(F.struct("place.doc_id", "place.mark").alias("key")).agg(
+        F.collect_list(F.struct("place.first", "runs")).alias("parts"))
+    return cut_repeats(with_parts(keyed, parts, "left"), length)
 
 
 def repeated_passage_removal(spark: SparkSession, tables: str) -> DataFrame:

@@ -126,20 +126,20 @@ def document_blocks(specimens: DataFrame, length: int, step: int) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, texts in text_groups(batches):
-            rows = []
+            owners, found = [], []
             for key, text in zip(keys, texts):
                 data = _bytes(text)
-                for part in key["parts"]:
-                    first, n = part["first"], part["n"]
-                    at, size, core, block = split_blocks(data[first:first + n + length - 1], n, length, step)
-                    own = (part["part"], key["mark"], key["doc_id"] or 0, key["doc_id"] is None)
-                    rows.append((*(np.full(len(at), x) for x in own), at, first + at, size, core, block))
-            columns = [np.concatenate(c) for c in zip(*rows)]
+                for first, n, part in zip(key["first"], key["n"], key["part"]):
+                    owners.append((part, key["mark"], key["doc_id"], first))
+                    found.append(split_blocks(data[first:first + n + length - 1], n, length, step))
+            each = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+            owner, mark, doc_id, first = (pa.array(c, pa.int64()).take(pa.array(each)) for c in zip(*owners))
+            at, size, core, block = (np.concatenate(c) for c in zip(*found))
             yield pa.RecordBatch.from_arrays(
-                [*map(_long, columns[:2]), pa.array(columns[2], pa.int64(), mask=columns[3]), *map(_long, columns[4:])], names)
+                [owner, mark, doc_id, _long(at), _long(first.to_numpy() + at), *map(_long, (size, core, block))], names)
 
     names = ["owner", "mark", "doc_id", "at", "first", "n", "group", "part"]
-    return specimens.select(F.struct("key.doc_id", "key.mark", "parts").alias("key"), "text").mapInArrow(
+    return specimens.selectExpr("struct(key.doc_id, key.mark, parts.first as first, parts.n as n, parts.part as part) as key", "text").mapInArrow(
         split, ", ".join(f"{n} long" for n in names)).select(
         "owner", "at", F.struct("doc_id", "mark", "first", "n").alias("place"), "group", "part")
 
@@ -175,17 +175,17 @@ def repeated_runs(keyed: DataFrame, parts: DataFrame, length: int, steps: tuple[
 
 
 def cut_repeats(found: DataFrame, length: int) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans, kept: the bytes left without the repeated strings in ``parts``."""
+    """doc_id, n_bytes, n_removed, n_spans, kept: the bytes left without the repeated strings in ``parts`` (first, n)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, texts in text_groups(batches):
             rows = []
             for key, text in zip(keys, texts):
                 data = _bytes(text)
-                runs = np.array([(p["first"] + r["at"], r["n"]) for p in key["parts"] or [] for r in p["runs"]], np.int64).reshape(-1, 2)
+                first, n = (np.array(key[c] or [], np.int64) for c in ("first", "n"))
                 change = np.zeros(len(data) + 1, np.int64)
-                np.add.at(change, runs[:, 0], 1)
-                np.add.at(change, runs.sum(1) - 1 + length, -1)
+                np.add.at(change, first, 1)
+                np.add.at(change, first + n - 1 + length, -1)
                 gone = np.cumsum(change)[:-1] > 0
                 rows.append((key["doc_id"], len(data), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()),
                              data[~gone].tobytes()))
@@ -193,7 +193,7 @@ def cut_repeats(found: DataFrame, length: int) -> DataFrame:
 
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
     kinds = [*[pa.int64()] * 4, pa.binary()]
-    return found.select(F.struct("key.doc_id", "parts").alias("key"), "text").mapInArrow(
+    return found.selectExpr("struct(key.doc_id, parts.first as first, parts.n as n) as key", "text").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
@@ -209,7 +209,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
     segments = stored(document_segments(keyed, length), "segments")
     repeated = repeated_runs(keyed, segments, length, (BLOCK_STRINGS, 1))
     parts = segments.join(repeated, "part").groupBy(F.struct("place.doc_id", "place.mark").alias("key")).agg(
-        F.collect_list(F.struct("place.first", "runs")).alias("parts"))
+        F.flatten(F.collect_list(F.expr("transform(runs, r -> struct(place.first + r.at as first, r.n as n))"))).alias("parts"))
     return cut_repeats(with_parts(keyed, parts, "left"), length)
 
 

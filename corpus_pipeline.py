@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm import near_duplicates, packing, repeated_passages, similar_lines, toxicity
@@ -39,22 +39,20 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts may split a character; its remaining bytes go with the passage."""
-    cut = repeated_passages.remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_bytes")
-    left = cut.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("cut_id"), "n_removed", "kept")
-    joined = docs.join(left, F.col("doc_id").eqNullSafe(F.col("cut_id")))
+    cut = repeated_passages.cut_documents(docs).where("n_removed = 0 or n_removed < n_bytes")
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
         F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
-    return with_text(docs, joined, text)
+    return with_text(docs, cut, text, "row")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack_documents(docs, os.path.join(tokenizer_folder(None), packing.VOCABULARY))
 
 
-def with_text(docs: DataFrame, cut: DataFrame, text) -> DataFrame:
-    """The columns of ``docs`` with another text; n_chars follows it."""
+def with_text(docs: DataFrame, cut: DataFrame, text: Column, row: str | None = None) -> DataFrame:
+    """The columns of ``docs``, found in ``cut`` or its column ``row``, with another text; n_chars follows it."""
     changed = {"text": text, "n_chars": F.char_length(text).cast("long")}
-    return cut.select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))
+    return cut.select(*(changed.get(c, F.col(row)[c] if row else F.col(c)).alias(c) for c in docs.columns))
 
 
 STAGES = [

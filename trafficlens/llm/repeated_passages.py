@@ -32,6 +32,7 @@ PASSAGE_BYTES = 400
 ANCHOR_BYTES = 32
 PIECE_BYTES = 1 << 18
 BLOCK_STRINGS = 32
+ROWS_AT_ONCE = 1000
 
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.r_[np.uint64(1), np.full(PIECE_BYTES, _BASE, np.uint64)])
@@ -145,10 +146,13 @@ def document_blocks(specimens: DataFrame, length: int, step: int) -> DataFrame:
 
 
 def with_parts(keyed: DataFrame, parts: DataFrame, how: str) -> DataFrame:
-    """Texts with the ``parts`` listed for them."""
-    own = parts.select(F.col("key.mark").alias("mark"), F.col("key.doc_id").alias("owner"), "parts")
+    """Texts with the ``parts`` listed for them.
+
+    The lists are written first, so that Spark knows their size and can spare the texts a shuffle where they are small.
+    """
+    own = stored(parts, "parts").select(F.col("key.mark").alias("mark"), F.col("key.doc_id").alias("owner"), "parts")
     same = (keyed["key.mark"] == own["mark"]) & keyed["key.doc_id"].eqNullSafe(own["owner"])
-    return keyed.join(own, same, how).select("key", "text", "parts")
+    return keyed.join(own, same, how).select(keyed["*"], "parts")
 
 
 def repeated_runs(keyed: DataFrame, parts: DataFrame, length: int, steps: tuple[int, ...]) -> DataFrame:
@@ -175,26 +179,42 @@ def repeated_runs(keyed: DataFrame, parts: DataFrame, length: int, steps: tuple[
 
 
 def cut_repeats(found: DataFrame, length: int) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans, kept: the bytes left without the repeated strings in ``parts`` (first, n)."""
+    """``row``, ``text``, and n_bytes, n_removed, n_spans, kept: the bytes left without the strings in ``parts`` (first, n)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, texts in text_groups(batches):
-            rows = []
-            for key, text in zip(keys, texts):
-                data = _bytes(text)
-                first, n = (np.array(key[c] or [], np.int64) for c in ("first", "n"))
+        for batch in (b.slice(start, ROWS_AT_ONCE) for b in batches for start in range(0, b.num_rows, ROWS_AT_ONCE)):
+            cuts = []
+            for text, *runs in zip(*(batch.column(c) for c in range(1, 4))):
+                data = _bytes(text.as_py())
+                first, n = (np.array(r.as_py() or [], np.int64) for r in runs)
                 change = np.zeros(len(data) + 1, np.int64)
                 np.add.at(change, first, 1)
                 np.add.at(change, first + n - 1 + length, -1)
                 gone = np.cumsum(change)[:-1] > 0
-                rows.append((key["doc_id"], len(data), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()),
-                             data[~gone].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+                spans = np.diff(gone.astype(np.int8), prepend=0) == 1
+                cuts.append((len(data), int(gone.sum()), int(spans.sum()), data[~gone].tobytes()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), *(pa.array(c, t) for c, t in zip(zip(*cuts), kinds))], schema.names)
+
+    kinds = [*[pa.int64()] * 3, pa.binary()]
+    rows = found.selectExpr("row", "text", "parts.first as first", "parts.n as n")
+    schema = rows.select("row", "text").schema.add("n_bytes", "long").add("n_removed", "long").add(
+        "n_spans", "long").add("kept", "binary")
+    return rows.mapInArrow(cut, schema)
+
 
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
-    kinds = [*[pa.int64()] * 4, pa.binary()]
-    return found.selectExpr("struct(key.doc_id, parts.first as first, parts.n as n) as key", "text").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+def cut_documents(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
+    """All rows of ``docs`` with what is left of their texts.
+
+    Columns: row (the columns other than text), text, and the results of ``remove_repeated_passages``.
+    """
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"))
+    keyed = docs.select(key.alias("key"), F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text")
+    segments = stored(document_segments(keyed, length), "segments")
+    repeated = repeated_runs(keyed, segments, length, (BLOCK_STRINGS, 1))
+    parts = segments.join(repeated, "part").groupBy(F.struct("place.doc_id", "place.mark").alias("key")).agg(
+        F.flatten(F.collect_list(F.expr("transform(runs, r -> struct(place.first + r.at as first, r.n as n))"))).alias("parts"))
+    return cut_repeats(with_parts(keyed, parts, "left"), length)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
@@ -205,12 +225,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
     Columns: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept (binary). Repeated rows
     are copies of each other.
     """
-    keyed = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark")).alias("key"), "text")
-    segments = stored(document_segments(keyed, length), "segments")
-    repeated = repeated_runs(keyed, segments, length, (BLOCK_STRINGS, 1))
-    parts = segments.join(repeated, "part").groupBy(F.struct("place.doc_id", "place.mark").alias("key")).agg(
-        F.flatten(F.collect_list(F.expr("transform(runs, r -> struct(place.first + r.at as first, r.n as n))"))).alias("parts"))
-    return cut_repeats(with_parts(keyed, parts, "left"), length)
+    return cut_documents(docs, length).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def repeated_passage_removal(spark: SparkSession, tables: str) -> DataFrame:

@@ -51,6 +51,11 @@ def tables_mid():
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tables_large():
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="trafficlens-run-")

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.functions.channels import classify_channel
@@ -44,7 +45,7 @@ def test_merged_sketches_equal_direct_estimate(spark, tables_mid):
              .groupBy("property_id").agg(F.sum("n").alias("n")).collect()}
     for p, n in exact.items():
         # A session seen under two channels is one distinct session after merging, so merged <= summed.
-        assert merged[p] <= n * 1.05
+        assert 0.8 * n <= merged[p] <= n * 1.05
 
 
 def test_approx_users_within_bounds(spark, tables_mid):
@@ -154,16 +155,31 @@ def test_propensity_auc(spark, tables_mid):
     assert mo.roc_auc(scored, labels) >= 0.62
 
 
-def test_forecast_backtest_beats_flat_mean(spark, tables_mid):
-    daily = jobs.channel_daily_totals(spark, tables_mid)
+def test_forecast_backtest_without_weekday_pattern(spark, tables_large):
+    # The table's weekdays hardly differ, so a flat mean is the best guess there; the forecast must stay close to it.
+    daily = jobs.channel_daily_totals(spark, tables_large)
     fc = mo.sessions_forecast(daily.where(F.col("report_date") <= "2025-05-31"), as_of="2025-05-31").toPandas()
     actual = daily.where((F.col("report_date") > "2025-05-31") & (F.col("report_date") <= "2025-06-28")).toPandas()
     assert len(fc) == fc[["point_of_sale", "channel_group"]].drop_duplicates().shape[0] * 28
+    past = daily.where("report_date between '2025-05-04' and '2025-05-31'").toPandas()
+    flat = (past.groupby(["point_of_sale", "channel_group"])["sessions"].sum() / 28).rename("flat").reset_index()
+    fc = fc.merge(flat, on=["point_of_sale", "channel_group"], how="left").fillna({"flat": 0})
     merged = fc.merge(actual, left_on=["point_of_sale", "channel_group", "forecast_date"],
                       right_on=["point_of_sale", "channel_group", "report_date"], how="left").fillna({"sessions": 0})
     err = (merged.sessions_forecast - merged.sessions).abs().sum()
-    zero_err = merged.sessions.abs().sum()
-    assert err < zero_err
+    flat_err = (merged.flat - merged.sessions).abs().sum()
+    assert err < merged.sessions.abs().sum()
+    assert err < 1.02 * flat_err
+
+
+def test_running_day_does_not_change_the_forecast(spark):
+    # Made-up totals: four full weeks, then a day that has only just begun.
+    days = [(dt.date(2025, 6, 2) + dt.timedelta(i)) for i in range(29)]
+    rows = [("Site", "Paid", str(d), 100 + d.weekday(), 10.0) for d in days[:-1]]
+    schema = "point_of_sale string, channel_group string, report_date string, sessions long, revenue double"
+    started = spark.createDataFrame([*rows, ("Site", "Paid", str(days[-1]), 1, 0.0)], schema)
+    got = {r.forecast_date: r.sessions_forecast for r in mo.sessions_forecast(started, horizon=7).collect()}
+    assert got == pytest.approx({str(days[-1] + dt.timedelta(i)): 100.0 + i for i in range(7)})
 
 
 def test_journey_neighbours_match_full_history_window(spark, tables_mid):

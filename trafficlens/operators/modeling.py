@@ -1,9 +1,9 @@
 """Predictive jobs: purchase propensity of sessions and a sessions / revenue forecast.
 
-The propensity model is an MLlib pipeline (indexing, one-hot encoding,
-logistic regression) trained and applied on the cluster. The forecast is
-a same-weekday baseline over the last four weeks, computed with grouped
-aggregates and generated calendars.
+The propensity model is an MLlib pipeline (feature hashing and logistic
+regression) trained and applied on the cluster. The forecast is
+each channel's level over the last four weeks times the weekday profile of its
+point of sale, computed with grouped aggregates and generated calendars.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ BEHAVIOUR_EVENTS = ("session_start", "page_view", "view_item", "scroll", "user_e
                     "add_to_cart", "view_search_results")
 # Campaign names are kept as a column but not encoded: thousands of rare names mostly add noise.
 CATEGORICAL = ("property_id", "source_medium", "channel_group", "start_hour", "weekday")
+HASHED_LABELS = 1 << 14
 
 
 def propensity_features(sessions: DataFrame) -> DataFrame:
@@ -53,15 +54,14 @@ def purchase_propensity(sessions: DataFrame, split_date: str = "2025-05-01") ->
     split = F.to_timestamp_ntz(F.lit(f"{split_date} 00:00:00"))
     train = feats.where(F.col("start_ts") < split)
     score = feats.where(F.col("start_ts") >= split)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
+    # Hashing needs no list of labels, which would grow with the data.
+    hasher = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="labels", numFeatures=HASHED_LABELS)
     numeric = ([f"log_{n}" for n in BEHAVIOUR_EVENTS] + [f"has_{n}" for n in BEHAVIOUR_EVENTS]
                + ["log_behaviour_events"])
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + numeric, outputCol="features")
+    assembler = VectorAssembler(inputCols=["labels", *numeric], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
                             elasticNetParam=0.0)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    model = Pipeline(stages=[hasher, assembler, lr]).fit(train)
     return model.transform(score).select(
         "user_pseudo_id", "session_id", vector_to_array("probability")[1].alias("score"))
 
@@ -77,15 +77,15 @@ def sessions_forecast(daily: DataFrame, horizon: int = 28, history_days: int = 2
                       as_of: str | dt.date | None = None) -> DataFrame:
     """Forecast of daily sessions and revenue per point of sale and channel.
 
-    Each future day gets the mean of the same weekday over the last
-    ``history_days`` days before the forecast start (missing days count as
-    zero). The start is the day after ``as_of`` (default: the last date
-    present in the input).
+    Each future day gets the channel's daily mean over the last ``history_days`` days before the
+    forecast start (missing days count as zero), times how much its weekday differs from the mean day
+    in the whole point of sale. A small channel's own weekdays would mostly be noise. The start is the day after ``as_of``, the last full day. By default the last date present
+    counts as still running: it is forecast too, and only the days before it are history.
     """
-    d = (daily.where(is_calendar_date("report_date"))
-         .select("point_of_sale", "channel_group", F.to_date("report_date").alias("day"), "sessions", "revenue"))
+    d = materialize(daily.where(is_calendar_date("report_date"))
+                    .select("point_of_sale", "channel_group", F.to_date("report_date").alias("day"), "sessions", "revenue"))
     if as_of is None:
-        last = d.agg(F.max("day").alias("last"))
+        last = d.agg(F.date_sub(F.max("day"), 1).alias("last"))
     else:
         last = d.sparkSession.createDataFrame([(str(as_of),)], "last string").select(F.to_date("last").alias("last"))
     # The one-row forecast start is attached by a broadcast equi-join on a constant key.
@@ -94,9 +94,15 @@ def sessions_forecast(daily: DataFrame, horizon: int = 28, history_days: int = 2
     hist_cal = groups.select("point_of_sale", "channel_group",
                              F.explode(F.sequence(F.date_sub("last", history_days - 1), F.col("last"))).alias("day"))
     hist = hist_cal.join(d, ["point_of_sale", "channel_group", "day"], "left")
-    wk = hist.groupBy("point_of_sale", "channel_group", F.dayofweek("day").alias("wd")).agg(
-        (F.sum(F.coalesce("sessions", F.lit(0))) / F.count(F.lit(1))).alias("sessions_forecast"),
-        (F.sum(F.coalesce(F.col("revenue").cast("double"), F.lit(0.0))) / F.count(F.lit(1))).alias("revenue_forecast"))
+    keys, measures = ["point_of_sale", "channel_group"], ["sessions", "revenue"]
+    means = [(F.sum(F.coalesce(F.col(m).cast("double"), F.lit(0.0))) / F.count(F.lit(1))).alias(m) for m in measures]
+    level = hist.groupBy(*keys).agg(*means)
+    usual = hist.groupBy("point_of_sale").agg(*(m.alias(f"usual_{n}") for m, n in zip(means, measures)))
+    weekday = hist.groupBy("point_of_sale", F.dayofweek("day").alias("wd")).agg(
+        *(m.alias(f"weekday_{n}") for m, n in zip(means, measures))).join(usual, "point_of_sale")
+    wk = level.join(weekday, "point_of_sale").select(*keys, "wd", *(
+        F.when(F.col(f"usual_{m}") != 0, F.col(m) * F.col(f"weekday_{m}") / F.col(f"usual_{m}")).alias(f"{m}_forecast")
+        for m in measures))
     fut = groups.select("point_of_sale", "channel_group",
                         F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("day"))
     return (fut.withColumn("wd", F.dayofweek("day")).join(wk, ["point_of_sale", "channel_group", "wd"], "left")

@@ -82,29 +82,24 @@ def unregistered_property_events(events: DataFrame, properties: DataFrame) -> Da
 def bot_clients(events: DataFrame, max_share: float = 0.05) -> DataFrame:
     """Client ids holding more than ``max_share`` of all (de-duplicated) events.
 
-    At most ``1 / max_share`` clients can qualify, so the candidate list is
-    broadcast with a proven bound before their details are computed.
+    Events are counted per client once. At most ``1 / max_share`` clients can qualify, so the list is
+    broadcast with a proven bound, and only their events are read for the details.
     """
-    ev = _dedupe(events, "user_pseudo_id", "event_ts", "session_id", "event_name")
-    per_user = ev.groupBy("user_pseudo_id").agg(F.count(F.lit(1)).alias("events"))
+    per_user = materialize(_dedupe(events, "user_pseudo_id").groupBy("user_pseudo_id").agg(F.count(F.lit(1)).alias("events")))
     # One-row total, attached by a broadcast equi-join on a constant key.
-    total = ev.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    heavy = (per_user.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-             .where(F.col("events") > F.col("_total") * F.lit(max_share))
-             .select("user_pseudo_id", "events", (F.col("events") / F.col("_total")).alias("share_of_events")))
-    heavy_b = F.broadcast(heavy)
-    mine = ev.join(heavy_b.select("user_pseudo_id"), "user_pseudo_id", "left_semi")
-    days = (mine.select("user_pseudo_id", F.to_date("event_ts").alias("d")).distinct()
-            .groupBy("user_pseudo_id").agg(F.count(F.lit(1)).alias("days_active")))
-    sess = (mine.where(F.col("session_id").isNotNull()).select("user_pseudo_id", "session_id").distinct()
-            .groupBy("user_pseudo_id").agg(F.count(F.lit(1)).alias("sessions")))
-    buys = mine.groupBy("user_pseudo_id").agg(F.count(F.when(F.col("event_name") == "purchase", 1)).alias("purchases"))
-    return (heavy_b.join(days, "user_pseudo_id", "left").join(sess, "user_pseudo_id", "left")
-            .join(buys, "user_pseudo_id", "left")
-            .select("user_pseudo_id", "events", "share_of_events",
-                    F.coalesce("days_active", F.lit(0)).alias("days_active"),
-                    F.coalesce("sessions", F.lit(0)).alias("sessions"),
-                    F.coalesce("purchases", F.lit(0)).alias("purchases")))
+    total = per_user.agg(F.sum("events").alias("_total")).withColumn("_one", F.lit(1))
+    heavy = F.broadcast(per_user.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+                        .where(F.col("events") > F.col("_total") * F.lit(max_share))
+                        .select("user_pseudo_id", "events", (F.col("events") / F.col("_total")).alias("share_of_events")))
+    details = (events.select("event_id", "user_pseudo_id", "event_ts", "session_id", "event_name")
+               .join(heavy.select("user_pseudo_id"), "user_pseudo_id", "left_semi").dropDuplicates(["event_id"])
+               .groupBy("user_pseudo_id").agg(
+                   F.count_distinct(F.to_date("event_ts")).alias("days_active"),
+                   F.count_distinct("session_id").alias("sessions"),
+                   F.count(F.when(F.col("event_name") == "purchase", 1)).alias("purchases")))
+    return heavy.join(details, "user_pseudo_id", "left").select(
+        "user_pseudo_id", "events", "share_of_events",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("days_active", "sessions", "purchases")))
 
 
 def without_clients(events: DataFrame, clients: DataFrame) -> DataFrame:
@@ -120,18 +115,13 @@ def label_spelling_variants(events: DataFrame, column: str = "campaign") -> Data
     number of variants.
     """
     norm = F.lower(F.regexp_replace(column, r"(?U)^\s+|\s+$", ""))
-    ev = (events.where(F.col(column).isNotNull() & (F.col(column) != ""))
-          .select("event_id", column, "user_pseudo_id", "session_id")
-          .dropDuplicates(["event_id"]).withColumn("norm", norm))
-    variants = (ev.select("norm", column).distinct().groupBy("norm")
-                .agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") >= 2))
-    cand = ev.join(variants, "norm", "inner")
-    keys = ["norm", column]
-    counts = cand.groupBy(*keys, "variants").agg(F.count(F.lit(1)).alias("events"))
-    sessions = (cand.where(F.col("session_id").isNotNull()).select(*keys, "user_pseudo_id", "session_id").distinct()
-                .groupBy(*keys).agg(F.count(F.lit(1)).alias("sessions")))
-    return counts.join(sessions, keys, "left").select(
-        "norm", column, "events", F.coalesce("sessions", F.lit(0)).alias("sessions"), "variants")
+    visits = (events.where(F.col(column).isNotNull() & (F.col(column) != ""))
+              .select("event_id", column, "user_pseudo_id", "session_id").dropDuplicates(["event_id"])
+              .groupBy(column, "user_pseudo_id", "session_id").agg(F.count(F.lit(1)).alias("n")))
+    labels = visits.groupBy(column).agg(F.sum("n").alias("events"), F.count("session_id").alias("sessions"))
+    variants = F.count(F.lit(1)).over(Window.partitionBy("norm"))
+    return labels.withColumn("norm", norm).withColumn("variants", variants).where("variants >= 2").select(
+        "norm", column, "events", "sessions", "variants")
 
 
 def campaign_spelling_variants(events: DataFrame) -> DataFrame:
@@ -190,7 +180,7 @@ def fetch_restatements(history: DataFrame, run_times: DataFrame) -> DataFrame:
     runs = run_times.join(per.select("fetch_id", "point_of_sale").distinct(), ["fetch_id", "point_of_sale"], "left_semi")
     w = Window.partitionBy("point_of_sale").orderBy("fetched_at", "fetch_id")
     prev_run = runs.withColumn("prev_fetch_id", F.lag("fetch_id").over(w)).where(F.col("prev_fetch_id").isNotNull())
-    cur = per.join(F.broadcast(prev_run.select("fetch_id", "point_of_sale", "prev_fetch_id")), ["fetch_id", "point_of_sale"])
+    cur = per.join(prev_run.select("fetch_id", "point_of_sale", "prev_fetch_id"), ["fetch_id", "point_of_sale"])
     prev = per.select(F.col("fetch_id").alias("prev_fetch_id"), "point_of_sale", "report_date",
                       F.col("sessions").alias("prev_sessions"), F.col("revenue").alias("prev_revenue"))
     j = cur.join(prev, ["prev_fetch_id", "point_of_sale", "report_date"], "inner")

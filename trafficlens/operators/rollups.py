@@ -62,7 +62,7 @@ def source_medium_performance(dash: DataFrame) -> DataFrame:
         F.sum("sessions").alias("sessions"), F.sum("transactions").alias("transactions"),
         F.sum("revenue").cast(MONEY).alias("revenue"))
     totals = dash.groupBy("point_of_sale").agg(F.sum("sessions").alias("_total"))
-    return per_source.join(F.broadcast(totals), "point_of_sale").select(
+    return per_source.join(totals, "point_of_sale").select(
         "point_of_sale", "source_medium", "channel_group", "sessions", "transactions", "revenue",
         _ratio(F.col("sessions"), F.col("_total")).alias("share_of_sessions"))
 
@@ -113,9 +113,10 @@ def week_over_week_channel_change(daily: DataFrame) -> DataFrame:
         .groupBy("point_of_sale", "channel_group", "_wk")
         .agg(F.sum("sessions").alias("sessions"), F.sum("revenue").cast(MONEY).alias("revenue"))
     )
-    prev = weekly.select("point_of_sale", "channel_group", F.date_add("_wk", 7).alias("_wk"),
-                         F.col("sessions").alias("prev_sessions"), F.col("revenue").alias("prev_revenue"))
-    j = weekly.join(prev, ["point_of_sale", "channel_group", "_wk"], "left")
+    w = Window.partitionBy("point_of_sale", "channel_group").orderBy("_wk")
+    follows = F.lag("_wk").over(w) == F.date_sub("_wk", 7)
+    j = weekly.select("*", F.when(follows, F.lag("sessions").over(w)).alias("prev_sessions"),
+                      F.when(follows, F.lag("revenue").over(w)).alias("prev_revenue"))
     ps = F.coalesce(F.col("prev_sessions"), F.lit(0)).cast("long")
     return j.select(
         "point_of_sale", "channel_group", F.date_format("_wk", "yyyy-MM-dd").alias("week_start"),
@@ -138,15 +139,16 @@ def traffic_anomaly_flags(daily: DataFrame, lookback: int = 28, threshold: float
     """Days whose sessions stray more than ``threshold`` deviations from the preceding ``lookback`` days.
 
     Missing days between a group's first and last date count as zero
-    sessions; the calendar is generated per group with ``sequence``.
+    sessions; each day fills the gap up to the group's next one.
     """
     d = _dated(daily).select("point_of_sale", "channel_group", "_d", "sessions")
-    bounds = d.groupBy("point_of_sale", "channel_group").agg(F.min("_d").alias("_first"), F.max("_d").alias("_last"))
-    cal = bounds.select("point_of_sale", "channel_group", "_first",
-                        F.explode(F.sequence("_first", "_last")).alias("_d"))
-    filled = cal.join(d, ["point_of_sale", "channel_group", "_d"], "left").withColumn(
-        "sessions", F.coalesce("sessions", F.lit(0)).cast("long"))
-    w = Window.partitionBy("point_of_sale", "channel_group").orderBy("_d").rowsBetween(-lookback, -1)
+    group = Window.partitionBy("point_of_sale", "channel_group")
+    gap_end = F.coalesce(F.date_sub(F.lead("_d").over(group.orderBy("_d")), 1), F.col("_d"))
+    filled = (d.select("*", F.min("_d").over(group).alias("_first"), gap_end.alias("_gap_end"))
+              .select("point_of_sale", "channel_group", "_first", F.posexplode(F.sequence("_d", "_gap_end")).alias("_gap", "_d"),
+                      "sessions")
+              .withColumn("sessions", F.when(F.col("_gap") == 0, F.coalesce("sessions", F.lit(0))).otherwise(0).cast("long")))
+    w = group.orderBy("_d").rowsBetween(-lookback, -1)
     z = (F.col("sessions") - F.col("baseline_mean")) / F.col("baseline_std")
     out = (
         filled.withColumn("baseline_mean", F.avg(F.col("sessions").cast("double")).over(w))

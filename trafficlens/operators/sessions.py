@@ -2,9 +2,8 @@
 
 Distinct counts are done in two phases (distinct pairs on a
 high-cardinality key, then counts with partial aggregation), so a group
-with very many users never funnels raw rows into one task. Per-user
-"first session" lookups are grouped aggregates joined back on the user
-key, where adaptive execution splits a skewed user.
+with very many users never funnels raw rows into one task. First sessions
+are grouped aggregates, and all of a user's sessions are never joined to them.
 """
 
 from __future__ import annotations
@@ -51,26 +50,35 @@ def first_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_by_channel(sessions: DataFrame) -> DataFrame:
-    """Sessions, purchases and revenue of new and returning users per property, month and channel."""
-    j = sessions.join(first_sessions(sessions), "user_pseudo_id")
-    user_type = F.when(F.col("session_id") == F.col("first_session_id"), F.lit("new")).otherwise(F.lit("returning"))
-    return j.groupBy("property_id", _month().alias("month"), "channel_group", user_type.alias("user_type")).agg(
-        F.count(F.lit(1)).alias("sessions"), F.sum("purchases").alias("purchases"),
-        F.sum("revenue").cast(MONEY).alias("revenue"))
+    """Sessions, purchases and revenue of new and returning users per property, month and channel.
+
+    Returning traffic is all traffic less the users' first sessions, so sessions are not joined to them.
+    """
+    known = sessions.where("user_pseudo_id is not null").select(
+        "user_pseudo_id", "start_ts", "session_id", "property_id", "channel_group", "purchases", "revenue")
+    first = known.groupBy("user_pseudo_id").agg(F.min(F.struct(*known.columns[1:])).alias("f")).select("f.*")
+
+    def counted(rows: DataFrame, user_type: str, sign: int) -> DataFrame:
+        return rows.select("property_id", _month().alias("month"), "channel_group", F.lit(user_type).alias("user_type"),
+                           F.lit(sign).alias("n"), (F.col("purchases") * sign).alias("purchases"),
+                           (F.col("revenue") * sign).cast(MONEY).alias("revenue"))
+
+    parts = counted(known, "returning", 1).unionAll(counted(first, "returning", -1)).unionAll(counted(first, "new", 1))
+    return parts.groupBy("property_id", "month", "channel_group", "user_type").agg(
+        F.sum("n").alias("sessions"), F.sum("purchases").alias("purchases"),
+        F.sum("revenue").cast(MONEY).alias("revenue")).where("sessions > 0")
 
 
 def first_channel_cohort_retention(sessions: DataFrame) -> DataFrame:
     """Active users per cohort (first month and channel) and months since the first session."""
     first = first_sessions(sessions)
-    j = sessions.select("user_pseudo_id", "start_ts").join(first, "user_pseudo_id")
-    cohort_month = F.trunc("first_start_ts", "month")
-    j = j.select(
-        "user_pseudo_id", F.col("first_property_id").alias("property_id"),
+    active_months = sessions.select("user_pseudo_id", F.trunc("start_ts", "month").alias("active_month")).distinct()
+    j = active_months.join(first, "user_pseudo_id").select(
+        F.col("first_property_id").alias("property_id"),
         F.date_format("first_start_ts", "yyyy-MM").alias("cohort_month"), "first_channel",
-        F.months_between(F.trunc("start_ts", "month"), cohort_month).cast("int").alias("months_after"))
+        F.months_between("active_month", F.trunc("first_start_ts", "month")).cast("int").alias("months_after"))
     keys = ["property_id", "cohort_month", "first_channel"]
-    active = (j.where(F.col("months_after") >= 0).select(*keys, "months_after", "user_pseudo_id").distinct()
-              .groupBy(*keys, "months_after").agg(F.count(F.lit(1)).alias("active_users")))
+    active = j.where(F.col("months_after") >= 0).groupBy(*keys, "months_after").agg(F.count(F.lit(1)).alias("active_users"))
     cohort = first.groupBy(F.col("first_property_id").alias("property_id"),
                            F.date_format("first_start_ts", "yyyy-MM").alias("cohort_month"),
                            "first_channel").agg(F.count(F.lit(1)).alias("cohort_users"))

@@ -78,6 +78,6 @@ def heavy_hitter_sources(events: DataFrame, phi: float = 0.01) -> DataFrame:
     ev = events.select("event_id", "property_id", fill_not_set("source_medium").alias("source_medium")).dropDuplicates(["event_id"])
     per = ev.groupBy("property_id", "source_medium").agg(F.count(F.lit(1)).alias("events_approx"))
     totals = per.groupBy("property_id").agg(F.sum("events_approx").alias("_total"))
-    return (per.join(F.broadcast(totals), "property_id")
+    return (per.join(totals, "property_id")
             .where(F.col("events_approx") > F.col("_total") * F.lit(phi))
             .select("property_id", "source_medium", "events_approx"))

@@ -200,6 +200,19 @@ def test_language_model_prefers_frequent_wording(spark, empty):
     assert language_model.score_documents(empty).count() == 0
 
 
+def test_language_model_scores_follow_exact_counts(spark, corpus):
+    """The last text holds so many rare words that any sharing of counts between words would show."""
+    rows = [*corpus, (len(corpus) + 1, " ".join(f"rare{i}" for i in range(6000)) + " one a b")]
+    texts = {d: WORD.findall((t or "").lower()) for d, t in rows}
+    words = Counter(w for t in texts.values() for w in t)
+    pairs = Counter(p for t in texts.values() for p in zip(t, t[1:]))
+    for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        own = Counter(zip(texts[r.doc_id], texts[r.doc_id][1:]))
+        score = sum(n * np.log2((pairs[p] - n) / words[p[0]] if pairs[p] > n else 0.4 * words[p[1]] / words.total())
+                    for p, n in own.items())
+        assert (r.n_pairs, r.log2_score) == (own.total(), pytest.approx(score, rel=1e-9))
+
+
 def test_toxicity_on_unseen_documents(spark, empty):
     r = random.Random(8)
     words = ["".join(r.choice("abcdeghilnorst") for _ in range(r.randint(2, 7))) for _ in range(200)]

@@ -3,14 +3,14 @@
 A word after another word scores the share of the first word's occurrences that the pair makes up.
 A pair that no other document has backs off to the word's own share of the corpus, times a constant.
 
-Pair counts are a table keyed by the pair's hash. Each document's pairs are exploded, joined to that
-table and summed per document. Single words are counted in a fixed number of hash buckets, a table
-small enough for every task whatever the size of the corpus.
+Pair counts and word counts are tables keyed by hash, so both grow with the corpus and stay exact. Each
+document's pairs are exploded and joined to the pair counts. A known pair then needs the count of its
+first word only, an unknown one that of its second, so a single join to the word counts serves both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,81 +18,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.corpus import documents, stored, text_groups
-from trafficlens.llm.hashing import mix, word_hashes
+from trafficlens.llm.hashing import word_hashes
 
 BACKOFF = 0.4
-WORD_BUCKETS = 1 << 20
-LOG_STEPS = 8  # logarithms travel in steps of an eighth of a bit
 
-_PAIR = np.uint64(0x9E3779B97F4A7C15)
 
+def _words(texts: list[str | None]) -> np.ndarray:
+    return word_hashes(texts)[0].view(np.int64)
 
-def _pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes and, for each pair of neighbours in a text, its hash, place and text number."""
+
+def _pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each pair of neighbours in a text, its hash, the first word's hash and the text's number.
+
+    A pair's hash is the first word's, rotated by one bit, XOR the second's: either word gives the other.
+    """
     words, counts = word_hashes(texts)
     owner = np.repeat(np.arange(len(texts)), counts)
     place = np.flatnonzero(owner[1:] == owner[:-1])
-    return words, mix(words[place] * _PAIR + words[place + 1]).view(np.int64), place, owner[place]
-
+    first = words[place]
+    pairs = (first << np.uint64(1) | first >> np.uint64(63)) ^ words[place + 1]
+    return pairs.view(np.int64), first.view(np.int64), owner[place]
 
-def _bucket(words: np.ndarray) -> np.ndarray:
-    return (words % np.uint64(WORD_BUCKETS)).astype(np.int64)
 
-
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """Occurrences of words per hash bucket over all documents."""
+def _counts(docs: DataFrame, hashes: Callable[[list[str | None]], np.ndarray], key: str) -> DataFrame:
+    """``key``, total: how often each of the texts' ``hashes`` occurs in the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(WORD_BUCKETS, np.int64)
         for _, texts in text_groups(batches):
-            total += np.bincount(_bucket(word_hashes(texts)[0]), minlength=WORD_BUCKETS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+            found, n = np.unique(hashes(texts), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], [key, "n"])
 
-    found = docs.select("doc_id", "text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(
-        F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(WORD_BUCKETS, np.int64)
-    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
-    return counts
+    return docs.select("doc_id", "text").mapInArrow(count, f"{key} long, n long").groupBy(key).agg(F.sum("n").alias("total"))
 
 
-def pair_counts(docs: DataFrame) -> DataFrame:
-    """pair (hash), total: occurrences of the word pairs found more than once in the corpus."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """word (hash), total: occurrences of every word of the corpus."""
+    return _counts(docs, _words, "word")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_groups(batches):
-            pairs, n = np.unique(_pairs(texts)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
-
-    return docs.select("doc_id", "text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(
-        F.sum("n").alias("total")).where("total > 1")
 
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """pair (hash), total: occurrences of the word pairs found more than once in the corpus."""
+    return _counts(docs, lambda texts: _pairs(texts)[0], "pair").where("total > 1")
 
-def document_pairs(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """The distinct word pairs of each document.
 
-    Columns: doc_id, pair, packed. ``packed`` holds, from the lowest bits up, the logarithm of how
-    rare the second word is, that of how often the first one occurs, and how often the document has
-    the pair.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(np.log2(np.maximum(counts, 1)).astype(np.float32))
-    total = float(np.log2(max(1, counts.sum())))
+def document_pairs(docs: DataFrame) -> DataFrame:
+    """doc_id, pair, first, n: each document's distinct word pairs, their first words and how often it has them."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts in text_groups(batches):
-            words, pairs, place, owner = _pairs(texts)
+            pairs, words, owner = _pairs(texts)
             order = np.lexsort((pairs, owner))
-            pairs, place, owner = pairs[order], place[order], owner[order]
+            pairs, words, owner = pairs[order], words[order], owner[order]
             first = np.flatnonzero(np.r_[True, (pairs[1:] != pairs[:-1]) | (owner[1:] != owner[:-1])][:len(pairs)])
-            n, place = np.diff(first, append=len(pairs)), place[first]
-            context = np.rint(shared.value[_bucket(words[place])] * LOG_STEPS).astype(np.int64)
-            rarity = np.rint((total - shared.value[_bucket(words[place + 1])]) * LOG_STEPS).astype(np.int64)
             ids = pa.array(doc_ids, pa.int64()).take(pa.array(owner[first]))
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(pairs[first]), pa.array(n << 20 | context << 10 | rarity)], ["doc_id", "pair", "packed"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(pairs[first]), pa.array(words[first]),
+                                              pa.array(np.diff(first, append=len(pairs)))], ["doc_id", "pair", "first", "n"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        explode, "doc_id long, pair long, packed long")
+        explode, "doc_id long, pair long, first long, n long")
 
 
 def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
@@ -101,15 +84,16 @@ def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
     Pairs count as known when other occurrences than the document's own exist. Texts with fewer than
     two words have no pairs, score 0 and no perplexity. Rows that share a doc_id are summed.
     """
-    exploded = document_pairs(docs, word_counts(docs))
-    n = F.shiftright("packed", 20)
-    context = F.shiftright("packed", 10).bitwiseAND(F.lit(1023)) / LOG_STEPS
-    rarity = F.col("packed").bitwiseAND(F.lit(1023)) / LOG_STEPS
-    others = F.coalesce("total", F.lit(0)) - n
-    score = F.when(others > 0, F.least(F.lit(0.0), F.log2(others) - context)).otherwise(
-        float(np.log2(backoff)) - rarity)
-    sums = exploded.join(pair_counts(docs), "pair", "left").groupBy("doc_id").agg(
-        F.sum(n).alias("n_pairs"), F.sum(n * score).alias("log2_score"))
+    words = stored(word_counts(docs), "word-counts")
+    corpus_words = words.agg(F.sum("total")).first()[0] or 1
+    others = F.coalesce("total", F.lit(0)) - F.col("n")
+    second = F.shiftleft("first", 1).bitwiseOR(F.shiftrightunsigned("first", 63)).bitwiseXOR(F.col("pair"))
+    looked_up = document_pairs(docs).join(pair_counts(docs), "pair", "left").select(
+        "doc_id", "n", others.alias("others"), F.when(others > 0, F.col("first")).otherwise(second).alias("word"))
+    score = F.when(F.col("others") > 0, F.log2("others") - F.log2("total")).otherwise(
+        F.log2("total") + float(np.log2(backoff) - np.log2(corpus_words)))
+    sums = looked_up.join(words, "word").groupBy("doc_id").agg(
+        F.sum("n").alias("n_pairs"), F.sum(F.col("n") * score).alias("log2_score"))
     scored = stored(sums, "document-scores").withColumnRenamed("doc_id", "scored_id")
     ids = docs.select(F.col("doc_id").cast("long")).distinct()
     return ids.join(scored, F.col("doc_id").eqNullSafe(F.col("scored_id")), "left").select(

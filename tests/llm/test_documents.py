@@ -125,6 +125,27 @@ def test_similar_lines(spark, docs, empty):
     assert similar_lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_lines_with_another_word_are_similar(spark):
+    """Lines of all lengths, each with copies up to and just above the allowed number of edits."""
+    r = random.Random(4)
+    lines = ["The committee will publish its yearly report on the state of rivers and lakes in the northern regions by autumn."]
+    lines.append(lines[0].replace("lakes", "ponds"))
+    for length in [*range(20, 130, 3), *range(130, 1500, 60)]:
+        line = "".join(r.choice("abcdefgh ") for _ in range(length))
+        lines.append(line)
+        for extra in (0, 0, 0, 1):
+            copy, n = list(line), similar_lines.allowed_edits(length) + extra
+            for k in range(n):
+                at = min(len(copy) - 1, (2 * k + 1) * len(copy) // (2 * n))
+                copy[at:at + 1] = r.choice(["", "X", copy[at] + "Y"])
+            lines.append("".join(copy))
+    lines = [line for line in dict.fromkeys(lines) if len(line) >= similar_lines.SHORTEST_LINE]
+    links = similar_lines.similar_lines(spark.createDataFrame([*enumerate(lines)], "line_id long, line string")).collect()
+    expected = {(i, j) for j, b in enumerate(lines) for i, a in enumerate(lines[:j])
+                if abs(len(a) - len(b)) <= 40 and similar_lines.within_edits(a, b, similar_lines.allowed_edits(min(len(a), len(b))))}
+    assert (0, 1) in expected and {tuple(x) for x in links} == expected
+
+
 def test_range_coder_round_trip_and_checksum():
     r = np.random.default_rng(1)
     for n in (0, 1, range_coder.BLOCK_IDS, 2 * range_coder.BLOCK_IDS + 7):

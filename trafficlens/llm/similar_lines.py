@@ -1,73 +1,160 @@
-"""Removal of repeated lines, including those that differ by one edit.
+"""Removal of repeated lines, including those that differ by a few edits, such as another word.
 
-Lines are cut into segments. One edit touches a single segment, so two lines within one edit agree on
-all others, at places that follow from the lines' lengths. Each line is therefore indexed by what is
-left without one segment, for each of them, and looked up in the same way among lines of its own length
-and of one character less. Candidates are verified with a banded bit-parallel edit distance.
+How many edits two lines may be apart grows with their length. That many edits leave a run of characters
+untouched whose shortest possible length is known. Each line is therefore indexed by short strings, picked
+so that any such run holds one picked in both lines: the smallest by hash of every few neighbours. Lines
+that share a string at about the same place, and have about the same length, are verified by edit distance.
 
-More segments than the threshold plus one make a key cover most of a line, so lines that only share a
-common beginning or end are never paired.
+The strings' length depends on that of the lines, in classes: a line near the lower bound of its class is
+indexed in the one below as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
+from math import ceil, isqrt, log2
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm.corpus import documents, stored
+from trafficlens.llm.corpus import documents, stored, text_groups
+from trafficlens.llm.hashing import mix
 from trafficlens.operators.graph import connected_components
 
-EDITS = 1
-SEGMENTS = 4
 SHORTEST_LINE = 20
 
+_STEP = 0x9E3779B97F4A7C15
 
-def within_edits(a: str, b: str, most: int = EDITS) -> bool:
+
+@cache
+def allowed_edits(length: int) -> int:
+    """How many edits a line may be away from one of ``length`` characters that is no longer than itself.
+
+    One per 20 characters; from 225 characters on, it grows with the square root of the length.
+    """
+    return max(1, min(length // 20, 3 * isqrt(length) // 4))
+
+
+def _equal_from(a: str, i: int, b: str, j: int) -> int:
+    """How many characters of ``a`` from i on equal those of ``b`` from j on."""
+    most, same, step = min(len(a) - i, len(b) - j), 0, 1
+    while same < most and a[i + same:i + same + step] == b[j + same:j + same + step]:
+        same += step
+        step *= 2
+    while step > 1 and same < most:
+        step //= 2
+        if a[i + same:i + same + step] == b[j + same:j + same + step]:
+            same += step
+    return min(same, most)
+
+
+def within_edits(a: str, b: str, most: int) -> bool:
     """Whether ``most`` insertions, deletions and substitutions turn ``a`` into ``b``.
 
-    Bit ``most + d`` of ``rows[e]`` says that the part of ``b`` read so far and the part of ``a`` that
-    is longer by d characters are within e edits. Only the band of these few differences is kept.
+    ``reach[d]`` is how far into ``a`` some number of edits leads when ``a`` is ahead of ``b`` by d characters.
     """
-    if abs(len(a) - len(b)) > most:
+    ahead = len(a) - len(b)
+    if abs(ahead) > most:
         return False
-    band = (1 << 2 * most + 1) - 1
-    rows = [((1 << e + 1) - 1) << most for e in range(most + 1)]
-    for j, character in enumerate(b):
-        same = sum(1 << most + d for d in range(-most, most + 1) if 0 <= j + d < len(a) and a[j + d] == character)
-        new: list[int] = []
-        for e, row in enumerate(rows):
-            reached = row & same
-            if e:
-                reached |= rows[e - 1] | rows[e - 1] >> 1 | new[-1] << 1
-            new.append(reached & band)
-        if not new[-1]:
-            return False
-        rows = new
-    return bool(rows[most] >> most + len(a) - len(b) & 1)
-
-
-def _keys(line: Column, longer: int) -> Column:
-    """Hashes of a line without each of its segments, laid out as in a line ``longer`` characters shorter."""
-    length = F.char_length(line) - longer
-    cuts = [F.floor(length * k / SEGMENTS).cast("int") for k in range(SEGMENTS + 1)]
-    return F.array(*(F.xxhash64(length, F.lit(k), F.substring(line, F.lit(1), cuts[k]),
-                                F.substring(line, cuts[k + 1] + longer + 1, length)) for k in range(SEGMENTS)))
+    reach = {0: _equal_from(a, 0, b, 0)}
+    for edits in range(1, most + 1):
+        if reach.get(ahead) == len(a):
+            return True
+        new = {}
+        for d in range(-edits, edits + 1):
+            i = min(len(a), len(b) + d, max(reach.get(d, -2) + 1, reach.get(d - 1, -2) + 1, reach.get(d + 1, -1)))
+            if i >= max(0, d):
+                new[d] = i + _equal_from(a, i, b, i - d)
+        reach = new
+    return reach.get(ahead) == len(a)
+
+
+@cache
+def _untouched(length: int) -> int:
+    """Characters in the longest run that the allowed edits leave of a line, at least."""
+    edits = allowed_edits(length)
+    return ceil((length - edits) / (edits + 1))
+
+
+def _length_class(length: int) -> int:
+    return int(4 * log2(max(1, length)))
+
+
+@cache
+def _key_sizes(length_class: int) -> tuple[int, int]:
+    """Characters of a key, and of how many neighbours one is picked, for pairs whose shorter line is in the class."""
+    low, high = (ceil(2 ** (c / 4)) for c in (length_class, length_class + 1))
+    run = min(_untouched(n) for n in range(max(1, low - 1), high + 1))
+    key = min(max(1, run), run // 2 + 3)
+    return key, max(1, run + 1 - key)
+
+
+def _sliding(best: Callable, values: np.ndarray, width: int) -> np.ndarray:
+    """The ``best`` (minimum or maximum) of each ``width`` neighbours."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = best(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def _picked(lines: list[str], length_class: int) -> tuple[np.ndarray, ...]:
+    """Distinct keys of each line, the line's number, and the key's first and last place there."""
+    size, width = _key_sizes(length_class)
+    text = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    lengths = np.array([len(line) for line in lines])
+    owner = np.repeat(np.arange(len(lines)), lengths)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    if len(text) < size + width - 1:
+        return np.empty(0, np.int64), owner[:0], place[:0], place[:0]
+    powers = np.cumprod(np.full(len(text), _STEP, np.uint64))
+    inverse = np.cumprod(np.full(len(text), pow(_STEP, -1, 1 << 64), np.uint64))
+    sums = np.r_[np.uint64(0), np.cumsum(mix(text.astype(np.uint64) + np.uint64(1)) * powers)]
+    keys = mix((sums[size:] - sums[:-size]) * inverse[:len(text) - size + 1] + np.uint64(length_class))
+    lowest = _sliding(np.minimum, keys, width)
+    lowest[(lengths[owner] - place)[:len(lowest)] < size + width - 1] = 0
+    chosen = np.flatnonzero(_sliding(np.maximum, np.pad(lowest, width - 1), width) == keys)
+    chosen = chosen[np.lexsort((keys[chosen], owner[chosen]))]
+    keys, owner, place = keys[chosen].view(np.int64), owner[chosen], place[chosen]
+    change = np.flatnonzero((keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))
+    first, last = np.r_[0, change + 1][:len(keys)], np.r_[change, len(keys) - 1][:len(keys)]
+    return keys[first], owner[first], place[first], place[last]
+
+
+def line_keys(lines: DataFrame) -> DataFrame:
+    """key, line_id, length, low, high: the strings by which ``lines`` (line_id, line) are found, and where they stand."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in text_groups(batches):
+            classes: dict[int, list[int]] = {}
+            for i, line in enumerate(texts):
+                for c in range(_length_class(len(line) - allowed_edits(len(line))), _length_class(len(line)) + 1):
+                    classes.setdefault(c, []).append(i)
+            line_ids, lengths = np.array(ids, np.int64), np.array([len(x) for x in texts], np.int32)
+            for c, members in classes.items():
+                keys, owner, low, high = _picked([texts[i] for i in members], c)
+                rows = np.array(members)[owner]
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(line_ids[rows]), pa.array(lengths[rows]), pa.array(low.astype(np.int32)),
+                                                  pa.array(high.astype(np.int32))], ["key", "line_id", "length", "low", "high"])
+
+    return lines.select("line_id", "line").mapInArrow(pick, "key long, line_id long, length int, low int, high int")
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """Links (a, b) between distinct ``lines`` (line_id, line) that are within one edit of each other."""
-    indexed = lines.select("line_id", F.explode(_keys(F.col("line"), 0)).alias("key"))
-    probing = lines.select("line_id", F.explode(_keys(F.col("line"), 1)).alias("key"))
-    entries = stored(indexed.withColumn("longer", F.lit(False)).unionAll(probing.withColumn("longer", F.lit(True))), "line-keys")
-    busy = entries.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high").select("key")
-    entries = stored(entries.join(busy, "key", "left_semi"), "line-keys")
-    shorter = entries.where("not longer").select("key", F.col("line_id").alias("other"))
-    pairs = entries.join(shorter, "key").where("line_id < other or longer and line_id != other").select(
-        F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct()
-    pairs = stored(pairs, "line-pairs")
+    """Links (a, b) between distinct ``lines`` (line_id, line) that are within the allowed edits of each other."""
+    keys = line_keys(lines)
+    shorter = F.least("x.length", "y.length")
+    edits = F.greatest(F.lit(1), F.least(F.floor(shorter / 20), F.floor(F.floor(F.sqrt(shorter)) * 3 / 4)))
+    near = (F.abs(F.col("x.length") - F.col("y.length")) <= edits) & (
+        F.greatest(F.col("x.low") - F.col("y.high"), F.col("y.low") - F.col("x.high")) <= edits)
+    pairs = keys.alias("x").join(keys.alias("y"), (F.col("x.key") == F.col("y.key")) & (
+        F.col("x.line_id") < F.col("y.line_id")) & near).select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b"))
+    pairs = stored(pairs.distinct(), "line-pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     texts = stored(lines.join(needed, "line_id", "left_semi"), "line-texts")
     both = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a").join(
@@ -75,7 +162,8 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield frame.loc[[within_edits(x, y) for x, y in zip(frame.line_a, frame.line_b)], ["a", "b"]]
+            yield frame.loc[[within_edits(x, y, allowed_edits(min(len(x), len(y))))
+                             for x, y in zip(frame.line_a, frame.line_b)], ["a", "b"]]
 
     return both.mapInPandas(verify, "a long, b long")
 
@@ -83,7 +171,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE) -> DataFrame:
     """``docs`` with the lines taken out of ``text`` that occur earlier in the corpus, or nearly so.
 
-    Lines are what stands between line feeds. Of lines that are equal or linked by single edits, the
+    Lines are what stands between line feeds. Of lines that are equal or linked by a few edits, the
     first by doc_id and place stays. Lines of fewer than ``shortest`` characters always stay. Two columns
     are added: n_lines and n_removed_lines. A null text stays null and has no lines. Rows that repeat both
     doc_id and text are one document and lose the same lines.

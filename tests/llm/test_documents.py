@@ -125,6 +125,13 @@ def test_similar_lines(spark, docs, empty):
     assert similar_lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    rows = [(1, "Menu\n\nfirst text"), (2, "Menu\n\nMenus\n \nsecond one"), (3, "Menu")]
+    got = similar_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: (x.text, x.n_removed_lines) for x in got} == {
+        1: ("Menu\n\nfirst text", 0), 2: ("\nMenus\n \nsecond one", 1), 3: ("", 1)}
+
+
 def test_lines_with_another_word_are_similar(spark):
     """Lines of all lengths, each with copies up to and just above the allowed number of edits."""
     r = random.Random(4)

@@ -172,15 +172,16 @@ def remove_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE) -> Dat
     """``docs`` with the lines taken out of ``text`` that occur earlier in the corpus, or nearly so.
 
     Lines are what stands between line feeds. Of lines that are equal or linked by a few edits, the
-    first by doc_id and place stays. Lines of fewer than ``shortest`` characters always stay. Two columns
-    are added: n_lines and n_removed_lines. A null text stays null and has no lines. Rows that repeat both
+    first by doc_id and place stays. Lines of fewer than ``shortest`` characters go only if they are
+    equal to an earlier one. Blank lines, which part paragraphs, always stay. Two columns are added: n_lines
+    and n_removed_lines. A null text stays null and has no lines. Rows that repeat both
     doc_id and text are one document and lose the same lines.
     """
     own = F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("mark"))
     spread = docs.where("text is not null").select(own.alias("owner"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    spread = spread.where(F.char_length("line") >= shortest).withColumn("line_id", F.xxhash64("line"))
+    spread = spread.where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
     places = stored(spread.select("owner", "at", "line_id"), "line-places")
-    lines = spread.groupBy("line_id").agg(F.min("line").alias("line"))
+    lines = spread.where(F.char_length("line") >= shortest).groupBy("line_id").agg(F.min("line").alias("line"))
     labels = connected_components(stored(similar_lines(stored(lines, "distinct-lines")), "line-links"))
     place = F.struct(F.col("owner.doc_id").alias("doc_id"), F.col("owner.mark").alias("mark"), "at")
     first = places.groupBy("line_id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))

@@ -121,7 +121,7 @@ def duckdb_rows(folder: str, sql: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("traffic_events", "report_pages", "analytics_properties"):
+    for name in ("traffic_events", "report_pages", "report_archive", "analytics_properties"):
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)

@@ -7,6 +7,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from trafficlens.operators.dashboard import DASHBOARD_COLUMNS, LOCALIZED_HEADERS
 from trafficlens.plans import refresh
@@ -46,6 +47,18 @@ def test_single_file_matches_python_csv(spark, scratch_dir):
     assert open(path, "rb").read() == python_csv(ROWS[:1])
 
 
+def test_header_and_order_of_a_large_shuffled_frame(spark, scratch_dir):
+    n = 200_000
+    rows = spark.range(n).select(F.col("id").alias("line"), *(F.concat(F.lit(c), "id").alias(c) for c in DASHBOARD_COLUMNS))
+    for order_by in ("line", None):
+        path = os.path.join(scratch_dir, f"{order_by}.csv")
+        write_dashboard_csv(rows.repartition(7, F.hash("line")), path, single_file=True, order_by=order_by)
+        lines = open(path, encoding="utf-8", newline="").read().split("\r\n")
+        assert lines[0] == ",".join(LOCALIZED_HEADERS[c] for c in DASHBOARD_COLUMNS) and lines[-1] == ""
+        expected = [",".join(f"{c}{i}" for c in DASHBOARD_COLUMNS) for i in range(n)]
+        assert lines[1:-1] == expected if order_by else sorted(lines[1:-1]) == sorted(expected)
+
+
 def test_embedded_line_break_is_quoted_and_round_trips(spark, scratch_dir):
     path = os.path.join(scratch_dir, "x.csv")
     write_dashboard_csv(spark.createDataFrame(ROWS, SCHEMA), path, single_file=True)

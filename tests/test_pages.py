@@ -28,14 +28,14 @@ def body(rows, total=None):
     return json.dumps(doc)
 
 
-def write_tables(spark, folder, pages):
+def write_tables(spark, folder, pages, table="report_pages"):
     """``pages``: (fetch_id, property_id, offset, limit, payload) tuples; written with two properties."""
     os.makedirs(folder, exist_ok=True)
     t0 = dt.datetime(2025, 3, 1, 10, 0, 0)
     spark.createDataFrame(
         [(f, p, o, lim, t0 + dt.timedelta(seconds=i), pl) for i, (f, p, o, lim, pl) in enumerate(pages)],
         "fetch_id bigint, property_id string, page_offset bigint, page_limit int, fetched_at timestamp_ntz, payload string",
-    ).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "report_pages.parquet"))
+    ).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{table}.parquet"))
     spark.createDataFrame([("p1", "Site", 0), ("p2", "App", 1)],
                           "property_id string, point_of_sale string, property_order int").coalesce(1).write.mode(
         "overwrite").parquet(os.path.join(folder, "analytics_properties.parquet"))

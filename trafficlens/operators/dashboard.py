@@ -70,7 +70,7 @@ def dashboard_from_events(events: DataFrame, properties: DataFrame,
     return dashboard_from_report(traffic_report(registered, start_date, end_date), properties)
 
 
-def dashboard_page_rows(pages: DataFrame, properties: DataFrame) -> DataFrame:
+def dashboard_page_rows(pages: DataFrame, properties: DataFrame, meta: DataFrame | None = None) -> DataFrame:
     """Report rows that reach the dashboard, for every run present in ``pages``.
 
     Pages consumed by the paging walk, rows before the first decoding
@@ -78,9 +78,9 @@ def dashboard_page_rows(pages: DataFrame, properties: DataFrame) -> DataFrame:
     configured properties only. Keeps fetch_id, page_offset, position and
     property_order for ordering; metrics stay text. The page metadata (one
     row per page) is materialized once because the walk and the abort rule
-    read it several times.
+    read it several times; pass it as ``meta`` when it is at hand.
     """
-    meta = materialize(pg.page_table(pages))
+    meta = materialize(pg.page_table(pages)) if meta is None else meta
     rows = pg.filter_valid_rows(pg.isolated_rows(pages, meta)).withColumnRenamed("raw_date", "report_date")
     return tag_property(rows, properties)
 
@@ -97,7 +97,7 @@ def dashboard_from_pages(pages: DataFrame, properties: DataFrame, fetch_id: int
     return project_dashboard(dashboard_page_rows(pages, properties), extra)
 
 
-def ordered_dashboard(pages: DataFrame, properties: DataFrame, fetch_id: int) -> DataFrame:
+def ordered_dashboard(pages: DataFrame, properties: DataFrame, fetch_id: int, meta: DataFrame | None = None) -> DataFrame:
     """Dashboard rows of one run numbered in export order, with ``line_number`` from 1.
 
     Order: property_order, page_offset, position. Line numbers are a page
@@ -105,7 +105,7 @@ def ordered_dashboard(pages: DataFrame, properties: DataFrame, fetch_id: int) ->
     plus the row's rank inside its page, so no global single-task window
     is needed.
     """
-    rows = dashboard_page_rows(pages.where(F.col("fetch_id") == F.lit(fetch_id)), properties)
+    rows = dashboard_page_rows(pages.where(F.col("fetch_id") == F.lit(fetch_id)), properties, meta)
     page_key = ["property_order", "property_id", "page_offset"]
     counts = rows.groupBy(*page_key).agg(F.count(F.lit(1)).alias("_n"))
     w_pages = Window.orderBy(*page_key).rowsBetween(Window.unboundedPreceding, -1)

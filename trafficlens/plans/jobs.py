@@ -8,6 +8,7 @@ also write files live in :mod:`trafficlens.plans.refresh`.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,14 @@ from trafficlens.operators import events as ev
 from trafficlens.operators import graph as gr
 from trafficlens.operators import modeling as mo
 from trafficlens.operators import quality as qa
+from trafficlens.operators import report_runs as rr
 from trafficlens.operators import rollups as ru
 from trafficlens.operators import sessions as se
 from trafficlens.operators import sketches as sk
 from trafficlens.plans import refresh as rf
 from trafficlens.session import materialize, scratch_folder
 from trafficlens.sources import pages as pg
-from trafficlens.sources.tables import read_events, read_pages, read_properties, table_path
+from trafficlens.sources.tables import ARCHIVE, read_events, read_pages, read_properties, table_path
 from trafficlens.streaming import pages as sp
 from trafficlens.streaming import refresh as sr
 from trafficlens.streaming import sessions as ss
@@ -147,6 +149,40 @@ def page_completeness_check(spark: SparkSession, tables: str) -> DataFrame:
     return pg.page_completeness(_page_meta(spark, tables))
 
 
+# ---------------------------------------------------------------- archived report runs
+
+def report_run_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per archived run and configured property, whether its report arrived whole, in part or not at all."""
+    pages, properties = read_pages(spark, tables, ARCHIVE), read_properties(spark, tables)
+    return rr.run_coverage(pages, rr.configured_page_table(pages, properties), properties).select(
+        "fetch_id", "property_id", "point_of_sale", "status", "pages_saved", "rows_kept", "expected_rows", "rows_dropped",
+        "publishable")
+
+
+PUBLISHED = ("fetch_id long, line_number long, point_of_sale string, report_date string, source_medium string, "
+             "campaign string, sessions string, transactions string, revenue string, channel_group string")
+
+
+def publish_checked_export(spark: SparkSession, tables: str, fetch_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Publish the newest whole report run (or the one asked for) as one CSV file; no rows when it is refused."""
+    try:
+        return rf.publish_report_run(spark, tables, out_dir or _work_dir(spark, "published"), fetch_id)
+    except rf.IncompleteRunError as refusal:
+        logging.getLogger(__name__).warning("Not published: %s", refusal)
+        return spark.createDataFrame([], PUBLISHED)
+
+
+def dashboard_through_today(spark: SparkSession, tables: str, out_dir: str | None = None, end_date=None) -> DataFrame:
+    """The newest whole report run, continued from raw events up to today, exported as CSV."""
+    return rf.export_dashboard_through_today(spark, tables, out_dir or _work_dir(spark, "through-today"), end_date)
+
+
+def dashboard_version_history(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Dashboard figures of all whole archived runs with the runs between which each held, written as a table."""
+    path = rf.write_version_history(spark, tables, path or _work_dir(spark, "dashboard-versions"))
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- dashboard rollups
 
 

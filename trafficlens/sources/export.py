@@ -7,9 +7,9 @@ file when there are no rows), previous export replaced.
 
 Lines are encoded with built-in string functions and written with the text
 writer: Spark's CSV writer would turn a line break inside a quoted field
-into CRLF. The header is a one-row DataFrame placed in front with a union,
-so it lands on the first line of a single file, and in a part of its own
-otherwise, where every other part starts with a header too.
+into CRLF. The header is a one-row DataFrame that sorts before all rows of a
+single file; otherwise it gets a part of its own, and every other part starts
+with a header too.
 """
 
 from __future__ import annotations
@@ -31,9 +31,14 @@ def csv_field(c: Column) -> Column:
     return F.when(s.isNull(), F.lit("")).when(s.rlike('[,"\r\n]'), quoted).otherwise(s)
 
 
+def csv_line(columns: list[str]) -> Column:
+    """A row as one CSV line (without line end)."""
+    return F.concat_ws(",", *[csv_field(F.col(c)) for c in columns])
+
+
 def csv_lines(df: DataFrame, columns: list[str]) -> DataFrame:
-    """A single ``value`` column holding each row as one CSV line (without line end)."""
-    return df.select(F.concat_ws(",", *[csv_field(F.col(c)) for c in columns]).alias("value"))
+    """A single ``value`` column holding each row as one CSV line."""
+    return df.select(csv_line(columns).alias("value"))
 
 
 def _header(df: DataFrame, headers: list[str]) -> DataFrame:
@@ -52,17 +57,19 @@ def write_dashboard_csv(df: DataFrame, path: str, localized: bool = True, single
     """
     columns = columns or DASHBOARD_COLUMNS
     headers = [LOCALIZED_HEADERS.get(c, c) if localized else c for c in columns]
-    body = csv_lines(df.orderBy(order_by) if (single_file and order_by) else df, columns)
     header = _header(df, headers)
-    lines = header.unionAll(body)
     if not single_file:
         # The first row of each partition brings the header along, so every part file can be read alone.
         first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
-        titled = body.withColumn("first", first).select(F.explode(F.when(
+        titled = csv_lines(df, columns).withColumn("first", first).select(F.explode(F.when(
             F.col("first"), F.array(F.lit(header.first()[0]), "value")).otherwise(F.array("value"))).alias("value"))
-        lines = header.unionAll(titled)
-        lines.write.mode("overwrite").option("lineSep", LINE_SEP).text(path)
+        header.unionAll(titled).write.mode("overwrite").option("lineSep", LINE_SEP).text(path)
         return
+    # The header takes part in the sort: nothing else fixes the order in which partitions are put together.
+    place = F.col(order_by) if order_by else F.lit(0)
+    body = df.select(F.lit(1).alias("part"), place.alias("place"), csv_line(columns).alias("value"))
+    title = header.select(F.lit(0).alias("part"), F.lit(None).cast(body.schema["place"].dataType).alias("place"), "value")
+    lines = title.unionAll(body).repartition(1).sortWithinPartitions("part", "place").select("value")
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -70,7 +77,7 @@ def write_dashboard_csv(df: DataFrame, path: str, localized: bool = True, single
     fs = target.getFileSystem(conf)
     staging_str = f"{path}.staging-{uuid.uuid4().hex}"
     staging = jvm.org.apache.hadoop.fs.Path(staging_str)
-    lines.coalesce(1).write.mode("overwrite").option("lineSep", LINE_SEP).text(staging_str)
+    lines.write.mode("overwrite").option("lineSep", LINE_SEP).text(staging_str)
     parts = [st.getPath() for st in fs.listStatus(staging) if st.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging_str}, found {len(parts)}")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 EVENTS = "traffic_events"
 PROPERTIES = "analytics_properties"
 PAGES = "report_pages"
+ARCHIVE = "report_archive"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -35,13 +36,13 @@ def read_properties(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PROPERTIES).select("property_id", "point_of_sale", "property_order")
 
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved report pages with ``copy_file`` and ``copy_row``, which tell identical saved copies apart.
+def read_pages(spark: SparkSession, folder: str, table: str = PAGES) -> DataFrame:
+    """Saved report pages (``table`` may name the archive of scheduled runs) with ``copy_file`` and ``copy_row``, which tell identical saved copies apart.
 
     They are the physical position of the row, which is stable when a task is recomputed, so one copy of each page can
     be chosen without shuffling the payloads.
     """
-    df = read_table(spark, folder, PAGES)
+    df = read_table(spark, folder, table)
     return df.select(
         "fetch_id", "property_id", "page_offset", "page_limit", "fetched_at", "payload",
         df["_metadata.file_path"].alias("copy_file"), df["_metadata.row_index"].alias("copy_row"),

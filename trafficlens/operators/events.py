@@ -176,11 +176,11 @@ def first_purchases(events: DataFrame) -> DataFrame:
     """Each distinct purchase ``transaction_id`` at its earliest purchase event (ties: smallest event_id).
 
     Columns: transaction_id, event_ts, event_id, property_id, user_pseudo_id,
-    session_id, source_medium, revenue. Partial aggregation keeps the
+    session_id, source_medium, revenue, campaign. Partial aggregation keeps the
     shuffle to one row per transaction per input partition.
     """
     first = F.min(F.struct("event_ts", "event_id", "property_id", "user_pseudo_id", "session_id",
-                           "source_medium", "revenue"))
+                           "source_medium", "revenue", "campaign"))
     return (
         events.where((F.col("event_name") == "purchase") & F.col("transaction_id").isNotNull())
         .groupBy("transaction_id").agg(first.alias("p"))

@@ -46,6 +46,31 @@ def merge_session_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("sessions_sketch", True)).alias("sessions_approx"))
 
 
+PERIODS = ("week", "month")
+
+
+def _by_period(df: DataFrame, day) -> DataFrame:
+    """``df`` with a row for each period that holds ``day``: ``period`` and its first day."""
+    periods = F.array(*(F.struct(F.lit(p).alias("period"), F.trunc(day, p).alias("period_start")) for p in PERIODS))
+    return df.withColumn("p", F.explode(periods)).select("*", "p.*").drop("p")
+
+
+def session_rollup(events: DataFrame, sketches: DataFrame, start_date=DEFAULT_START, end_date=None) -> DataFrame:
+    """Estimated distinct sessions per property, channel and week or month, from daily ``sketches`` and from ``events``.
+
+    ``sketches`` are stored :func:`daily_session_sketches` of the same days. A session on several days of a period
+    counts once in both estimates.
+    """
+    keys = ["property_id", "channel_group", "period", "period_start"]
+    merged = merge_session_sketches(_by_period(sketches, F.to_date("report_date")), *keys)
+    seen = events.where(F.col("session_id").isNotNull() & event_date_filter("event_ts", start_date, end_date)).select(
+        "property_id", classify_channel("source_medium").alias("channel_group"), "user_pseudo_id", "session_id",
+        F.to_date("event_ts").alias("day"))
+    direct = _by_period(seen, F.col("day")).groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(session_key(), HLL_LG_K)).alias("sessions_direct"))
+    return merged.withColumnRenamed("sessions_approx", "sessions_merged").join(direct, keys, "full")
+
+
 def approx_users_by_channel(sessions: DataFrame) -> DataFrame:
     """Estimated distinct users per property, month and session channel."""
     return sessions.groupBy("property_id", F.date_format("start_ts", "yyyy-MM").alias("month"), "channel_group").agg(

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.channels import DEFAULT_RULES, classify_channel, rules_from_spec
 from trafficlens.operators import attribution as at
+from trafficlens.operators import customers as cu
 from trafficlens.operators import dashboard as dash
 from trafficlens.operators import events as ev
 from trafficlens.operators import graph as gr
+from trafficlens.operators import journeys as jo
 from trafficlens.operators import modeling as mo
 from trafficlens.operators import quality as qa
 from trafficlens.operators import report_runs as rr
@@ -409,6 +411,40 @@ def markov_channel_attribution(spark: SparkSession, tables: str) -> DataFrame:
     return at.markov_removal_effects(spark, at.journey_transitions(session_facts(spark, tables)))
 
 
+def attribution_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchase credit of the last non-direct, first touch and Markov models side by side."""
+    return jo.attribution_comparison(*_transactions(spark, tables))
+
+
+def conversion_paths(spark: SparkSession, tables: str) -> DataFrame:
+    """The sequences of channels that lead to purchases within 90 days, with transactions, revenue and duration."""
+    return jo.conversion_paths(*_transactions(spark, tables))
+
+
+# ---------------------------------------------------------------- customers
+
+
+def customer_value_by_acquisition(spark: SparkSession, tables: str) -> DataFrame:
+    """Cumulative buyers, transactions and revenue by the month and channel of a person's first session."""
+    events = read_events(spark, tables)
+    return cu.customer_value_by_acquisition(*_transactions(spark, tables), events, cu.persons_of(events))
+
+
+def order_facts(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """One row per order with buyer, source, value after refunds and place among the buyer's orders, written as a table."""
+    events = read_events(spark, tables)
+    orders = cu.order_facts(ev.first_purchases(events), ev.session_facts(events), events, cu.persons_of(events))
+    path = path or _work_dir(spark, "orders")
+    orders.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def open_cart_audience(spark: SparkSession, tables: str) -> DataFrame:
+    """People who left a cart and haven't bought since on any device, with the customer ids to reach them."""
+    events = read_events(spark, tables)
+    return cu.open_carts(events, cu.persons_of(events))
+
+
 # ---------------------------------------------------------------- approximate reports
 
 
@@ -417,6 +453,13 @@ def approx_daily_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return sk.approx_daily_sessions(read_events(spark, tables))
 
 
+def session_sketch_rollup(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Weekly and monthly distinct sessions merged from stored daily sketches, next to direct estimates."""
+    path = rf.write_session_sketches(spark, tables, path or _work_dir(spark, "session-sketches"))
+    return sk.session_rollup(read_events(spark, tables), spark.read.parquet(path)).select(
+        "property_id", "channel_group", "period", "period_start", "sessions_merged", "sessions_direct")
+
+
 def approx_users_by_channel(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct users per property, month and channel."""
     return sk.approx_users_by_channel(session_facts(spark, tables))

@@ -28,6 +28,7 @@ MIN_COUNT = 100
 LONGER_SHARE = 100
 TOP = 2000
 BIT_MAP_WORDS = 1 << 20  # of 64 bits
+SPELLED_SHARE = 64
 
 ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 ENDS_WORD = ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
@@ -36,8 +37,8 @@ _PLACES = BYTE_VALUES[:LONGEST]
 GAP = -1
 
 # A row holds the occurrences of one language in a task's share of text. ``words`` lists them in order as places in
-# ``spelling`` and ``hashes``, with GAP between pieces and for words left out. ``keys`` and ``phrases`` are the frequent
-# phrases found there.
+# ``spelling`` and ``hashes``, with GAP between pieces and for words left out. ``keys`` and ``phrases`` spell
+# one in SPELLED_SHARE of the frequent phrases found there, each row others.
 RELATION = ("lang string, spelling array<string>, hashes array<long>, words array<int>, keys array<long>, phrases array<string>")
 
 
@@ -125,6 +126,12 @@ def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bits[keys >> np.uint64(6) & np.uint64(len(bits) - 1)] >> (keys & np.uint64(63)) & np.uint64(1) == 1
 
 
+def _spelled(spelling: list[str], words: np.ndarray, keys: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, list[str]]:
+    """The distinct ``keys`` of the phrases at the places ``at`` of ``words``, and their text."""
+    keys, first = np.unique(keys, return_index=True)
+    return keys.view(np.int64), [" ".join(spelling[w] for w in words[i:i + length]) for i in at[first].tolist()]
+
+
 def _relation_row(lang: str, spelling: list[str], hashes: np.ndarray, words: np.ndarray, bits: np.ndarray,
                   length: int) -> pa.RecordBatch:
     """The occurrences of frequent phrases of ``length`` words; all other words become gaps, and gaps in a row one gap."""
@@ -133,13 +140,14 @@ def _relation_row(lang: str, spelling: list[str], hashes: np.ndarray, words: np.
     stays = np.zeros(len(words), bool)
     for i in range(length):
         stays[frequent + i] = True
-    keys, first = np.unique(keys[frequent], return_index=True)
-    phrases = [" ".join(spelling[w] for w in words[at:at + length]) for at in frequent[first].tolist()]
+    keys = keys[frequent]
+    own = mix(keys ^ np.bitwise_xor.reduce(keys)) % np.uint64(SPELLED_SHARE) == 0
+    keys, phrases = _spelled(spelling, words, keys[own], frequent[own], length)
     words = np.where(stays, words, GAP)[stays | np.r_[False, stays[:-1]]]
     used, words_used = np.unique(words[words != GAP], return_inverse=True)
     words[words != GAP] = words_used
     columns = [[lang], [[spelling[w] for w in used]], [hashes[used].view(np.int64)], [words.astype(np.int32)],
-               [keys.view(np.int64)], [phrases]]
+               [keys], [phrases]]
     types = [pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()),
              pa.list_(pa.string())]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
@@ -181,6 +189,35 @@ def reduced(relation: DataFrame, bits: np.ndarray, length: int) -> DataFrame:
     return relation.select("lang", "spelling", "hashes", "words").mapInArrow(reduce_rows, RELATION)
 
 
+def spelled_phrases(relation: DataFrame, counts: DataFrame, length: int) -> DataFrame:
+    """``counts`` (lang, key, n) with each phrase's text.
+
+    A frequent phrase occurs in many rows of the relation, and a few of them spell it. The phrases that none of
+    their rows spells are looked up in all.
+    """
+    ready = relation.select("lang", F.explode(F.arrays_zip("keys", "phrases")).alias("p")).select(
+        "lang", F.col("p.keys").alias("key"), F.col("p.phrases").alias("phrase")).distinct()
+    known = stored(counts.join(ready, ["lang", "key"], "left"), "spelled-phrases")
+    lost = known.where("phrase is null").drop("phrase")
+    if lost.isEmpty():
+        return known
+    bits = bit_map(lost)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, spelling, hashes, words in zip(*batch.columns):
+                words = words.values.to_numpy()
+                keys = phrase_keys(hashes.values.to_numpy().view(np.uint64)[words], length)
+                at = np.flatnonzero(_has(bits, keys) & _joined(words, length))
+                if len(at):
+                    keys, phrases = _spelled(spelling.as_py(), words, keys[at], at, length)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(keys), pa.string()), pa.array(keys),
+                                                      pa.array(phrases, pa.string())], ["lang", "key", "phrase"])
+
+    found = relation.select("lang", "spelling", "hashes", "words").mapInArrow(spell, "lang string, key long, phrase string")
+    return known.where("phrase is not null").unionByName(lost.join(found.distinct(), ["lang", "key"]))
+
+
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words with ``min_count`` occurrences or more, and the words of each language.
 
@@ -194,9 +231,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
             counts = stored(phrase_counts(relation, length).where(F.col("n") >= min_count), "phrase-counts")
         bits = bit_map(counts)
         relation = stored(word_relation(texts, bits) if relation is None else reduced(relation, bits, length), "occurrences")
-        spelled = relation.select("lang", F.explode(F.arrays_zip("keys", "phrases")).alias("p")).select(
-            "lang", F.col("p.keys").alias("key"), F.col("p.phrases").alias("phrase")).distinct()
-        found.append(counts.join(spelled, ["lang", "key"]).select("lang", "phrase", F.lit(length).alias("length"), F.col("n").alias("a")))
+        found.append(spelled_phrases(relation, counts, length).select(
+            "lang", "phrase", F.lit(length).alias("length"), F.col("n").alias("a")))
     return stored(reduce(DataFrame.unionAll, found), "frequent-phrases"), words.groupBy("lang").agg(F.sum("n").alias("n"))
 
 

@@ -54,13 +54,16 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the column ``decoded``: the bytes that the ids stand for."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(vocabulary)
+        tokens = pa.array(load_encoder(vocabulary).token_bytes, pa.binary())
         for batch in batches:
             ids = batch.column("ids")
-            flat, ends = ids.flatten().to_pylist(), np.cumsum(ids.value_lengths().to_numpy(False)).tolist()
-            texts = [encoder.decode(flat[a:b]) for a, b in zip([0, *ends], ends)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
+            # The bytes of all tokens stand one after another; each text only needs its bounds there.
+            joined = tokens.take(ids.flatten())
+            _, bounds, data = joined.buffers()
+            ends = np.cumsum(np.r_[0, ids.value_lengths().fill_null(0).to_numpy(False)])
+            starts = np.frombuffer(bounds, np.int32)[ends] if len(joined) else ends.astype(np.int32)
+            texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(starts), data])
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     kept = encoded.select("doc_id", "ids")
     return kept.mapInArrow(decode, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, "

@@ -213,13 +213,31 @@ def test_fertility_keeps_prose_and_rejects_symbols(spark, empty):
     noisy = " ".join(w + "%%%$$$" for w in prose.split())
     frame = spark.createDataFrame([(1, prose, "en"), (2, noisy, "en"), (3, None, None), (4, "short", "xx")],
                                   "doc_id long, text string, lang string")
-    files = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    files = vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model")
     got = {r.doc_id: (r.base_failed, r.kept) for r in fertility.judge(fertility.measure_documents(frame, *files)).collect()}
     assert got == {1: (False, True), 2: (False, False), 3: (True, False), 4: (True, False)}
     assert fertility.repeated_words("a b c d a b c e".split()) == 6
+    assert fertility.fallback_share("a 龘 é\n", 3, fertility.spelled_characters(files[1])) == 1 / 3
     assert fertility.measure_documents(empty, *files).count() == 0
 
 
+def test_base_measures_equal_brute_force(spark, docs, corpus):
+    files = vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model")
+    r = random.Random(8)
+    texts = dict(corpus) | {1000 + i: "".join(r.choice(["a b c", "é", "#", "\n", " ", "\x1c", "\u3000", "<x>"]) for _ in range(40))
+                            for i in range(60)}
+    frame = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    got = {m.doc_id: (m.n_words, m.word_chars, m.n_symbols, m.n_dup_lines, m.n_repeat_words)
+           for m in fertility.measure_documents(frame, *files).collect()}
+    for doc_id, text in texts.items():
+        words = WORD.findall(text or "")
+        lines = [line for line in (text or "").split("\n") if WORD.search(line)]
+        windows = Counter(zip(words, words[1:], words[2:]))
+        again = {i + k for i, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for k in range(3)}
+        assert got[doc_id] == (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""),
+                               sum(line in lines[:i] for i, line in enumerate(lines)), len(again))
+
+
 def test_language_model_prefers_frequent_wording(spark, empty):
     rows = [(1, "the cat sat"), (2, "the cat sat"), (3, "sat zebra the"), (4, None), (5, "word")]
     got = {r.doc_id: r for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
@@ -257,3 +275,11 @@ def test_toxicity_on_unseen_documents(spark, empty):
     assert np.mean([(got[i] >= 0.5) == labels[240 + i] for i in range(60)]) >= 0.95
     assert got[98] == got[99] < 0.5
     assert toxicity.score_toxicity(empty, network).count() == 0
+
+
+def test_toxicity_without_labels(spark, docs, empty):
+    labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
+    for given, known in ((docs, labels), (docs, labels.limit(0)), (empty, labels)):
+        network = toxicity.train_on(given, known)
+        scores = toxicity.score_toxicity(docs, network).collect()
+        assert len(scores) == docs.count() and all(0 <= r.score < 0.5 for r in scores)

@@ -8,25 +8,30 @@ checks come first.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.corpus import documents, text_groups
-from trafficlens.llm.vocabulary import MEMORY_PIECES, load_encoder, tokenizer_folder
+from trafficlens.llm.vocabulary import tokenizer_folder
 
-BYTE_VOCABULARY = "byte_bpe_50k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 FALLBACK_VOCABULARY = "piece_bpe_32k.model"
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = "#*$%&|<>"
+# How the ranked vocabularies split a text before they merge bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FEWEST_WORDS = 50
 
 # First code point of each range of scripts; characters below the second entry are Latin.
@@ -66,23 +71,26 @@ BANDS = {
 ANY_SCRIPT = Band((0.3, 8.0), 0.90, 0.25)
 
 
-class FallbackCounter:
-    """Share of a vocabulary's tokens that are single bytes, each distinct word encoded once."""
+@lru_cache(maxsize=1)
+def token_encoder(path: str) -> tiktoken.Encoding:
+    """The encoder of a file of base64 tokens and merge ranks."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("fertility", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def __init__(self, path: str):
-        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.is_byte = [self.model.is_byte(i) for i in range(self.model.get_piece_size())]
-        self.memory: dict[str, int] = {}
 
-    def share(self, words: list[str]) -> float:
-        unknown = list(set(words).difference(self.memory))
-        if len(self.memory) + len(unknown) > MEMORY_PIECES:
-            self.memory.clear()
-            unknown = list(set(words))
-        for word, ids in zip(unknown, self.model.encode(unknown, num_threads=1)):
-            self.memory[word] = len(ids) << 32 | sum(map(self.is_byte.__getitem__, ids))
-        total = sum(map(self.memory.__getitem__, words))
-        return (total & 0xFFFFFFFF) / max(1, total >> 32)
+@lru_cache(maxsize=1)
+def spelled_characters(path: str) -> frozenset[str]:
+    """Characters that a vocabulary with byte fallback has a piece for; it writes all others as single bytes."""
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()) if not model.is_byte(i))
+    return frozenset(piece for piece in pieces if len(piece) == 1)
+
+
+def fallback_share(text: str, characters: int, spelled: frozenset[str]) -> float:
+    """Share of a text's word ``characters`` that fall back to bytes."""
+    lost = [c for c in set(text).difference(spelled) if WORD.match(c)]
+    return sum(map(text.count, lost)) / max(1, characters)
 
 
 def main_script(text: str) -> str:
@@ -127,18 +135,18 @@ def measure_documents(docs: DataFrame, byte_vocabulary: str, fallback_vocabulary
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, fallback = load_encoder(byte_vocabulary), FallbackCounter(fallback_vocabulary)
+        encoder, spelled = token_encoder(byte_vocabulary), spelled_characters(fallback_vocabulary)
         for keys, texts in text_groups(batches):
             rows = []
             for key, text in zip(keys, texts):
                 text = text or ""
                 words = WORD.findall(text)
                 lines = [line for line in text.split("\n") if WORD.search(line)]
-                ids = encoder.encode(text)
+                ids = np.array(encoder.encode_ordinary(text))
                 characters, symbols = sum(map(len, words)), sum(map(text.count, SYMBOLS))
                 rows.append((key["doc_id"], len(words), characters, symbols,
                              len(lines) - len(set(lines)), repeated_words(words), key["lang"], main_script(text),
-                             (characters - symbols) / max(1, len(ids)), fallback.share(words), entropy_share(ids)))
+                             (characters - symbols) / max(1, len(ids)), fallback_share(text, characters, spelled), entropy_share(ids)))
             yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], schema=schema)
 
     kinds = {"long": pa.int64(), "double": pa.float64(), "string": pa.string()}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trafficlens.session import scratch_folder
 
 TEXT_BYTES_AT_ONCE = 8_000_000
+ROW_BYTES = 100  # that a row takes besides its text
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -26,7 +27,7 @@ def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[
         for doc_id, text in zip(batch.column(0), batch.column(1)):
             ids.append(doc_id.as_py())
             texts.append(text.as_py())
-            held += len(texts[-1] or "")
+            held += len(texts[-1] or "") + ROW_BYTES
             if held >= TEXT_BYTES_AT_ONCE:
                 yield ids, texts
                 ids, texts, held = [], [], 0

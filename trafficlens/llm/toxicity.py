@@ -163,7 +163,12 @@ def train(texts: list[str | None], labels: np.ndarray, passes: int = PASSES) ->
     """A network fitted to texts with labels 0 and 1.
 
     A word's own vector says how much more often toxic documents have it than others, and how frequent it is.
+    Without texts, every score is that of the bias alone, below one half.
     """
+    if not texts:
+        net = Network(np.empty(0, np.uint64))
+        net.p["out"][:] = 0
+        return net
     w = Windows(texts)
     seen = np.stack(np.divmod(np.unique(w.owner * (len(w.words) + 1) + w.numbers), len(w.words) + 1))
     seen = seen[:, seen[1] > 0]

@@ -12,9 +12,13 @@ from trafficlens.functions.channels import classify_channel
 from trafficlens.operators.attribution import MONEY
 from trafficlens.operators.events import dedupe_events
 from trafficlens.operators.graph import client_customer_edges, connected_clients
+from trafficlens.session import materialize
 
 CLIENT = "user_pseudo_id"
 
+# Campaign labels that mean no campaign.
+NO_CAMPAIGN = ["", "(not set)", "(direct)", "(organic)", "(referral)"]
+
 
 def with_person(df: DataFrame, persons: DataFrame) -> DataFrame:
     """``df`` with ``person_id`` of its client ids. ``persons``: client, person_id of those that logged in."""
@@ -107,3 +111,18 @@ def open_carts(events: DataFrame, persons: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("customer")).alias("customer_ids"))
     return carts.join(customers, "person_id", "left").withColumn(
         "customer_ids", F.coalesce("customer_ids", F.array().cast("array<string>")))
+
+
+def campaign_overlap(sessions: DataFrame, persons: DataFrame) -> DataFrame:
+    """How many people each pair of campaigns reaches in common, with the people each reaches alone or not."""
+    reached = with_person(sessions.where(F.col("campaign").isNotNull() & ~F.col("campaign").isin(NO_CAMPAIGN)).select(
+        CLIENT, "campaign").distinct(), persons).select("person_id", "campaign").distinct()
+    reached = materialize(reached)
+    sizes = reached.groupBy("campaign").agg(F.count(F.lit(1)).alias("persons"))
+    a, b = (reached.select("person_id", F.col("campaign").alias(f"campaign_{side}")) for side in "ab")
+    pairs = a.join(b, "person_id").where("campaign_a < campaign_b").groupBy("campaign_a", "campaign_b").agg(
+        F.count(F.lit(1)).alias("persons_both"))
+    for side in "ab":
+        pairs = pairs.join(sizes.select(F.col("campaign").alias(f"campaign_{side}"), F.col("persons").alias(f"persons_{side}")), f"campaign_{side}")
+    return pairs.select("campaign_a", "campaign_b", "persons_a", "persons_b", "persons_both",
+                        (F.col("persons_both") / F.least("persons_a", "persons_b")).alias("share_of_smaller"))

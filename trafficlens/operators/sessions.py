@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.functions.cleaning import fill_not_set
 from trafficlens.functions.urls import query_param, strip_query
+from trafficlens.operators.events import DEFAULT_START, event_date_filter
+from trafficlens.session import materialize
 
 MONEY = "decimal(38,2)"
 
@@ -117,3 +120,30 @@ def utm_source_mismatch(sessions_with_landing: DataFrame) -> DataFrame:
     differs = F.col("source_medium").isNull() | (F.lower("url_source_medium") != recorded)
     return s.where(F.col("_src").isNotNull() & differs).select(
         "user_pseudo_id", "session_id", "source_medium", "url_source_medium")
+
+
+def drilldown(sessions: DataFrame, properties: DataFrame, start_date=DEFAULT_START, end_date=None) -> DataFrame:
+    """Sessions, distinct users, purchases and revenue for every level of the dashboard.
+
+    Levels are a day, a month or the whole range; one point of sale or all; and all traffic, a channel, a source /
+    medium or a campaign. Columns below a row's level are null. Sessions are first summed per user and campaign, for
+    days, then months, then the range, and only those sums are repeated for the levels above.
+    """
+    labels = ["point_of_sale", "channel_group", "source_medium", "campaign"]
+    sums = [F.sum("sessions").alias("sessions"), F.sum("purchases").alias("purchases"), F.sum("revenue").cast(MONEY).alias("revenue")]
+    visits = sessions.where(event_date_filter("start_ts", start_date, end_date)).join(
+        properties.select("property_id", "point_of_sale"), "property_id")
+    base = visits.select(
+        F.to_date("start_ts").alias("period_start"), "point_of_sale", "channel_group", fill_not_set("source_medium").alias("source_medium"),
+        fill_not_set("campaign").alias("campaign"), "user_pseudo_id", F.lit(1).alias("sessions"), "purchases", "revenue")
+    levels = F.array(*(F.struct(*(F.when(F.lit(i < depth if i else shop), F.col(c)).alias(c) for i, c in enumerate(labels)))
+                       for shop in (True, False) for depth in range(1, len(labels) + 1)))
+    out = None
+    for period, first_day in (("day", F.col("period_start")), ("month", F.trunc("period_start", "month")), ("all", F.lit(start_date).cast("date"))):
+        base = materialize(base.groupBy(first_day.alias("period_start"), *labels, "user_pseudo_id").agg(*sums))
+        by_user = base.select("period_start", "user_pseudo_id", "sessions", "purchases", "revenue", F.explode(levels).alias("level"))
+        by_user = by_user.groupBy("period_start", "level", "user_pseudo_id").agg(*sums)
+        rows = by_user.groupBy("period_start", "level").agg(F.count("user_pseudo_id").alias("users"), *sums).select(
+            F.lit(period).alias("period"), "period_start", "level.*", "sessions", "users", "purchases", "revenue")
+        out = rows if out is None else out.unionAll(rows)
+    return out

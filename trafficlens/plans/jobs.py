@@ -185,6 +185,13 @@ def dashboard_version_history(spark: SparkSession, tables: str, path: str | None
     return spark.read.parquet(path)
 
 
+def report_settling_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of a day's later figures a report states one, two or more days after it."""
+    pages, properties = read_pages(spark, tables, ARCHIVE), read_properties(spark, tables)
+    meta = rr.configured_page_table(pages, properties)
+    return rr.settling_curve(pages, meta, materialize(rr.run_coverage(pages, meta, properties)), properties)
+
+
 # ---------------------------------------------------------------- dashboard rollups
 
 
@@ -380,6 +387,13 @@ def utm_source_mismatch(spark: SparkSession, tables: str) -> DataFrame:
     return se.utm_source_mismatch(ev.session_facts(read_events(spark, tables), landing=True))
 
 
+def dashboard_drilldown(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Totals for every level of the dashboard, each user counted once per level, written as a table."""
+    path = path or _work_dir(spark, "drilldown")
+    se.drilldown(session_facts(spark, tables), read_properties(spark, tables)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- attribution
 
 
@@ -439,6 +453,11 @@ def order_facts(spark: SparkSession, tables: str, path: str | None = None) -> Da
     return spark.read.parquet(path)
 
 
+def campaign_audience_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """How many people each pair of campaigns reaches in common, across site and app."""
+    return cu.campaign_overlap(session_facts(spark, tables), cu.persons_of(read_events(spark, tables)))
+
+
 def open_cart_audience(spark: SparkSession, tables: str) -> DataFrame:
     """People who left a cart and haven't bought since on any device, with the customer ids to reach them."""
     events = read_events(spark, tables)

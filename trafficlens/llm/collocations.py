@@ -52,10 +52,13 @@ def _words(texts: list[str | None]) -> tuple[bytes, np.ndarray, np.ndarray, np.n
     starts = np.flatnonzero(first)
     if not len(starts):
         return text, starts, np.empty(0, np.uint64), np.empty(0, bool)
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    place = np.arange(starts[0], len(data), dtype=np.int32)
+    place -= np.repeat(starts.astype(np.int32), np.diff(starts, append=len(data)))
     powers = np.cumprod(np.full(int(place.max()) + 1, _STEP))
-    values = np.where(blank, np.uint64(0), BYTE_VALUES[data])[starts[0]:] * powers[place]
-    piece = np.cumsum(ENDS_PIECE[data])[starts]
+    values = BYTE_VALUES[data[starts[0]:]]
+    values *= powers[place]
+    values[blank[starts[0]:]] = 0
+    piece = np.cumsum(ENDS_PIECE[data], dtype=np.int32)[starts]
     return text, starts, mix(np.add.reduceat(values, starts - starts[0])), np.diff(piece, prepend=-1) > 0
 
 

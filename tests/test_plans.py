@@ -51,3 +51,10 @@ def test_session_facts_shuffle_layout(spark, tables_small):
 def test_dashboard_join_is_broadcast(spark, tables_small):
     plan = executed_plan(jobs.dashboard_export_from_events(spark, tables_small))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("name,passes", [("filter_valid_rows", 2), ("report_page_ingest", 2), ("scan_report_pages", 2)])
+def test_payloads_are_parsed_once_a_pass(spark, tables_small, name, passes):
+    # One pass chooses a copy of each page, the other reads the rows.
+    plan = getattr(jobs, name)(spark, tables_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == passes

@@ -10,7 +10,7 @@ import pytest
 
 from tests.test_pages import body, row, write_tables
 from trafficlens.operators import report_runs as rr
-from trafficlens.operators.dashboard import DASHBOARD_COLUMNS, LOCALIZED_HEADERS
+from trafficlens.operators.dashboard import DASHBOARD_COLUMNS, LOCALIZED_HEADERS, union_properties
 from trafficlens.plans import jobs, refresh
 from trafficlens.sources.tables import ARCHIVE
 
@@ -78,3 +78,9 @@ def test_versions_give_back_every_run(spark, scratch_dir):
     for fetch_id in (7, 3, 4, 9):
         held = rr.figures_as_of(versions, runs, fetch_id).drop("valid_from", "valid_to").collect()
         assert Counter((fetch_id, *r) for r in held) == Counter({k: n for k, n in figures.items() if k[0] == fetch_id})
+
+
+def test_rows_of_both_origins_stay(spark, scratch_dir):
+    one = spark.createDataFrame([("a", 1), ("a", 1)], "x string, y int")
+    other = spark.createDataFrame([(1, "a")], "y int, x string")
+    assert [tuple(r) for r in union_properties(one, other).collect()] == [("a", 1)] * 3

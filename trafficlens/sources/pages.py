@@ -41,7 +41,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``row_count``, ``error``, ``failed``, ``failure_reason``, ``rows`` and ``n_rows``."""
     # Read as the only element of an array: text after the object then makes the payload malformed.
     found = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), PAYLOAD_SCHEMA)
-    parsed = pages.withColumn("_j", F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    # Exploded as a single element, so that the optimizer can't repeat the parsing in each expression that reads it.
+    parsed = pages.withColumn("_found", F.explode_outer(F.array(found))).withColumn(
+        "_j", F.when(F.size("_found") == 1, F.get("_found", F.lit(0))))
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null_payload"))
         .when(F.trim(F.col("payload")) == "", F.lit("empty_payload"))
@@ -58,7 +60,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .withColumn("rows", F.when(~failed, F.col("_j.rows")))
         .withColumn("n_rows", F.coalesce(F.size(F.col("rows")), F.lit(0)).cast("long"))
         .withColumn("first_defect", first_defect_position(F.col("rows")))
-        .drop("_j")
+        .drop("_found", "_j")
     )
 
 

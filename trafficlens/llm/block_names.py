@@ -29,10 +29,12 @@ def normalised(text: Column) -> Column:
 def sorted_names(values: DataFrame) -> DataFrame:
     """The distinct rows of ``values`` with ``name``, an integer that follows their sort order.
 
-    The names are written down at once, so that a repeated task cannot change them.
+    They are sorted by hash first, so that Spark's driver samples hashes and no blocks to divide them. The names are
+    written down at once, so that a repeated task cannot change them.
     """
-    distinct = values.distinct().repartitionByRange(*values.columns).sortWithinPartitions(*values.columns)
-    return stored(distinct.withColumn("name", F.monotonically_increasing_id()), "block-names")
+    distinct = values.distinct().withColumn("place", F.xxhash64(*values.columns))
+    ordered = distinct.repartitionByRange("place").sortWithinPartitions("place", *values.columns).drop("place")
+    return stored(ordered.withColumn("name", F.monotonically_increasing_id()), "block-names")
 
 
 def name_texts(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

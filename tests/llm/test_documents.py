@@ -13,8 +13,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from trafficlens.llm import (block_names, byte_pairs, fertility, language_model, near_duplicates, packing, range_coder,
-                             repeated_passages, similar_lines, token_files, toxicity)
+from trafficlens.llm import (block_names, byte_pairs, fertility, hash_totals, language_model, near_duplicates, packing,
+                             range_coder, repeated_passages, similar_lines, token_files, toxicity)
+from trafficlens.llm.corpus import text_groups
 
 SCHEMA = "doc_id long, text string, lang string, ids string, score string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -246,17 +247,42 @@ def test_language_model_prefers_frequent_wording(spark, empty):
     assert language_model.score_documents(empty).count() == 0
 
 
-def test_language_model_scores_follow_exact_counts(spark, corpus):
+def test_language_model_scores_follow_exact_counts(spark, corpus, monkeypatch):
     """The last text holds so many rare words that any sharing of counts between words would show."""
+    monkeypatch.setattr(hash_totals, "BUCKET_HASHES", 5000)
+    monkeypatch.setattr(language_model, "text_groups", lambda batches: (
+        (ids[i:i + 9], texts[i:i + 9]) for ids, texts in text_groups(batches) for i in range(0, len(ids), 9)))
     rows = [*corpus, (len(corpus) + 1, " ".join(f"rare{i}" for i in range(6000)) + " one a b")]
     texts = {d: WORD.findall((t or "").lower()) for d, t in rows}
-    words = Counter(w for t in texts.values() for w in t)
-    pairs = Counter(p for t in texts.values() for p in zip(t, t[1:]))
+
+    def ngrams(words):
+        return Counter(tuple(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
+
+    every = sum((ngrams(t) for t in texts.values()), Counter())
+    n_words, steps = sum(map(len, texts.values())), Counter()
     for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect():
-        own = Counter(zip(texts[r.doc_id], texts[r.doc_id][1:]))
-        score = sum(n * np.log2((pairs[p] - n) / words[p[0]] if pairs[p] > n else 0.4 * words[p[1]] / words.total())
-                    for p, n in own.items())
-        assert (r.n_pairs, r.log2_score) == (own.total(), pytest.approx(score, rel=1e-9))
+        words, own, score = texts[r.doc_id], ngrams(texts[r.doc_id]), 0
+        for i in range(1, len(words)):
+            factor = 1
+            for n in (3, 2):
+                gram = tuple(words[i + 1 - n:i + 1]) if i + 1 >= n else None
+                if gram and every[gram] > own[gram]:
+                    score += np.log2(factor * (every[gram] - own[gram]) / (every[gram[:-1]] - own[gram[:-1]]))
+                    break
+                factor *= 0.4 if gram else 1
+            else:
+                n = 1
+                score += np.log2(factor * every[words[i],] / n_words)
+            steps[n] += 1
+        assert (r.n_pairs, r.log2_score) == (max(0, len(words) - 1), pytest.approx(score, rel=1e-9))
+    assert min(steps[n] for n in (1, 2, 3)) > 100
+
+
+def test_packed_integers_come_back():
+    for values in ([], [0], [0, 255, 256], [3, 2**63, 2**64 - 1]):
+        values = np.array(values, np.uint64)
+        assert (hash_totals.unpack(hash_totals.pack(values)) == values).all()
+        assert (hash_totals.unpack_sorted(hash_totals.pack_sorted(values)) == values).all()
 
 
 def test_toxicity_on_unseen_documents(spark, empty):

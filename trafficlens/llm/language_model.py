@@ -1,16 +1,16 @@
-"""Language-model scores of documents from word-pair counts of the whole corpus, with stupid backoff.
+"""Language-model scores of documents from n-gram counts of the whole corpus, with stupid backoff.
 
-A word after another word scores the share of the first word's occurrences that the pair makes up.
-A pair that no other document has backs off to the word's own share of the corpus, times a constant.
+A word scores the share of its two predecessors' occurrences that it follows. Where no other text has the
+three words together, it backs off to the pair with its predecessor, and then to its own share of the corpus,
+each time at a constant factor.
 
-Pair counts and word counts are tables keyed by hash, so both grow with the corpus and stay exact. Each
-document's pairs are exploded and joined to the pair counts. A known pair then needs the count of its
-first word only, an unknown one that of its second, so a single join to the word counts serves both.
+Counts of words, pairs and triples are exact and grow with the corpus. They are added up in tables
+partitioned by hash, joined to the n-grams of each block of texts, and summed per document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,87 +18,82 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.corpus import documents, stored, text_groups
-from trafficlens.llm.hashing import word_hashes
+from trafficlens.llm.hash_totals import hash_totals, joined_totals, pack, pack_sorted, unpack, unpack_sorted
+from trafficlens.llm.hashing import mix, word_hashes
 
 BACKOFF = 0.4
 
 
-def _words(texts: list[str | None]) -> np.ndarray:
-    return word_hashes(texts)[0].view(np.int64)
+def word_blocks(docs: DataFrame) -> DataFrame:
+    """Texts in blocks: doc_ids, their lengths in words, and all words as places in the block's sorted vocabulary."""
 
-
-def _pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each pair of neighbours in a text, its hash, the first word's hash and the text's number.
-
-    A pair's hash is the first word's, rotated by one bit, XOR the second's: either word gives the other.
-    """
-    words, counts = word_hashes(texts)
-    owner = np.repeat(np.arange(len(texts)), counts)
-    place = np.flatnonzero(owner[1:] == owner[:-1])
-    first = words[place]
-    pairs = (first << np.uint64(1) | first >> np.uint64(63)) ^ words[place + 1]
-    return pairs.view(np.int64), first.view(np.int64), owner[place]
-
-
-def _counts(docs: DataFrame, hashes: Callable[[list[str | None]], np.ndarray], key: str) -> DataFrame:
-    """``key``, total: how often each of the texts' ``hashes`` occurs in the corpus."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_groups(batches):
-            found, n = np.unique(hashes(texts), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], [key, "n"])
-
-    return docs.select("doc_id", "text").mapInArrow(count, f"{key} long, n long").groupBy(key).agg(F.sum("n").alias("total"))
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """word (hash), total: occurrences of every word of the corpus."""
-    return _counts(docs, _words, "word")
-
-
-def pair_counts(docs: DataFrame) -> DataFrame:
-    """pair (hash), total: occurrences of the word pairs found more than once in the corpus."""
-    return _counts(docs, lambda texts: _pairs(texts)[0], "pair").where("total > 1")
-
-
-def document_pairs(docs: DataFrame) -> DataFrame:
-    """doc_id, pair, first, n: each document's distinct word pairs, their first words and how often it has them."""
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts in text_groups(batches):
-            pairs, words, owner = _pairs(texts)
-            order = np.lexsort((pairs, owner))
-            pairs, words, owner = pairs[order], words[order], owner[order]
-            first = np.flatnonzero(np.r_[True, (pairs[1:] != pairs[:-1]) | (owner[1:] != owner[:-1])][:len(pairs)])
-            ids = pa.array(doc_ids, pa.int64()).take(pa.array(owner[first]))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(pairs[first]), pa.array(words[first]),
-                                              pa.array(np.diff(first, append=len(pairs)))], ["doc_id", "pair", "first", "n"])
+            words, lengths = word_hashes(texts)
+            vocabulary, places = np.unique(words, return_inverse=True)
+            yield pa.RecordBatch.from_pydict({
+                "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())), "lengths": pa.array([lengths], pa.list_(pa.int64())),
+                "n_words": [len(words)], "vocabulary": [pack_sorted(vocabulary)], "words": [pack(places)]})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        explode, "doc_id long, pair long, first long, n long")
+        gather, "doc_ids array<long>, lengths array<long>, n_words long, vocabulary binary, words binary"
+    ).withColumn("block", F.monotonically_increasing_id())
+
+
+def _ngrams(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, then pairs, then triples of a block; the text of each word; where pairs and triples end."""
+    words = unpack_sorted(block["vocabulary"])[unpack(block["words"]).astype(np.int64)]
+    lengths = np.array(block["lengths"], np.int64)
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    second, third = np.flatnonzero(place >= 1), np.flatnonzero(place >= 2)
+    pairs = np.zeros_like(words)
+    pairs[second] = mix(words[second - 1] + np.uint64(1)) ^ words[second]
+    triples = mix(pairs[third - 1] + np.uint64(1)) ^ words[third]
+    return np.concatenate([words, pairs[second], triples]), text, second, third
+
+
+def _block_scores(block: dict, totals: np.ndarray, corpus_words: int, backoff: float) -> np.ndarray:
+    """Sum of log2 scores of each text of a block; ``totals`` belong to its distinct n-grams in ascending order."""
+    ngrams, text, second, third = _ngrams(block)
+    _, at = np.unique(ngrams, return_inverse=True)
+    owner = np.concatenate([text, text[second], text[third]])
+    _, same, own = np.unique(owner * max(1, len(totals)) + at, return_inverse=True, return_counts=True)
+    total = totals[at]
+    other_words, other_pairs, other_triples = np.split(total - own[same], [len(text), len(text) + len(second)])
+    pairs = np.zeros(len(text), np.int64)
+    pairs[second] = other_pairs
+    score = np.zeros(len(text))
+    score[second] = np.log2(backoff * total[second] / max(1, corpus_words))
+    known = second[other_pairs > 0]
+    score[known] = np.log2(pairs[known] / other_words[known - 1])
+    score[third] += np.log2(backoff)
+    known = third[other_triples > 0]
+    score[known] = np.log2(other_triples[other_triples > 0] / pairs[known - 1])
+    return np.bincount(text, weights=score, minlength=len(block["lengths"])).astype(float)
 
 
 def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
-    """doc_id, n_pairs, log2_score (sum over the document's word pairs) and perplexity.
+    """doc_id, n_pairs, log2_score (sum over all words but the first) and perplexity.
 
-    Pairs count as known when other occurrences than the document's own exist. Texts with fewer than
-    two words have no pairs, score 0 and no perplexity. Rows that share a doc_id are summed.
+    Counts leave out the text's own occurrences, except in a word's own share of the corpus. Texts with fewer
+    than two words have no pairs, score 0 and no perplexity. Rows that share a doc_id are summed.
     """
-    words = stored(word_counts(docs), "word-counts")
-    corpus_words = words.agg(F.sum("total")).first()[0] or 1
-    others = F.coalesce("total", F.lit(0)) - F.col("n")
-    second = F.shiftleft("first", 1).bitwiseOR(F.shiftrightunsigned("first", 63)).bitwiseXOR(F.col("pair"))
-    looked_up = document_pairs(docs).join(pair_counts(docs), "pair", "left").select(
-        "doc_id", "n", others.alias("others"), F.when(others > 0, F.col("first")).otherwise(second).alias("word"))
-    score = F.when(F.col("others") > 0, F.log2("others") - F.log2("total")).otherwise(
-        F.log2("total") + float(np.log2(backoff) - np.log2(corpus_words)))
-    sums = looked_up.join(words, "word").groupBy("doc_id").agg(
-        F.sum("n").alias("n_pairs"), F.sum(F.col("n") * score).alias("log2_score"))
-    scored = stored(sums, "document-scores").withColumnRenamed("doc_id", "scored_id")
-    ids = docs.select(F.col("doc_id").cast("long")).distinct()
-    return ids.join(scored, F.col("doc_id").eqNullSafe(F.col("scored_id")), "left").select(
-        "doc_id", F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"), F.coalesce("log2_score", F.lit(0.0)).alias("log2_score"),
-        F.pow(F.lit(2.0), -F.col("log2_score") / F.col("n_pairs")).alias("perplexity"))
+    blocks = stored(word_blocks(docs), "word-blocks")
+    corpus_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    totals = hash_totals(blocks, lambda block: _ngrams(block)[0], 3 * corpus_words)
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        block = texts.to_pylist()[0]
+        return pa.table({"doc_id": pa.array(block["doc_ids"], pa.int64()),
+                         "n_pairs": np.maximum(np.array(block["lengths"], np.int64) - 1, 0),
+                         "log2_score": _block_scores(block, joined_totals(answers), corpus_words, backoff)})
+
+    scored = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+        score, "doc_id long, n_pairs long, log2_score double")
+    sums = scored.groupBy("doc_id").agg(F.sum("n_pairs").alias("n_pairs"), F.sum("log2_score").alias("log2_score"))
+    perplexity = F.when(F.col("n_pairs") > 0, F.pow(F.lit(2.0), -F.col("log2_score") / F.col("n_pairs")))
+    return sums.withColumn("perplexity", perplexity)
 
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:

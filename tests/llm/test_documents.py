@@ -15,7 +15,6 @@ import pytest
 
 from trafficlens.llm import (block_names, byte_pairs, fertility, hash_totals, language_model, near_duplicates, packing,
                              range_coder, repeated_passages, similar_lines, token_files, toxicity)
-from trafficlens.llm.corpus import text_groups
 
 SCHEMA = "doc_id long, text string, lang string, ids string, score string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -250,8 +249,7 @@ def test_language_model_prefers_frequent_wording(spark, empty):
 def test_language_model_scores_follow_exact_counts(spark, corpus, monkeypatch):
     """The last text holds so many rare words that any sharing of counts between words would show."""
     monkeypatch.setattr(hash_totals, "BUCKET_HASHES", 5000)
-    monkeypatch.setattr(language_model, "text_groups", lambda batches: (
-        (ids[i:i + 9], texts[i:i + 9]) for ids, texts in text_groups(batches) for i in range(0, len(ids), 9)))
+    monkeypatch.setattr(language_model, "TEXT_BYTES_AT_ONCE", 20_000)
     rows = [*corpus, (len(corpus) + 1, " ".join(f"rare{i}" for i in range(6000)) + " one a b")]
     texts = {d: WORD.findall((t or "").lower()) for d, t in rows}
 
@@ -282,7 +280,6 @@ def test_packed_integers_come_back():
     for values in ([], [0], [0, 255, 256], [3, 2**63, 2**64 - 1]):
         values = np.array(values, np.uint64)
         assert (hash_totals.unpack(hash_totals.pack(values)) == values).all()
-        assert (hash_totals.unpack_sorted(hash_totals.pack_sorted(values)) == values).all()
 
 
 def test_toxicity_on_unseen_documents(spark, empty):

@@ -7,40 +7,39 @@ asked, so no hash travels back. A hash that occurs everywhere reaches its bucket
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 BUCKET_HASHES = 4_000_000
+HASH_BITS = 56  # among 10^13 distinct items, fewer than one in 5,000 shares its hash with another
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Non-negative integers by byte, lowest bytes first, without the high bytes that are zero in all of them."""
+    """Non-negative integers by byte, lowest bytes first, compressed, without high bytes that are zero in all of them."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+    return np.array([len(values), width], "<u4").tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The integers that ``pack`` was given."""
-    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, :packed[0]] = planes.T
+    count, width = np.frombuffer(packed, "<u4", 2).tolist()
+    planes = np.frombuffer(pa.decompress(packed[8:], count * width, "zstd", asbytes=True), np.uint8)
+    values = np.zeros((count, 8), np.uint8)
+    values[:, :width] = planes.reshape(width, count).T
     return values.view("<u8").ravel()
 
 
-def pack_sorted(values: np.ndarray) -> bytes:
-    """Ascending unsigned 64-bit integers, by their differences."""
-    return pack(np.diff(values, prepend=np.uint64(0)))
-
-
-def unpack_sorted(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed), dtype=np.uint64)
+def distinct(hashes: np.ndarray, **wanted: bool) -> tuple[np.ndarray, ...]:
+    """``np.unique`` of 64-bit hashes cut to the bits that are exchanged."""
+    return np.unique(hashes >> np.uint64(64 - HASH_BITS), **wanted)
 
 
 def _add_up(asked: pa.Table) -> pa.Table:
-    hashes = [unpack_sorted(x.as_py()) for x in asked["hashes"]]
+    hashes = [np.cumsum(unpack(x.as_py()), dtype=np.uint64) for x in asked["steps"]]
     counts = np.concatenate([unpack(x.as_py()) for x in asked["counts"]])
     _, at = np.unique(np.concatenate(hashes), return_inverse=True)
     totals = np.bincount(at, weights=counts).astype(np.uint64)[at]
@@ -49,28 +48,25 @@ def _add_up(asked: pa.Table) -> pa.Table:
                      "totals": pa.array([pack(t) for t in np.split(totals, ends[:-1])], pa.binary())})
 
 
-def hash_totals(blocks: DataFrame, hashes_of: Callable[[dict], np.ndarray], n_hashes: int) -> DataFrame:
-    """block, bucket, totals: how often the whole corpus has each distinct hash of a block.
+def hash_totals(blocks: DataFrame, hashes_of: Callable[[pa.Table], np.ndarray], n_hashes: int) -> DataFrame:
+    """block, bucket, totals: how often the whole corpus has each ``distinct`` hash of a block.
 
-    ``hashes_of`` lists a block's hashes (unsigned 64-bit, with repeats) from its row, ``n_hashes`` is about how
-    many there are in all blocks. ``totals``, joined in order of bucket, belong to the block's ascending hashes.
+    ``hashes_of`` lists the hashes (unsigned 64-bit, with repeats) of all rows of a block, ``n_hashes`` is about
+    how many there are in all blocks. ``joined_totals`` puts the answers to a block together.
     """
     n_buckets = n_hashes // BUCKET_HASHES + 1
-    edges = np.array([(i << 64) // n_buckets for i in range(1, n_buckets)], np.uint64)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                hashes, counts = np.unique(hashes_of(row), return_counts=True)
-                cuts = np.searchsorted(hashes, edges)
-                parts = [(b, pack_sorted(h), pack(c)) for b, (h, c) in enumerate(
-                    zip(np.split(hashes, cuts), np.split(counts, cuts))) if len(h)]
-                yield pa.RecordBatch.from_pylist(
-                    [{"block": row["block"], "bucket": b, "hashes": h, "counts": c} for b, h, c in parts],
-                    pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())]))
-
-    asked = blocks.mapInArrow(ask, "block long, bucket int, hashes binary, counts binary")
+    edges = np.array([(i << HASH_BITS) // n_buckets for i in range(1, n_buckets)], np.uint64)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        hashes, counts = distinct(hashes_of(rows), return_counts=True)
+        cuts = np.searchsorted(hashes, edges)
+        parts = [(b, pack(np.diff(h, prepend=np.uint64(0))), pack(c)) for b, (h, c) in enumerate(
+            zip(np.split(hashes, cuts), np.split(counts, cuts))) if len(h)]
+        buckets, steps, sizes = zip(*parts) if parts else ((), (), ())
+        return pa.table({"block": pa.array([rows["block"][0].as_py()] * len(parts), pa.int64()), "bucket": pa.array(buckets, pa.int32()),
+                         "steps": pa.array(steps, pa.binary()), "counts": pa.array(sizes, pa.binary())})
+
+    asked = blocks.groupBy("block").applyInArrow(ask, "block long, bucket int, steps binary, counts binary")
     return asked.groupBy("bucket").applyInArrow(_add_up, "block long, bucket int, totals binary")
 
 

@@ -4,47 +4,28 @@ A word scores the share of its two predecessors' occurrences that it follows. Wh
 three words together, it backs off to the pair with its predecessor, and then to its own share of the corpus,
 each time at a constant factor.
 
-Counts of words, pairs and triples are exact and grow with the corpus. They are added up in tables
+Counts of words, pairs and triples cover the whole corpus. They are added up in tables
 partitioned by hash, joined to the n-grams of each block of texts, and summed per document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm.corpus import documents, stored, text_groups
-from trafficlens.llm.hash_totals import hash_totals, joined_totals, pack, pack_sorted, unpack, unpack_sorted
+from trafficlens.llm.corpus import ROW_BYTES, TEXT_BYTES_AT_ONCE, documents
+from trafficlens.llm.hash_totals import distinct, hash_totals, joined_totals
 from trafficlens.llm.hashing import mix, word_hashes
 
 BACKOFF = 0.4
 
 
-def word_blocks(docs: DataFrame) -> DataFrame:
-    """Texts in blocks: doc_ids, their lengths in words, and all words as places in the block's sorted vocabulary."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts in text_groups(batches):
-            words, lengths = word_hashes(texts)
-            vocabulary, places = np.unique(words, return_inverse=True)
-            yield pa.RecordBatch.from_pydict({
-                "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())), "lengths": pa.array([lengths], pa.list_(pa.int64())),
-                "n_words": [len(words)], "vocabulary": [pack_sorted(vocabulary)], "words": [pack(places)]})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        gather, "doc_ids array<long>, lengths array<long>, n_words long, vocabulary binary, words binary"
-    ).withColumn("block", F.monotonically_increasing_id())
-
-
-def _ngrams(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words, then pairs, then triples of a block; the text of each word; where pairs and triples end."""
-    words = unpack_sorted(block["vocabulary"])[unpack(block["words"]).astype(np.int64)]
-    lengths = np.array(block["lengths"], np.int64)
-    text = np.repeat(np.arange(len(lengths)), lengths)
+def _ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, then pairs, then triples of ``texts``; the text of each word; where pairs and triples end."""
+    words, lengths = word_hashes(texts)
+    text = np.repeat(np.arange(len(texts)), lengths)
     place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     second, third = np.flatnonzero(place >= 1), np.flatnonzero(place >= 2)
     pairs = np.zeros_like(words)
@@ -53,10 +34,10 @@ def _ngrams(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return np.concatenate([words, pairs[second], triples]), text, second, third
 
 
-def _block_scores(block: dict, totals: np.ndarray, corpus_words: int, backoff: float) -> np.ndarray:
-    """Sum of log2 scores of each text of a block; ``totals`` belong to its distinct n-grams in ascending order."""
-    ngrams, text, second, third = _ngrams(block)
-    _, at = np.unique(ngrams, return_inverse=True)
+def _text_scores(texts: list[str | None], totals: np.ndarray, corpus_words: int, backoff: float) -> tuple[np.ndarray, np.ndarray]:
+    """Scored words and sum of log2 scores of each text; ``totals`` belong to the distinct n-grams of all ``texts``."""
+    ngrams, text, second, third = _ngrams(texts)
+    at = distinct(ngrams, return_inverse=True)[1]
     owner = np.concatenate([text, text[second], text[third]])
     _, same, own = np.unique(owner * max(1, len(totals)) + at, return_inverse=True, return_counts=True)
     total = totals[at]
@@ -70,7 +51,7 @@ def _block_scores(block: dict, totals: np.ndarray, corpus_words: int, backoff: f
     score[third] += np.log2(backoff)
     known = third[other_triples > 0]
     score[known] = np.log2(other_triples[other_triples > 0] / pairs[known - 1])
-    return np.bincount(text, weights=score, minlength=len(block["lengths"])).astype(float)
+    return np.bincount(text[second], minlength=len(texts)), np.bincount(text, score, len(texts)).astype(float)
 
 
 def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
@@ -78,16 +59,21 @@ def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
 
     Counts leave out the text's own occurrences, except in a word's own share of the corpus. Texts with fewer
     than two words have no pairs, score 0 and no perplexity. Rows that share a doc_id are summed.
+
+    A text's block follows from its own hash, so counting and scoring see the same blocks even where a lost
+    executor's rows come back in another order.
     """
-    blocks = stored(word_blocks(docs), "word-blocks")
-    corpus_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    totals = hash_totals(blocks, lambda block: _ngrams(block)[0], 3 * corpus_words)
-
-    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        block = texts.to_pylist()[0]
-        return pa.table({"doc_id": pa.array(block["doc_ids"], pa.int64()),
-                         "n_pairs": np.maximum(np.array(block["lengths"], np.int64) - 1, 0),
-                         "log2_score": _block_scores(block, joined_totals(answers), corpus_words, backoff)})
+    size, corpus_words = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES),
+                                  F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()
+    corpus_words = corpus_words or 0
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    block = F.pmod(F.xxhash64(doc_id, "text"), F.lit((size or 0) // TEXT_BYTES_AT_ONCE + 1)).alias("block")
+    blocks = docs.select(block, doc_id, "text")
+    totals = hash_totals(blocks, lambda rows: _ngrams(rows["text"].to_pylist())[0], 3 * corpus_words)
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        n_pairs, scores = _text_scores(rows["text"].to_pylist(), joined_totals(answers), corpus_words, backoff)
+        return pa.table({"doc_id": rows["doc_id"], "n_pairs": n_pairs, "log2_score": scores})
 
     scored = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
         score, "doc_id long, n_pairs long, log2_score double")

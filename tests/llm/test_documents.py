@@ -109,18 +109,52 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def test_similar_lines(spark, docs, empty):
+def test_edits_between_sequences():
     r = random.Random(2)
-    lines = sorted({"".join(r.choice("ab") for _ in range(r.randint(3, 8))) for _ in range(120)})
-    for a, b in zip(lines, r.sample(lines, len(lines))):
-        assert [similar_lines.within_edits(a, b, k) for k in (1, 2)] == [edit_distance(a, b) <= k for k in (1, 2)]
-    links = similar_lines.similar_lines(spark.createDataFrame([*enumerate(lines)], "line_id long, line string")).collect()
-    assert {tuple(x) for x in links} == {(i, j) for j in range(len(lines)) for i in range(j)
-                                         if edit_distance(lines[i], lines[j]) <= 1}
-    small = spark.createDataFrame([(1, "first line here\nown text"), (2, "first line hers\nother words\nfirst line here"),
-                                   (3, None)], "doc_id long, text string")
-    got = {x.doc_id: (x.text, x.n_removed_lines) for x in similar_lines.remove_repeated_lines(small, 10).collect()}
-    assert got == {1: ("first line here\nown text", 0), 2: ("other words", 2), 3: (None, 0)}
+    for _ in range(3000):
+        a, b = ([r.choice("abc") for _ in range(r.randint(0, 9))] for _ in range(2))
+        assert [similar_lines.within_edits(a, b, k) for k in range(5)] == [edit_distance(a, b) <= k for k in range(5)]
+
+
+def test_similar_lines_are_found(spark):
+    """Lines of all lengths with up to one edit too many, at the edges and in runs of one word as well."""
+    r = random.Random(4)
+    lines = ["河川と湖の状態に関する年次報告", "河川と池の状態に関する年次報告", "No spaces: 河川と湖", "a b c d", "a b c x"]
+    for n in [*range(4, 45), 90, 400]:
+        for words in ("ab", "a", [f"w{k}" for k in range(200)]):
+            line = [r.choice(words) for _ in range(n)]
+            lines.append(" ".join(line))
+            for extra in (0, 0, 1):
+                copy = list(line)
+                for _ in range(similar_lines.allowed_edits(n) + extra):
+                    at = r.choice([0, len(copy) - 1, r.randrange(len(copy))])
+                    copy[at:at + 1] = r.choice([[], ["X"], [copy[at], "Y"], ["Z", copy[at]]])
+                lines.append(" ".join(copy))
+    lines = [*dict.fromkeys(lines)]
+    words = [re.findall(r"[⺀-鿿]|[^ ⺀-鿿]+", line.lower()) for line in lines]
+    expected = set()
+    for j, b in enumerate(words):
+        for i, a in enumerate(words[:j]):
+            most = similar_lines.allowed_edits(min(len(a), len(b)))
+            if most and abs(len(a) - len(b)) <= most and edit_distance(a, b) <= most:
+                expected.add((i, j))
+    table = spark.createDataFrame([*enumerate(lines)], "line_id long, line string")
+    links = similar_lines.confirmed(similar_lines.line_pairs(table), table).collect()
+    assert (0, 1) in expected and {tuple(x) for x in links} == expected
+    group = [*range(len(lines))]
+    for i, j in sorted(expected) * 8:
+        group[i] = group[j] = min(group[i], group[j])
+    assert all(group[i] == group[j] for i, j in expected)
+    linked = {i for link in expected for i in link}
+    assert {x.node: x.component for x in similar_lines.similar_line_groups(table).collect()} == {i: group[i] for i in linked}
+
+
+def test_repeated_lines_go(spark, docs, empty):
+    small = spark.createDataFrame([
+        (1, "the first line stands here\nown text"), (3, None), (4, ""),
+        (2, "the first line stood here\nother words\nThe  first line stands here\nthe first line stands here")], "doc_id long, text string")
+    got = {x.doc_id: (x.text, x.n_lines, x.n_removed_lines) for x in similar_lines.remove_repeated_lines(small).collect()}
+    assert got == {1: ("the first line stands here\nown text", 2, 0), 2: ("other words", 4, 3), 3: (None, 0, 0), 4: ("", 1, 0)}
     assert similar_lines.remove_repeated_lines(docs).count() == docs.count()
     assert similar_lines.remove_repeated_lines(empty).count() == 0
 
@@ -132,27 +166,6 @@ def test_short_lines_repeat_only_if_equal(spark):
         1: ("Menu\n\nfirst text", 0), 2: ("\nMenus\n \nsecond one", 1), 3: ("", 1)}
 
 
-def test_lines_with_another_word_are_similar(spark):
-    """Lines of all lengths, each with copies up to and just above the allowed number of edits."""
-    r = random.Random(4)
-    lines = ["The committee will publish its yearly report on the state of rivers and lakes in the northern regions by autumn."]
-    lines.append(lines[0].replace("lakes", "ponds"))
-    for length in [*range(20, 130, 3), *range(130, 1500, 60)]:
-        line = "".join(r.choice("abcdefgh ") for _ in range(length))
-        lines.append(line)
-        for extra in (0, 0, 0, 1):
-            copy, n = list(line), similar_lines.allowed_edits(length) + extra
-            for k in range(n):
-                at = min(len(copy) - 1, (2 * k + 1) * len(copy) // (2 * n))
-                copy[at:at + 1] = r.choice(["", "X", copy[at] + "Y"])
-            lines.append("".join(copy))
-    lines = [line for line in dict.fromkeys(lines) if len(line) >= similar_lines.SHORTEST_LINE]
-    links = similar_lines.similar_lines(spark.createDataFrame([*enumerate(lines)], "line_id long, line string")).collect()
-    expected = {(i, j) for j, b in enumerate(lines) for i, a in enumerate(lines[:j])
-                if abs(len(a) - len(b)) <= 40 and similar_lines.within_edits(a, b, similar_lines.allowed_edits(min(len(a), len(b))))}
-    assert (0, 1) in expected and {tuple(x) for x in links} == expected
-
-
 def test_range_coder_round_trip_and_checksum():
     r = np.random.default_rng(1)
     for n in (0, 1, range_coder.BLOCK_IDS, 2 * range_coder.BLOCK_IDS + 7):

@@ -1,19 +1,16 @@
-"""Removal of repeated lines, including those that differ by a few edits, such as another word.
+"""Removal of repeated lines, including those in which a few words differ.
 
-How many edits two lines may be apart grows with their length. That many edits leave a run of characters
-untouched whose shortest possible length is known. Each line is therefore indexed by short strings, picked
-so that any such run holds one picked in both lines: the smallest by hash of every few neighbours. Lines
-that share a string at about the same place, and have about the same length, are verified by edit distance.
-
-The strings' length depends on that of the lines, in classes: a line near the lower bound of its class is
-indexed in the one below as well.
+Edits are counted in words, and longer lines may differ in more of them. A line is cut into one segment more
+than the edits allowed, so a similar line holds at least one segment unchanged, at a place that the edits before
+and behind it bound. Every line is indexed by its segments and looks for those of lines of about its length
+among its own substrings. What meets is verified by edit distance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Iterator, Sequence
 from functools import cache
-from math import ceil, isqrt, log2
 
 import numpy as np
 import pandas as pd
@@ -22,158 +19,163 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.corpus import documents, stored, text_groups
-from trafficlens.llm.hashing import mix
+from trafficlens.llm.hashing import mix, word_hashes
 from trafficlens.operators.graph import connected_components
 
-SHORTEST_LINE = 20
+MOST_EDITS = 3
+
+# Thai, Lao, Khmer, Chinese and Japanese are written without spaces; each of their characters counts as a word.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 
 _STEP = 0x9E3779B97F4A7C15
+_SKETCH_BITS = 30
 
 
 @cache
-def allowed_edits(length: int) -> int:
-    """How many edits a line may be away from one of ``length`` characters that is no longer than itself.
+def allowed_edits(words: int) -> int:
+    """How many words may differ between a line of ``words`` words and one that is no shorter: about one in eight."""
+    return min(MOST_EDITS, (words + 3) // 8)
 
-    One per 20 characters; from 225 characters on, it grows with the square root of the length.
-    """
-    return max(1, min(length // 20, 3 * isqrt(length) // 4))
+
+def _spaced(line: str) -> str:
+    return line if line.isascii() else UNSPACED.sub(r" \1 ", line)
 
 
-def _equal_from(a: str, i: int, b: str, j: int) -> int:
-    """How many characters of ``a`` from i on equal those of ``b`` from j on."""
-    most, same, step = min(len(a) - i, len(b) - j), 0, 1
-    while same < most and a[i + same:i + same + step] == b[j + same:j + same + step]:
-        same += step
-        step *= 2
-    while step > 1 and same < most:
-        step //= 2
-        if a[i + same:i + same + step] == b[j + same:j + same + step]:
-            same += step
-    return min(same, most)
+def line_words(line: str) -> list[bytes]:
+    """The words by which lines are compared. The case of A-Z doesn't count, nor does white space."""
+    return _spaced(line).encode().lower().split()
 
 
-def within_edits(a: str, b: str, most: int) -> bool:
-    """Whether ``most`` insertions, deletions and substitutions turn ``a`` into ``b``.
+def within_edits(a: Sequence, b: Sequence, most: int) -> bool:
+    """Whether ``most`` insertions, deletions and substitutions of items turn ``a`` into ``b``.
 
-    ``reach[d]`` is how far into ``a`` some number of edits leads when ``a`` is ahead of ``b`` by d characters.
+    Bit ``most + d`` of ``reached[e]`` tells whether e edits turn the items of ``a`` read so far into the
+    first items of ``b``, d more than were read. Only the band of ``most`` items to either side is kept.
     """
-    ahead = len(a) - len(b)
-    if abs(ahead) > most:
+    if abs(len(a) - len(b)) > most:
         return False
-    reach = {0: _equal_from(a, 0, b, 0)}
-    for edits in range(1, most + 1):
-        if reach.get(ahead) == len(a):
-            return True
-        new = {}
-        for d in range(-edits, edits + 1):
-            i = min(len(a), len(b) + d, max(reach.get(d, -2) + 1, reach.get(d - 1, -2) + 1, reach.get(d + 1, -1)))
-            if i >= max(0, d):
-                new[d] = i + _equal_from(a, i, b, i - d)
-        reach = new
-    return reach.get(ahead) == len(a)
+    places: dict = {}
+    for j, item in enumerate(b):
+        places[item] = places.get(item, 0) | 1 << j + most
+    band = (1 << 2 * most + 1) - 1
+    reached = [(1 << e + 1) - 1 << most for e in range(most + 1)]
+    for i, item in enumerate(a):
+        same = places.get(item, 0) >> i & band
+        before = reached[0]
+        reached[0] &= same
+        for e in range(1, most + 1):
+            now = reached[e] & same | before | before >> 1 | reached[e - 1] << 1 & band
+            before, reached[e] = reached[e], now
+        if not reached[most]:
+            return False
+    return bool(reached[most] >> most + len(b) - len(a) & 1)
 
 
 @cache
-def _untouched(length: int) -> int:
-    """Characters in the longest run that the allowed edits leave of a line, at least."""
-    edits = allowed_edits(length)
-    return ceil((length - edits) / (edits + 1))
+def _lookups(words: int) -> list[tuple[int, int, int, int]]:
+    """Substrings by which a line of ``words`` words is found or finds others: salt, start, size, and 0 for its own segments.
 
-
-def _length_class(length: int) -> int:
-    return int(4 * log2(max(1, length)))
-
-
-@cache
-def _key_sizes(length_class: int) -> tuple[int, int]:
-    """Characters of a key, and of how many neighbours one is picked, for pairs whose shorter line is in the class."""
-    low, high = (ceil(2 ** (c / 4)) for c in (length_class, length_class + 1))
-    run = min(_untouched(n) for n in range(max(1, low - 1), high + 1))
-    key = min(max(1, run), run // 2 + 3)
-    return key, max(1, run + 1 - key)
-
-
-def _sliding(best: Callable, values: np.ndarray, width: int) -> np.ndarray:
-    """The ``best`` (minimum or maximum) of each ``width`` neighbours."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = best(values[:-step], values[step:])
-        done += step
-    return values
-
-
-def _picked(lines: list[str], length_class: int) -> tuple[np.ndarray, ...]:
-    """Distinct keys of each line, the line's number, and the key's first and last place there."""
-    size, width = _key_sizes(length_class)
-    text = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
-    lengths = np.array([len(line) for line in lines])
-    owner = np.repeat(np.arange(len(lines)), lengths)
-    place = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    if len(text) < size + width - 1:
-        return np.empty(0, np.int64), owner[:0], place[:0], place[:0]
-    powers = np.cumprod(np.full(len(text), _STEP, np.uint64))
-    inverse = np.cumprod(np.full(len(text), pow(_STEP, -1, 1 << 64), np.uint64))
-    sums = np.r_[np.uint64(0), np.cumsum(mix(text.astype(np.uint64) + np.uint64(1)) * powers)]
-    keys = mix((sums[size:] - sums[:-size]) * inverse[:len(text) - size + 1] + np.uint64(length_class))
-    lowest = _sliding(np.minimum, keys, width)
-    lowest[(lengths[owner] - place)[:len(lowest)] < size + width - 1] = 0
-    chosen = np.flatnonzero(_sliding(np.maximum, np.pad(lowest, width - 1), width) == keys)
-    chosen = chosen[np.lexsort((keys[chosen], owner[chosen]))]
-    keys, owner, place = keys[chosen].view(np.int64), owner[chosen], place[chosen]
-    change = np.flatnonzero((keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))
-    first, last = np.r_[0, change + 1][:len(keys)], np.r_[change, len(keys) - 1][:len(keys)]
-    return keys[first], owner[first], place[first], place[last]
+    For each length that a similar, no longer line can have, these are the places where that line's
+    segments can stand if the edits before and behind them are counted apart.
+    """
+    found = []
+    for length in range(max(1, words - MOST_EDITS), words + 1):
+        edits, ahead = allowed_edits(length), words - length
+        if not edits or ahead > edits:
+            continue
+        for i in range(edits + 1):
+            start, end = i * length // (edits + 1), (i + 1) * length // (edits + 1)
+            low = max(0, start - i, start + ahead - (edits - i))
+            high = min(words - (end - start), start + i, start + ahead + (edits - i))
+            found += [((length * (MOST_EDITS + 1) + i) * _STEP % 2**64, at, end - start, int(ahead > 0 or at != start))
+                      for at in range(low, high + 1)]
+    return found
 
 
 def line_keys(lines: DataFrame) -> DataFrame:
-    """key, line_id, length, low, high: the strings by which ``lines`` (line_id, line) are found, and where they stand."""
+    """key, line_id, mark: the hashed substrings of ``lines`` (line_id, line).
+
+    The lowest bit of ``mark`` is 0 for a line's own segments. The other bits each tell whether an odd number
+    of the line's words hash to them, so an edit changes two at most.
+    """
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_groups(batches):
-            classes: dict[int, list[int]] = {}
-            for i, line in enumerate(texts):
-                for c in range(_length_class(len(line) - allowed_edits(len(line))), _length_class(len(line)) + 1):
-                    classes.setdefault(c, []).append(i)
-            line_ids, lengths = np.array(ids, np.int64), np.array([len(x) for x in texts], np.int32)
-            for c, members in classes.items():
-                keys, owner, low, high = _picked([texts[i] for i in members], c)
-                rows = np.array(members)[owner]
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(line_ids[rows]), pa.array(lengths[rows]), pa.array(low.astype(np.int32)),
-                                                  pa.array(high.astype(np.int32))], ["key", "line_id", "length", "low", "high"])
-
-    return lines.select("line_id", "line").mapInArrow(pick, "key long, line_id long, length int, low int, high int")
-
-
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Links (a, b) between distinct ``lines`` (line_id, line) that are within the allowed edits of each other."""
+            words, counts = word_hashes([_spaced(text or "") for text in texts])
+            starts, line_ids = np.cumsum(counts) - counts, np.array(ids, np.int64)
+            place = np.arange(len(words)) - np.repeat(starts, counts)
+            longest = int(counts.max()) + 1
+            powers = np.cumprod(np.full(longest, _STEP, np.uint64))
+            inverse = np.cumprod(np.full(longest, pow(_STEP, -1, 1 << 64), np.uint64))
+            sums = np.r_[np.uint64(0), np.cumsum(words * powers[place])]
+            odd = np.r_[0, np.bitwise_xor.accumulate(2 << (words % np.uint64(_SKETCH_BITS)).astype(np.int64))]
+            marks = (odd[starts + counts] ^ odd[starts]).astype(np.int32)
+            order = np.argsort(counts, kind="stable")
+            lengths, first = np.unique(counts[order], return_index=True)
+            for length, rows in zip(lengths.tolist(), np.split(order, first[1:])):
+                lookups = _lookups(length)
+                if not lookups:
+                    continue
+                keys = [mix((sums[starts[rows] + at + size] - sums[starts[rows] + at]) * inverse[at] + np.uint64(salt))
+                        for salt, at, size, _ in lookups]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.tile(line_ids[rows], len(lookups))),
+                    pa.array(np.concatenate([marks[rows] | other for *_, other in lookups]).astype(np.int32))], ["key", "line_id", "mark"])
+
+    return lines.select("line_id", "line").mapInArrow(pick, "key long, line_id long, mark int")
+
+
+def line_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``lines`` (line_id, line) that share a segment and may be similar; ``apart`` grows with their differences."""
     keys = line_keys(lines)
-    shorter = F.least("x.length", "y.length")
-    edits = F.greatest(F.lit(1), F.least(F.floor(shorter / 20), F.floor(F.floor(F.sqrt(shorter)) * 3 / 4)))
-    near = (F.abs(F.col("x.length") - F.col("y.length")) <= edits) & (
-        F.greatest(F.col("x.low") - F.col("y.high"), F.col("y.low") - F.col("x.high")) <= edits)
-    pairs = keys.alias("x").join(keys.alias("y"), (F.col("x.key") == F.col("y.key")) & (
-        F.col("x.line_id") < F.col("y.line_id")) & near).select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b"))
-    pairs = stored(pairs.distinct(), "line-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = stored(lines.join(needed, "line_id", "left_semi"), "line-texts")
-    both = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a").join(
-        texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b")), "b")
+    x, y = F.col("x.mark").bitwiseAND(1), F.col("y.mark").bitwiseAND(1)
+    # Written without a condition on one side alone, so that both sides read one shuffle.
+    meet = (x < y) | ((x + y == 0) & (F.col("x.line_id") < F.col("y.line_id")))
+    apart = F.bit_count(F.col("x.mark").bitwiseXOR(F.col("y.mark")).bitwiseAND(-2))
+    return keys.alias("x").join(keys.alias("y"), (F.col("x.key") == F.col("y.key")) & (
+        F.col("x.line_id") != F.col("y.line_id")) & meet & (apart <= 2 * MOST_EDITS)).select(
+        F.least("x.line_id", "y.line_id").alias("a"), F.greatest("x.line_id", "y.line_id").alias("b"),
+        apart.alias("apart")).distinct()
+
+
+def confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose ``lines`` (line_id, line) are within the allowed edits of each other."""
+    both = pairs.join(lines.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a").join(
+        lines.select(F.col("line_id").alias("b"), F.col("line").alias("line_b")), "b")
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield frame.loc[[within_edits(x, y, allowed_edits(min(len(x), len(y))))
-                             for x, y in zip(frame.line_a, frame.line_b)], ["a", "b"]]
+            words = [(line_words(x), line_words(y)) for x, y in zip(frame.line_a, frame.line_b)]
+            yield frame.loc[[within_edits(x, y, allowed_edits(min(len(x), len(y)))) for x, y in words], ["a", "b"]]
+
+    return both.select("a", "b", "line_a", "line_b").mapInPandas(verify, "a long, b long")
 
-    return both.mapInPandas(verify, "a long, b long")
 
+def similar_line_groups(lines: DataFrame) -> DataFrame:
+    """node, component: the groups that distinct ``lines`` (line_id, line) form by links between similar ones.
 
-def remove_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE) -> DataFrame:
+    Many variants of one line have links between nearly all of them. So each line is first compared with two
+    candidates, the first and the most alike. Of the other pairs, only those between different groups are left to compare.
+    """
+    pairs = stored(line_pairs(lines), "line-pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    texts = stored(lines.join(paired, "line_id", "left_semi"), "line-texts")
+    chosen = pairs.groupBy("b").agg(F.min("a").alias("first"), F.min_by("a", F.struct("apart", "a")).alias("alike"))
+    chosen = chosen.select(F.explode(F.array_distinct(F.array("first", "alike"))).alias("a"), "b")
+    links = stored(confirmed(chosen, texts), "line-links")
+    groups = connected_components(links)
+    for end in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")), end, "left")
+    apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
+    return connected_components(links.unionByName(stored(confirmed(pairs.where(apart), texts), "line-links")))
+
+
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the lines taken out of ``text`` that occur earlier in the corpus, or nearly so.
 
-    Lines are what stands between line feeds. Of lines that are equal or linked by a few edits, the
-    first by doc_id and place stays. Lines of fewer than ``shortest`` characters go only if they are
-    equal to an earlier one. Blank lines, which part paragraphs, always stay. Two columns are added: n_lines
+    Lines are what stands between line feeds. Of lines that are equal or linked by a few words, the
+    first by doc_id and place stays. Lines of fewer than five words go only if they are equal to an
+    earlier one. Blank lines, which part paragraphs, always stay. Two columns are added: n_lines
     and n_removed_lines. A null text stays null and has no lines. Rows that repeat both
     doc_id and text are one document and lose the same lines.
     """
@@ -181,8 +183,8 @@ def remove_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE) -> Dat
     spread = docs.where("text is not null").select(own.alias("owner"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     spread = spread.where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
     places = stored(spread.select("owner", "at", "line_id"), "line-places")
-    lines = spread.where(F.char_length("line") >= shortest).groupBy("line_id").agg(F.min("line").alias("line"))
-    labels = connected_components(stored(similar_lines(stored(lines, "distinct-lines")), "line-links"))
+    lines = spread.groupBy("line_id").agg(F.min("line").alias("line"))
+    labels = similar_line_groups(stored(lines, "distinct-lines"))
     place = F.struct(F.col("owner.doc_id").alias("doc_id"), F.col("owner.mark").alias("mark"), "at")
     first = places.groupBy("line_id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
     first = first.join(labels, F.col("line_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "line_id"))

@@ -93,7 +93,7 @@ def _lookups(words: int) -> list[tuple[int, int, int, int]]:
 
 
 def line_keys(lines: DataFrame) -> DataFrame:
-    """key, line_id, mark: the hashed substrings of ``lines`` (line_id, line).
+    """key, line_id, mark: the hashed substrings of ``lines`` (line_id, line), of a repeated line once for some text at a time.
 
     The lowest bit of ``mark`` is 0 for a line's own segments. The other bits each tell whether an odd number
     of the line's words hash to them, so an edit changes two at most.
@@ -101,6 +101,7 @@ def line_keys(lines: DataFrame) -> DataFrame:
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_groups(batches):
+            ids, texts = zip(*dict(zip(ids, texts)).items())
             words, counts = word_hashes([_spaced(text or "") for text in texts])
             starts, line_ids = np.cumsum(counts) - counts, np.array(ids, np.int64)
             place = np.arange(len(words)) - np.repeat(starts, counts)
@@ -127,7 +128,7 @@ def line_keys(lines: DataFrame) -> DataFrame:
 
 def line_pairs(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``lines`` (line_id, line) that share a segment and may be similar; ``apart`` grows with their differences."""
-    keys = line_keys(lines)
+    keys = line_keys(lines).repartition("key").distinct()
     x, y = F.col("x.mark").bitwiseAND(1), F.col("y.mark").bitwiseAND(1)
     # Written without a condition on one side alone, so that both sides read one shuffle.
     meet = (x < y) | ((x + y == 0) & (F.col("x.line_id") < F.col("y.line_id")))
@@ -152,14 +153,15 @@ def confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def similar_line_groups(lines: DataFrame) -> DataFrame:
-    """node, component: the groups that distinct ``lines`` (line_id, line) form by links between similar ones.
+    """node, component: the groups that ``lines`` (line_id, line) form by links between similar ones. Lines may repeat.
 
     Many variants of one line have links between nearly all of them. So each line is first compared with two
     candidates, the first and the most alike. Of the other pairs, only those between different groups are left to compare.
     """
     pairs = stored(line_pairs(lines), "line-pairs")
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = stored(lines.join(paired, "line_id", "left_semi"), "line-texts")
+    # Stored, so that Spark knows its size: if small, the lines needn't be shuffled to find the paired ones.
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "paired-lines")
+    texts = stored(lines.join(paired, "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line")), "line-texts")
     chosen = pairs.groupBy("b").agg(F.min("a").alias("first"), F.min_by("a", F.struct("apart", "a")).alias("alike"))
     chosen = chosen.select(F.explode(F.array_distinct(F.array("first", "alike"))).alias("a"), "b")
     links = stored(confirmed(chosen, texts), "line-links")
@@ -183,15 +185,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     spread = docs.where("text is not null").select(own.alias("owner"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     spread = spread.where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
     places = stored(spread.select("owner", "at", "line_id"), "line-places")
-    lines = spread.groupBy("line_id").agg(F.min("line").alias("line"))
-    labels = similar_line_groups(stored(lines, "distinct-lines"))
+    labels = similar_line_groups(spread.select("line_id", "line"))
     place = F.struct(F.col("owner.doc_id").alias("doc_id"), F.col("owner.mark").alias("mark"), "at")
     first = places.groupBy("line_id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
     first = first.join(labels, F.col("line_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "line_id"))
     group = first.groupBy("group").agg(F.min("first").alias("first"), F.sum("times").alias("times")).where("times > 1")
     repeated = first.select("line_id", "group").join(group, "group").select("line_id", "first")
     gone = places.join(repeated, "line_id").where(place != F.col("first")).groupBy("owner").agg(F.collect_set("at").alias("gone"))
-    gone = gone.select(F.col("owner.doc_id").alias("owner_id"), F.col("owner.mark").alias("owner_mark"), "gone")
+    gone = stored(gone.select(F.col("owner.doc_id").alias("owner_id"), F.col("owner.mark").alias("owner_mark"), "gone"), "gone-lines")
     joined = docs.join(gone, docs["doc_id"].eqNullSafe(F.col("owner_id")) & (F.xxhash64(docs["text"]) == F.col("owner_mark")), "left")
     parts = F.split(docs["text"], "\n")
     left = F.filter(parts, lambda line, at: ~F.array_contains("gone", at))

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from trafficlens.llm import collocations as co
@@ -58,6 +60,15 @@ def test_full_bit_map_changes_no_result(spark, docs, monkeypatch):
     assert {tuple(r) for r in co.collocations(frame, 5).collect()} == expected(docs, 5, 100, 2000)
 
 
+def test_a_task_reads_few_rows_of_the_relation_at_once(spark):
+    frame = spark.createDataFrame([(f"l{i}", "of of") for i in range(30)], "lang string, text string").coalesce(1)
+    relation = co.stored_relation(co.word_relation(frame, np.full(1, 2**64 - 1, np.uint64)))
+    assert relation.count() == 30
+    for file in relation.inputFiles():
+        groups = pq.ParquetFile(file.removeprefix("file://")).metadata
+        assert max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) <= co.RELATION_GROUP_ROWS
+
+
 def test_scores_beyond_64_bits(spark, monkeypatch):
     phrases = spark.createDataFrame([("en", "a", 1, 4 * 10**12), ("en", "b", 1, 3 * 10**12), ("en", "a b", 2, 2 * 10**12)],
                                     "lang string, phrase string, length int, a long")

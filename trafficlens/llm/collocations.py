@@ -29,6 +29,7 @@ LONGER_SHARE = 100
 TOP = 2000
 BIT_MAP_WORDS = 1 << 20  # of 64 bits
 SPELLED_SHARE = 64
+RELATION_GROUP_ROWS = 4  # rows of the relation that a task reads at once; each may hold a million words
 
 ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 ENDS_WORD = ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
@@ -192,6 +193,11 @@ def reduced(relation: DataFrame, bits: np.ndarray, length: int) -> DataFrame:
     return relation.select("lang", "spelling", "hashes", "words").mapInArrow(reduce_rows, RELATION)
 
 
+def stored_relation(relation: DataFrame) -> DataFrame:
+    """``relation`` in files that take the same memory to read however much text a task has."""
+    return stored(relation, "occurrences", RELATION_GROUP_ROWS)
+
+
 def spelled_phrases(relation: DataFrame, counts: DataFrame, length: int) -> DataFrame:
     """``counts`` (lang, key, n) with each phrase's text.
 
@@ -233,7 +239,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
         if relation is not None:
             counts = stored(phrase_counts(relation, length).where(F.col("n") >= min_count), "phrase-counts")
         bits = bit_map(counts)
-        relation = stored(word_relation(texts, bits) if relation is None else reduced(relation, bits, length), "occurrences")
+        relation = stored_relation(word_relation(texts, bits) if relation is None else reduced(relation, bits, length))
         found.append(spelled_phrases(relation, counts, length).select(
             "lang", "phrase", F.lit(length).alias("length"), F.col("n").alias("a")))
     return stored(reduce(DataFrame.unionAll, found), "frequent-phrases"), words.groupBy("lang").agg(F.sum("n").alias("n"))

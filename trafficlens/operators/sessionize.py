@@ -4,12 +4,13 @@ The classic formulation runs a window over each client's whole event
 history, which puts a heavy client (a crawler with a tenth of all events)
 into a single task. Here events are cut into hourly buckets per client:
 
-1. inside a (client, hour) bucket a window gives each event its predecessor;
-2. the first event of a bucket takes the last event time of the client's
-   previous non-empty bucket, from a per-client window over bucket
-   summaries (at most one row per active hour);
-3. window numbers are a per-client running count of window starts, again
-   from bucket summaries plus a running count inside the bucket.
+1. inside a (client, hour) bucket a window gives each event its predecessor
+   and the number of window starts so far;
+2. a per-client window over bucket summaries (at most one row per active
+   hour) tells whether a bucket's first event starts a window, from the last
+   event of the previous non-empty bucket, and counts the starts before it;
+3. window numbers are the sum of both counts, so events and summaries are
+   joined once.
 
 Every window therefore holds at most one client-hour of events or one row
 per client-hour, whatever the skew.
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,23 +28,23 @@ def sessionize(events: DataFrame, keys: Sequence[str], ts: str = "event_ts", ord
                gap_seconds: int = 1800) -> DataFrame:
     """Add ``window_no``: per ``keys``, a new window starts when the gap to the previous event exceeds the limit."""
     keys = list(keys)
-    gap_us = gap_seconds * 1_000_000
     e = events.withColumn("_b", F.date_trunc("hour", F.col(ts)))
     in_bucket = Window.partitionBy(*keys, "_b").orderBy(ts, order)
-    buckets = e.groupBy(*keys, "_b").agg(F.max(ts).alias("_bmax"))
+
+    def gap_exceeded(previous: str, current: str) -> Column:
+        return F.timestamp_diff("MICROSECOND", F.col(previous), F.col(current)) > gap_seconds * 1_000_000
+
+    e = e.withColumn("_prev", F.lag(ts).over(in_bucket))
+    e = e.withColumn("_start", F.coalesce(gap_exceeded("_prev", ts), F.lit(False)).cast("long"))
+    buckets = e.groupBy(*keys, "_b").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.sum("_start").alias("_n"))
     over_buckets = Window.partitionBy(*keys).orderBy("_b")
-    buckets = buckets.withColumn("_prev_bmax", F.lag("_bmax").over(over_buckets))
-    e = e.join(buckets.select(*keys, "_b", "_prev_bmax"), [*keys, "_b"])
-    prev = F.coalesce(F.lag(ts).over(in_bucket), F.col("_prev_bmax"))
-    gap = F.expr(f"timestampdiff(MICROSECOND, _prev, {ts})")
-    e = (e.withColumn("_prev", prev)
-         .withColumn("_start", (F.col("_prev").isNull() | (gap > F.lit(gap_us))).cast("long")))
-    starts = e.groupBy(*keys, "_b").agg(F.sum("_start").alias("_n"))
-    starts = starts.withColumn(
-        "_base", F.coalesce(F.sum("_n").over(over_buckets.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    e = e.join(starts.select(*keys, "_b", "_base"), [*keys, "_b"])
+    buckets = buckets.withColumn("_before", F.lag("_last").over(over_buckets))
+    buckets = buckets.withColumn("_opens", F.coalesce(gap_exceeded("_before", "_first"), F.lit(True)).cast("long"))
+    base = F.sum(F.col("_n") + F.col("_opens")).over(
+        over_buckets.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
     running = F.sum("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return e.withColumn("window_no", F.col("_base") + running).drop("_b", "_prev_bmax", "_prev", "_start", "_base")
+    e = e.withColumn("_running", running).join(buckets.select(*keys, "_b", base.alias("_base")), [*keys, "_b"])
+    return e.withColumn("window_no", F.col("_base") + F.col("_running")).drop("_b", "_prev", "_start", "_running", "_base")
 
 
 def activity_windows(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:

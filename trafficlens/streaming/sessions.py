@@ -4,7 +4,8 @@ Each micro-batch adds what it alone knows: the windows its new events form per c
 are the state. Reading the result merges pieces that lie within the gap of each other, so an event that
 arrives between two windows joins them and no watermark has to give up on late files. Ids of seen events
 are kept by day to drop re-deliveries. Both tables are partitioned by batch, and a batch that runs
-again after a failure replaces its own rows.
+again after a failure replaces its own rows. A batch takes all files that have arrived, so a backlog
+looks up and writes each day once, not once per file.
 """
 
 from __future__ import annotations
@@ -41,7 +42,8 @@ class WindowPieces:
         try:
             for rows, path, parts in ((activity_windows(fresh, GAP_SECONDS).withColumn("batch", F.lit(batch_id).cast("long")),
                                        self.pieces, ["batch"]),
-                                      (fresh.select("event_id", "batch", "day"), self.seen, ["batch", "day"])):
+                                      (fresh.select("event_id", "batch", "day").hint("rebalance", F.col("day")),
+                                       self.seen, ["batch", "day"])):
                 (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
         finally:
             fresh.unpersist()
@@ -62,7 +64,7 @@ def merge_windows(pieces: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFram
 
 
 def streaming_session_windows(spark: SparkSession, events_path: str, work_dir: str,
-                              max_files_per_trigger: int = 1) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all events that are available now and return the windows of everything seen so far."""
     stream = read_stream(spark, events_path, max_files_per_trigger).where(not_late()).select(
         "event_id", "event_ts", "property_id", "user_pseudo_id", "event_name")

@@ -149,6 +149,22 @@ def test_similar_lines_are_found(spark):
     assert {x.node: x.component for x in similar_lines.similar_line_groups(table).collect()} == {i: group[i] for i in linked}
 
 
+def test_variants_of_one_line_are_not_compared_in_all_pairs(spark, monkeypatch):
+    line = [f"w{k}" for k in range(30)]
+    lines = [" ".join([*line[:i % 30], f"x{i}", *line[i % 30 + 1:]]) for i in range(240)]
+    rows, write = [], similar_lines.stored
+
+    def counted(*arguments):
+        frame = write(*arguments)
+        rows.append(frame.count())
+        return frame
+
+    monkeypatch.setattr(similar_lines, "stored", counted)
+    groups = similar_lines.similar_line_groups(spark.createDataFrame([*enumerate(lines)], "line_id long, line string")).collect()
+    assert {x.node: x.component for x in groups} == dict.fromkeys(range(240), 0)
+    assert max(rows) <= similar_lines.MOST_LOOKUPS * len(lines)
+
+
 def test_repeated_lines_go(spark, docs, empty):
     small = spark.createDataFrame([
         (1, "the first line stands here\nown text"), (3, None), (4, ""),

@@ -15,10 +15,11 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.corpus import documents, stored, text_groups
+from trafficlens.llm.hash_totals import pack, unpack
 from trafficlens.llm.hashing import mix, word_hashes
 from trafficlens.operators.graph import connected_components
 
@@ -28,7 +29,10 @@ MOST_EDITS = 3
 UNSPACED = re.compile("([\u0e00-\u0eff\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 
 _STEP = 0x9E3779B97F4A7C15
-_SKETCH_BITS = 30
+
+MOST_LOOKUPS = 26  # of a line
+BUCKET_KEYS = 1_000_000
+KEY_BITS = 48  # lines that share a key by chance are told apart when compared
 
 
 @cache
@@ -72,8 +76,8 @@ def within_edits(a: Sequence, b: Sequence, most: int) -> bool:
 
 
 @cache
-def _lookups(words: int) -> list[tuple[int, int, int, int]]:
-    """Substrings by which a line of ``words`` words is found or finds others: salt, start, size, and 0 for its own segments.
+def _lookups(words: int) -> list[tuple[int, int, int, int, int]]:
+    """Substrings by which a line of ``words`` words is found or finds others: salt, start, size, edits, and 0 for its own segments.
 
     For each length that a similar, no longer line can have, these are the places where that line's
     segments can stand if the edits before and behind them are counted apart.
@@ -87,17 +91,19 @@ def _lookups(words: int) -> list[tuple[int, int, int, int]]:
             start, end = i * length // (edits + 1), (i + 1) * length // (edits + 1)
             low = max(0, start - i, start + ahead - (edits - i))
             high = min(words - (end - start), start + i, start + ahead + (edits - i))
-            found += [((length * (MOST_EDITS + 1) + i) * _STEP % 2**64, at, end - start, int(ahead > 0 or at != start))
+            found += [((length * (MOST_EDITS + 1) + i) * _STEP % 2**64, at, end - start, edits, int(ahead > 0 or at != start))
                       for at in range(low, high + 1)]
     return found
 
 
-def line_keys(lines: DataFrame) -> DataFrame:
-    """key, line_id, mark: the hashed substrings of ``lines`` (line_id, line), of a repeated line once for some text at a time.
+def line_keys(lines: DataFrame, n_lines: int) -> DataFrame:
+    """bucket, steps, line_ids, other: the hashed substrings of ``lines`` (line_id, line), as one row per bucket for some text at a time.
 
-    The lowest bit of ``mark`` is 0 for a line's own segments. The other bits each tell whether an odd number
-    of the line's words hash to them, so an edit changes two at most.
+    The rows hold sorted arrays, as a line has some 25 substrings; ``other`` is 0 for its own segments. The two
+    lowest bits of a key are the number of edits allowed between the lines that it brings together.
     """
+    n_buckets = n_lines * MOST_LOOKUPS // BUCKET_KEYS + 1
+    edges = np.array([(i << KEY_BITS) // n_buckets for i in range(1, n_buckets)], np.uint64)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_groups(batches):
@@ -109,34 +115,95 @@ def line_keys(lines: DataFrame) -> DataFrame:
             powers = np.cumprod(np.full(longest, _STEP, np.uint64))
             inverse = np.cumprod(np.full(longest, pow(_STEP, -1, 1 << 64), np.uint64))
             sums = np.r_[np.uint64(0), np.cumsum(words * powers[place])]
-            odd = np.r_[0, np.bitwise_xor.accumulate(2 << (words % np.uint64(_SKETCH_BITS)).astype(np.int64))]
-            marks = (odd[starts + counts] ^ odd[starts]).astype(np.int32)
             order = np.argsort(counts, kind="stable")
             lengths, first = np.unique(counts[order], return_index=True)
+            keys, owners, others = [], [], []
             for length, rows in zip(lengths.tolist(), np.split(order, first[1:])):
-                lookups = _lookups(length)
-                if not lookups:
-                    continue
-                keys = [mix((sums[starts[rows] + at + size] - sums[starts[rows] + at]) * inverse[at] + np.uint64(salt))
-                        for salt, at, size, _ in lookups]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.tile(line_ids[rows], len(lookups))),
-                    pa.array(np.concatenate([marks[rows] | other for *_, other in lookups]).astype(np.int32))], ["key", "line_id", "mark"])
+                for salt, at, size, edits, other in _lookups(length):
+                    found = mix((sums[starts[rows] + at + size] - sums[starts[rows] + at]) * inverse[at] + np.uint64(salt))
+                    keys.append(found >> np.uint64(66 - KEY_BITS) << np.uint64(2) | np.uint64(edits))
+                    owners.append(rows)
+                    others.append(np.full(len(rows), other, np.uint8))
+            if not keys:
+                continue
+            keys, owners = np.concatenate(keys), np.concatenate(owners)
+            order = np.argsort(keys)
+            keys, owners, others = keys[order], owners[order], np.concatenate(others)[order]
+            cuts = np.searchsorted(keys, edges)
+            parts = [(i, pack(np.diff(k, prepend=np.uint64(0))), line_ids[o].tobytes(), pack(x)) for i, (k, o, x) in enumerate(
+                zip(*(np.split(x, cuts) for x in (keys, owners, others)))) if len(k)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), kinds)], ["bucket", "steps", "line_ids", "other"])
+
+    kinds = [pa.int32(), *[pa.binary()] * 3]
+    return lines.select("line_id", "line").mapInArrow(pick, "bucket int, steps binary, line_ids binary, other binary")
+
+
+def _meet(rows: pa.Table) -> pa.Table:
+    """The keys of a bucket that different lines share, with a line to compare the others with: the most widespread."""
+    keys = np.concatenate([np.cumsum(unpack(x.as_py()), dtype=np.uint64) for x in rows["steps"]])
+    lines = np.frombuffer(b"".join(rows["line_ids"].to_pylist()), np.int64)
+    other = np.concatenate([unpack(x.as_py()).astype(np.uint8) for x in rows["other"]])
+    order = np.argsort(keys)
+    again = np.diff(keys[order]) == 0
+    order = order[np.r_[again, False] | np.r_[False, again]]
+    order = order[np.lexsort((other[order], lines[order], keys[order]))]
+    keys, lines, other = keys[order], lines[order], other[order]
+    first = np.flatnonzero(np.r_[True, (np.diff(keys) != 0) | (np.diff(lines) != 0)][:len(keys)])
+    times = np.diff(first, append=len(keys))
+    order = first[np.lexsort((lines[first], -times, other[first], keys[first]))]
+    keys, lines, other = keys[order], lines[order], other[order]
+    start = np.flatnonzero(np.r_[True, np.diff(keys) != 0][:len(keys)])
+    size = np.diff(start, append=len(keys))
+    lead = np.repeat(start, size)
+    shared = (np.repeat(size, size) > 1) & (other[lead] == 0)
+    return pa.table([x[shared] for x in (keys.view(np.int64), lines, other == 0, lines[lead])], ["key", "line_id", "own", "lead"])
+
+
+def shared_keys(lines: DataFrame, n_lines: int) -> DataFrame:
+    """key, line_id, own, lead: the substrings by which different ``lines`` (line_id, line) meet.
+
+    ``own`` tells whether the key is a segment of the line, ``lead`` is one of the lines of which it is.
+    ``n_lines`` is about how many lines there are.
+    """
+    return line_keys(lines, n_lines).groupBy("bucket").applyInArrow(_meet, "key long, line_id long, own boolean, lead long")
+
+
+def line_marks(lines: DataFrame) -> DataFrame:
+    """line_id, mark: the number of words, and 256 bits that each tell whether an odd number of the words hash to them.
+
+    Replacing a word changes two bits at most, and adding or removing one changes the number and one bit.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in text_groups(batches):
+            words, counts = word_hashes([_spaced(text or "") for text in texts])
+            ends = np.cumsum(counts)
+            bits = np.uint64(1) << words % np.uint64(64)
+            odd = [np.r_[np.uint64(0), np.bitwise_xor.accumulate(np.where(words >> np.uint64(62) == i, bits, np.uint64(0)))] for i in range(4)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(
+                pa.array((x[ends] ^ x[ends - counts]).view(np.int64)) for x in odd), pa.array(counts, pa.int64())], ["line_id", *"abcd", "n"])
+
+    return lines.select("line_id", "line").mapInArrow(mark, "line_id long, a long, b long, c long, d long, n long").select(
+        "line_id", F.struct(*"abcd", "n").alias("mark"))
+
+
+def may_be_similar(key: str, mark: str, other: str) -> Column:
+    """Whether the marks of two lines that share a key differ by no more than the allowed edits can change."""
+    apart = sum((F.bit_count(F.col(f"{mark}.{i}").bitwiseXOR(F.col(f"{other}.{i}"))) for i in "abcd"), F.abs(F.col(f"{mark}.n") - F.col(f"{other}.n")))
+    return apart <= 2 * F.col(key).bitwiseAND(MOST_EDITS)
+
 
-    return lines.select("line_id", "line").mapInArrow(pick, "key long, line_id long, mark int")
+def pairs_across(some: DataFrame, keys: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a line in ``some`` and one in ``keys`` (key, line_id, own, mark, group) that may be similar, of different groups."""
+    return some.alias("x").join(keys.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & (
+        F.col("x.own") | F.col("y.own")) & may_be_similar("x.key", "x.mark", "y.mark")).select(
+        F.least("x.line_id", "y.line_id").alias("a"), F.greatest("x.line_id", "y.line_id").alias("b")).distinct()
 
 
 def line_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``lines`` (line_id, line) that share a segment and may be similar; ``apart`` grows with their differences."""
-    keys = line_keys(lines).repartition("key").distinct()
-    x, y = F.col("x.mark").bitwiseAND(1), F.col("y.mark").bitwiseAND(1)
-    # Written without a condition on one side alone, so that both sides read one shuffle.
-    meet = (x < y) | ((x + y == 0) & (F.col("x.line_id") < F.col("y.line_id")))
-    apart = F.bit_count(F.col("x.mark").bitwiseXOR(F.col("y.mark")).bitwiseAND(-2))
-    return keys.alias("x").join(keys.alias("y"), (F.col("x.key") == F.col("y.key")) & (
-        F.col("x.line_id") != F.col("y.line_id")) & meet & (apart <= 2 * MOST_EDITS)).select(
-        F.least("x.line_id", "y.line_id").alias("a"), F.greatest("x.line_id", "y.line_id").alias("b"),
-        apart.alias("apart")).distinct()
+    """All pairs (a, b) of ``lines`` (line_id, line) that share a segment and may be similar. No line may repeat."""
+    keys = stored(shared_keys(lines, lines.count()), "line-keys").join(line_marks(lines), "line_id").withColumn("group", F.col("line_id"))
+    return pairs_across(keys, keys)
 
 
 def confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -152,24 +219,29 @@ def confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return both.select("a", "b", "line_a", "line_b").mapInPandas(verify, "a long, b long")
 
 
-def similar_line_groups(lines: DataFrame) -> DataFrame:
+def similar_line_groups(lines: DataFrame, n_lines: int | None = None) -> DataFrame:
     """node, component: the groups that ``lines`` (line_id, line) form by links between similar ones. Lines may repeat.
 
-    Many variants of one line have links between nearly all of them. So each line is first compared with two
-    candidates, the first and the most alike. Of the other pairs, only those between different groups are left to compare.
+    Many variants of one line have links between nearly all of them. So of the lines that share a segment, each is
+    first compared with one. Of the other pairs, only those between different groups are left to compare.
     """
-    pairs = stored(line_pairs(lines), "line-pairs")
+    keys = stored(shared_keys(lines, lines.count() if n_lines is None else n_lines), "line-keys")
     # Stored, so that Spark knows its size: if small, the lines needn't be shuffled to find the paired ones.
-    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "paired-lines")
+    paired = stored(keys.select("line_id").distinct(), "paired-lines")
     texts = stored(lines.join(paired, "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line")), "line-texts")
-    chosen = pairs.groupBy("b").agg(F.min("a").alias("first"), F.min_by("a", F.struct("apart", "a")).alias("alike"))
-    chosen = chosen.select(F.explode(F.array_distinct(F.array("first", "alike"))).alias("a"), "b")
-    links = stored(confirmed(chosen, texts), "line-links")
-    groups = connected_components(links)
-    for end in ("a", "b"):
-        pairs = pairs.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")), end, "left")
-    apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
-    return connected_components(links.unionByName(stored(confirmed(pairs.where(apart), texts), "line-links")))
+    marks = stored(line_marks(texts), "line-marks")
+    keys = stored(keys.join(marks, "line_id").join(marks.select(
+        F.col("line_id").alias("lead"), F.col("mark").alias("lead_mark")), "lead"), "marked-keys")
+    leads = keys.where((F.col("line_id") != F.col("lead")) & may_be_similar("key", "mark", "lead_mark"))
+    links = stored(confirmed(leads.select(
+        F.least("line_id", "lead").alias("a"), F.greatest("line_id", "lead").alias("b")).distinct(), texts), "line-links")
+    groups = stored(connected_components(links), "line-groups")
+    for line, group in (("line_id", "group"), ("lead", "lead_group")):
+        keys = keys.join(groups.select(F.col("node").alias(line), F.col("component").alias(group)), line, "left").withColumn(
+            group, F.coalesce(group, line))
+    keys = stored(keys, "grouped-keys")
+    pairs = pairs_across(keys.where(F.col("group") != F.col("lead_group")), keys)
+    return connected_components(links.unionByName(stored(confirmed(pairs, texts), "line-links")))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -185,7 +257,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     spread = docs.where("text is not null").select(own.alias("owner"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     spread = spread.where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
     places = stored(spread.select("owner", "at", "line_id"), "line-places")
-    labels = similar_line_groups(spread.select("line_id", "line"))
+    labels = similar_line_groups(spread.select("line_id", "line"), places.count())
     place = F.struct(F.col("owner.doc_id").alias("doc_id"), F.col("owner.mark").alias("mark"), "at")
     first = places.groupBy("line_id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
     first = first.join(labels, F.col("line_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "line_id"))
